@@ -1,0 +1,48 @@
+"""Where a job reads its input tables and writes its results.
+
+A job reads the feed's tables from a folder of Parquet files (``root``) and writes to a
+:class:`~tremor.sources.store.TableStore`.  The first time a store lacks a table that the
+input folder holds (the stored silver or gold table), the job adopts it: it writes the
+stored rows as the table's first version, after which merges only append.  When no store
+folder is given, a fresh one is taken under the cluster's shared checkpoint folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tremor.session import scratch_root
+from tremor.sources.store import TableStore
+from tremor.sources.tables import read_table, table_exists, table_path
+
+
+class Lakehouse:
+    def __init__(self, spark: SparkSession, root: str, store_root: str | None = None, purpose: str = "job"):
+        self.spark = spark
+        self.root = root
+        self.store = TableStore(spark, store_root or scratch_root(spark, purpose))
+
+    def source(self, name: str) -> DataFrame:
+        """An input table of the folder."""
+        return read_table(self.spark, self.root, name)
+
+    def has_source(self, name: str) -> bool:
+        return table_exists(self.spark, table_path(self.root, name))
+
+    def table(self, name: str) -> DataFrame:
+        """The stored table: the store's current version, else the input folder's copy."""
+        if self.store.exists(name):
+            return self.store.read(name)
+        return self.source(name)
+
+    def adopt(self, name: str) -> bool:
+        """Make the store hold ``name``, taking the input folder's rows the first time.
+
+        Returns False when neither the store nor the input folder has the table.
+        """
+        if self.store.exists(name):
+            return True
+        if not self.has_source(name):
+            return False
+        self.store.replace(name, self.source(name))
+        return True
