@@ -11,12 +11,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.functions.columns import FEED_BASE_URL, epoch_ms_to_timestamp, utc_date
+from tremor.functions.columns import FEED_BASE_URL, utc_date
+from tremor.functions.columns import epoch_ms_to_timestamp as ms_to_ts
 from tremor.operators import audit, replies, windows
 from tremor.operators.flatten import flatten_features as _flatten
 from tremor.operators.geocode import attach_country_code, nearest_place as _nearest
 from tremor.operators.versions import dedupe_by_key as _dedupe, revision_history as _revisions, version_history
-from tremor.functions.columns import classify_significance
+from tremor.functions.columns import classify_significance as significance_band
 from tremor.schemas import SILVER_COLUMNS
 from tremor.sources.tables import (
     FEED_FEATURES,
@@ -118,7 +119,7 @@ def plan_windows_from_features(
     """
     raw = _features(spark, root)
     if boundary is None:
-        last = _scalar(raw.agg(F.max(utc_date(epoch_ms_to_timestamp("properties.time")))))
+        last = _scalar(raw.agg(F.max(utc_date(ms_to_ts("properties.time")))))
         boundary = (last + dt.timedelta(days=1)) if last else windows._date(seed)
     return windows.plan_capped_windows(windows.day_counts_from_features(raw), boundary, seed, cap)
 
@@ -144,14 +145,14 @@ def split_coordinates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def epoch_ms_to_timestamp_job(spark: SparkSession, root: str) -> DataFrame:
+def epoch_ms_to_timestamp(spark: SparkSession, root: str) -> DataFrame:
     raw = _features(spark, root)
     return raw.select(
         "id",
         F.col("properties.time").alias("time_ms"),
-        epoch_ms_to_timestamp("properties.time").alias("time"),
+        ms_to_ts("properties.time").alias("time"),
         F.col("properties.updated").alias("updated_ms"),
-        epoch_ms_to_timestamp("properties.updated").alias("updated"),
+        ms_to_ts("properties.updated").alias("updated"),
     )
 
 
@@ -223,7 +224,7 @@ def enrich_events(spark: SparkSession, root: str) -> DataFrame:
     """Every stored event with its country code and significance class, without merging."""
     silver = read_table(spark, root, SILVER_EVENTS).select(*SILVER_COLUMNS)
     coded = attach_country_code(silver, read_table(spark, root, PLACES))
-    return coded.withColumn("sig_class", classify_significance("sig"))
+    return coded.withColumn("sig_class", significance_band("sig"))
 
 
 def country_code_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.functions.columns import classify_significance
+from tremor.functions.columns import classify_significance as significance_band
+from tremor.functions.columns import utc_date
 from tremor.operators import calendar, filters, report
 from tremor.operators.versions import latest_version
 from tremor.schemas import GOLD_COLUMNS, SILVER_COLUMNS
@@ -142,19 +143,17 @@ def _silver(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, SILVER_EVENTS)
 
 
-def classify_significance_job(spark: SparkSession, root: str) -> DataFrame:
+def classify_significance(spark: SparkSession, root: str) -> DataFrame:
     """Each stored event's significance band."""
-    return _silver(spark, root).select("id", "sig", classify_significance("sig").alias("sig_class"))
+    return _silver(spark, root).select("id", "sig", significance_band("sig").alias("sig_class"))
 
 
 def latest_run_date(silver: DataFrame) -> dt.date | None:
     """The day after the newest stored event: the run date a daily job would use."""
-    row = silver.agg(F.max("time").alias("t")).first()
-    if row is None or row["t"] is None:
+    row = silver.agg(F.max(utc_date("time")).alias("d")).first()
+    if row is None or row["d"] is None:
         return None
-    t = row["t"]
-    t = t.astimezone(dt.timezone.utc) if t.tzinfo else t
-    return t.date() + dt.timedelta(days=1)
+    return row["d"] + dt.timedelta(days=1)
 
 
 def filter_lookback(spark: SparkSession, root: str, as_of=None, days: int = filters.LOOKBACK_DAYS) -> DataFrame:
