@@ -75,8 +75,8 @@ def count_probes(replies: DataFrame) -> DataFrame:
     per_window = counts.groupBy("run_id", "starttime", "endtime").agg(F.max(good).alias("__best"))
     return per_window.select(
         "run_id",
-        F.to_date("starttime").alias("day"),
-        F.to_date("endtime").alias("end_day"),
+        F.col("starttime").try_cast("date").alias("day"),
+        F.col("endtime").try_cast("date").alias("end_day"),
         F.col("__best.n").alias("n"),
         F.col("__best").isNotNull().alias("ok"),
         "starttime",

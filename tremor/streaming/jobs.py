@@ -35,6 +35,7 @@ from tremor.sources.tables import (
     LANDED_FILES,
     PLACES,
     SILVER_EVENTS,
+    is_directory,
     read_table,
     table_path,
 )
@@ -44,12 +45,19 @@ REPORT_TABLE = "country_severity_live"
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over one table of a folder, with the table's own schema."""
-    schema = spark.read.parquet(table_path(root, name)).schema
-    reader = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A file stream over one table of a folder, with the table's own schema.
+
+    A table written as a folder of Parquet files (a landing folder that keeps receiving
+    files) is streamed file by file; a single-file table is streamed as that one file.
+    """
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.format("parquet").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(root)
+    if is_directory(spark, path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(root)
 
 
 def _run(stream: DataFrame, lake: Lakehouse, name: str, batch_fn, trigger: dict | None, output_mode: str = "append"):
