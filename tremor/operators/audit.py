@@ -67,12 +67,16 @@ def landed_file_stats(files: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def repeated_rows(raw: DataFrame) -> DataFrame:
-    """Files holding exact repeated rows (all columns, nested fields included)."""
-    cols = list(raw.columns)
-    # Group by the whole row (nested fields included, NULL equal to NULL) to count the
-    # copies of each distinct row, then sum per file.
-    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    per_file = distinct_rows.groupBy("source_file").agg(
+    """Files holding exact repeated rows (all columns, nested fields included).
+
+    Rows are compared through a SHA-256 digest of their JSON form (a NULL field is left
+    out of the JSON, so NULLs compare equal), which keeps the shuffle to a file name and
+    32 bytes per distinct row instead of the whole raw feature.
+    """
+    cols = [c for c in raw.columns if c != "source_file"]
+    digest = F.sha2(F.to_json(F.struct(*cols)), 256)
+    copies = raw.groupBy("source_file", digest.alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
+    per_file = copies.groupBy("source_file").agg(
         F.sum("__copies").alias("n_rows"), F.count(F.lit(1)).alias("__distinct")
     )
     return per_file.select(

@@ -115,21 +115,35 @@ def monthly_country_counts(gold: DataFrame) -> DataFrame:
     )
 
 
-def strongest_events_topk(gold: DataFrame, k: int = 5) -> DataFrame:
+# Buckets a country's ids are spread over before the per-country ranking.
+TOPK_SALT = 32
+
+
+def strongest_events_topk(gold: DataFrame, k: int = 5, salt: int = TOPK_SALT) -> DataFrame:
     """The k strongest distinct events per country code, ties broken by id.
 
-    Repeated ids are first reduced to their largest magnitude (a partial aggregation), then
-    ranked per country.  The rank window sorts one country per task; a country holding a
-    third of all events is still one sort of distinct ids, which spills rather than fails.
+    Repeated ids are first reduced to their largest magnitude (a partial aggregation).
+    The ranking is two-level so that a country holding a third of all events is not
+    sorted in one task: the top k of each (country, id bucket) are kept first, then the
+    top k of those few candidates per country.  Top-k is exact under this split, because
+    a country's k strongest are each among the k strongest of their own bucket.
     """
     per_id = (
         gold.filter(F.col("id").isNotNull() & F.col("mag").isNotNull())
         .groupBy("country_code", "id")
         .agg(F.max("mag").alias("mag"))
     )
-    rank = Window.partitionBy("country_code").orderBy(F.col("mag").desc(), F.col("id").asc())
+    order = [F.col("mag").desc(), F.col("id").asc()]
+    bucket = F.pmod(F.xxhash64("id"), F.lit(salt))
+    local = Window.partitionBy("country_code", "__bucket").orderBy(*order)
+    candidates = (
+        per_id.withColumn("__bucket", bucket)
+        .withColumn("__r", F.row_number().over(local))
+        .filter(F.col("__r") <= k)
+    )
+    rank = Window.partitionBy("country_code").orderBy(*order)
     return (
-        per_id.withColumn("rank", F.row_number().over(rank).cast("int"))
+        candidates.withColumn("rank", F.row_number().over(rank).cast("int"))
         .filter(F.col("rank") <= k)
         .select("country_code", "rank", "id", "mag")
     )
