@@ -229,3 +229,11 @@ def enrich_events(spark: SparkSession, root: str) -> DataFrame:
 
 def country_code_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit.country_code_audit(read_table(spark, root, GOLD_EVENTS), read_table(spark, root, PLACES))
+
+
+def event_clusters(spark: SparkSession, root: str, max_hours: float = 24.0, radius: float = 0.5) -> DataFrame:
+    """Space-time clusters of the latest version of every stored event."""
+    from tremor.operators.clusters import event_clusters as _clusters
+
+    latest = _dedupe(read_table(spark, root, SILVER_EVENTS).select(*SILVER_COLUMNS))
+    return _clusters(latest, max_hours, radius)
