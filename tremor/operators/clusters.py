@@ -246,8 +246,10 @@ def event_clusters(events: DataFrame, max_hours: float = 24.0, radius: float = 0
     )
     keyed = cut_lineage(keyed.withColumn("node", F.struct("ct", "ci", "cj")), "clusters")
     nodes = keyed.select("node", "ct", "ci", "cj").distinct()
-    links = cell_links(keyed, nodes, max_ms, radius)
-    labels = connected_labels(nodes.select("node"), links)
-    members = keyed.join(labels, "node").select("id", "label")
+    links = cut_lineage(cell_links(keyed, nodes, max_ms, radius), "clusters")
+    # Only nodes with a link take part in label propagation; the rest label themselves.
+    linked = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
+    labels = connected_labels(linked, links)
+    members = keyed.join(labels, "node", "left").select("id", F.coalesce("label", "node").alias("label"))
     summary = members.groupBy("label").agg(F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
     return members.join(summary, "label").select("id", "cluster_id", "cluster_size")
