@@ -7,7 +7,6 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tremor.functions.columns import classify_significance, epoch_ms_to_timestamp, parse_count_body
 from tremor.operators import calendar, filters, report, replies, windows

@@ -27,7 +27,7 @@ from tremor.operators import filters, replies, windows
 from tremor.operators.flatten import flatten_features, split_valid
 from tremor.operators.geocode import attach_country_code
 from tremor.operators.manifest import canonical_names
-from tremor.operators.merge import merge_insert_only as _anti, target_keys, upsert_latest
+from tremor.operators.merge import merge_insert_only as _anti, upsert_latest
 from tremor.operators.versions import latest_version
 from tremor.plans.lakehouse import Lakehouse
 from tremor.schemas import GOLD_COLUMNS, SILVER_COLUMNS
