@@ -109,3 +109,32 @@ def test_incremental_ingest_resumes_without_reloading(spark, data_dir, scratch):
     assert first <= second == whole
     again = streaming.incremental_ingest(spark, folder, store_root=store_root).count()
     assert again == second
+
+
+def test_daily_load_without_a_good_reply_records_failure(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    store_root = f"{scratch}/lake"
+    # No reply exists for this run date: the window is recorded as failed, silver gains nothing.
+    appended = loads.daily_load(spark, folder, as_of="2021-03-04", store_root=store_root)
+    store = TableStore(spark, store_root)
+    silver_before = spark.read.parquet(f"{folder}/silver_events.parquet").count()
+    assert store.read("silver_events").count() == silver_before
+    failed = [(r["window_start"], r["window_end"]) for r in store.read(loads.FAILED_WINDOWS).collect()]
+    assert failed == [("2021-03-03", "2021-03-04")]
+    ids = [r["id"] for r in appended.collect()]
+    assert len(ids) == len(set(ids))
+
+
+def test_backfill_load_merges_everything_once(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    store_root = f"{scratch}/lake"
+    appended = loads.backfill_load(spark, folder, store_root=store_root)
+    store = TableStore(spark, store_root)
+    gold_ids = {r["id"] for r in store.read("gold_events").select("id").distinct().collect()}
+    silver_ids = {r["id"] for r in store.read("silver_events").select("id").distinct().collect()} - {None}
+    assert silver_ids <= gold_ids
+    plan = store.read("backfill_plan").orderBy("window_start").collect()
+    for a, b in zip(plan, plan[1:]):
+        assert a["window_end"] == b["window_start"]
+    assert appended.count() == len({r["id"] for r in appended.collect()})
+    assert loads.backfill_load(spark, folder, store_root=store_root).count() == 0

@@ -279,6 +279,25 @@ def daily_load(spark: SparkSession, root: str, as_of=None, store_root: str | Non
     window_log = log.filter((F.col("starttime") == start) & (F.col("endtime") == end))
     bronze = BronzeZone(lake.store)
     land_replies(lake, window_log, bronze)
+    # A window never requested at all is a failure too: list it with no attempts.
+    requested = spark.range(1).select(F.lit(start).alias("window_start"), F.lit(end).alias("window_end"))
+    landed_ok = replies.latest_query_replies(window_log).select(
+        F.col("starttime").alias("window_start"), F.col("endtime").alias("window_end")
+    )
+    failed = lake.store.read(FAILED_WINDOWS)
+    missing = requested.join(landed_ok, ["window_start", "window_end"], "left_anti").join(
+        failed.select("window_start", "window_end"), ["window_start", "window_end"], "left_anti"
+    )
+    lake.store.append(
+        FAILED_WINDOWS,
+        missing.select(
+            "window_start",
+            "window_end",
+            F.lit(0).cast("long").alias("attempts"),
+            F.lit(None).cast("int").alias("last_status"),
+            F.lit(None).cast("timestamp").alias("last_requested_at"),
+        ),
+    )
     landed = bronze.read_current().filter((F.col("window_start") == start) & (F.col("window_end") == end))
     merge_new_into_silver(lake, replies.flat_from_feature_text(landed))
     recent = filters.filter_lookback(lake.store.read(SILVER_EVENTS), as_of)
