@@ -271,8 +271,9 @@ def _distinct_points(points: DataFrame) -> DataFrame:
 # -- vectorised scan over a broadcast gazetteer ---------------------------------------------
 
 # Gazetteers up to this many places are scanned in full by each task (vectorised NumPy over
-# a broadcast copy); larger ones use the grid search, whose work does not grow with them.
-SCAN_MAX_PLACES = 50_000
+# a broadcast copy): at most this many distance evaluations per distinct location.  Larger
+# gazetteers use the grid search, whose work per location does not grow with them.
+SCAN_MAX_PLACES = 10_000
 # Points compared at once against the whole gazetteer: bounds a task's scratch memory to
 # SCAN_CHUNK x places doubles.
 SCAN_CHUNK = 256
