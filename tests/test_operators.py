@@ -353,3 +353,34 @@ def test_latest_successful_reply_and_failures(spark):
     assert [r["reply_id"] for r in replies.unparseable_replies(log).collect()] == [3]
     probes = replies.count_probes(log).collect()
     assert [(r["n"], r["ok"]) for r in probes] == [(412, True)]
+
+
+def test_sig_magnitude_fit_recovers_a_line_and_handles_degenerate_input(spark):
+    rows = [(float(m), 10 + 3 * m * m) for m in (1.0, 2.0, 3.0, 4.5)]
+    df = spark.createDataFrame(rows, "mag double, sig double")
+    r = report.sig_magnitude_fit(df).collect()[0]
+    assert math.isclose(r["a"], 10.0, abs_tol=1e-9) and math.isclose(r["b"], 3.0, rel_tol=1e-12)
+    assert math.isclose(r["r2"], 1.0, rel_tol=1e-12) and r["n"] == 4
+    flat = report.sig_magnitude_fit(spark.createDataFrame([(2.0, 5.0), (2.0, 7.0)], "mag double, sig double")).collect()[0]
+    assert flat["b"] is None and flat["n"] == 2
+    one = report.sig_magnitude_fit(spark.createDataFrame([(2.0, 5.0)], "mag double, sig double")).collect()[0]
+    assert one["a"] is None and one["n"] == 1
+
+
+def test_approximate_aggregates_within_their_bounds(spark, data_dir):
+    gold = spark.read.parquet(f"{data_dir}/sf0.01/gold_events.parquet")
+    exact = {r[0]: r[1] for r in gold.groupBy("country_code").agg(F.countDistinct("id")).collect()}
+    for r in report.approx_distinct_by_country(gold).collect():
+        e = exact[r["country_code"]]
+        assert (e == 0 and r["approx_ids"] == 0) or abs(r["approx_ids"] - e) <= 0.05 * e
+    mags = {}
+    for r in gold.filter(F.col("mag").isNotNull()).select("sig_class", "mag").collect():
+        mags.setdefault(r[0], []).append(r[1])
+    for r in report.approx_magnitude_quantiles(gold).collect():
+        values = sorted(mags[r["sig_class"]])
+        n = len(values)
+        assert r["n"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            lo = sum(v < r[col] for v in values)
+            hi = sum(v <= r[col] for v in values)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n

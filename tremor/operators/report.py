@@ -197,15 +197,16 @@ def sig_magnitude_fit(events: DataFrame) -> DataFrame:
     sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / n
     sxy_c = F.col("sxy") - F.col("sx") * F.col("sy") / n
     syy_c = F.col("syy") - F.col("sy") * F.col("sy") / n
-    b = sxy_c / sxx_c
-    a = (F.col("sy") - b * F.col("sx")) / n
+    # try_divide: a constant magnitude or score gives NULL instead of a division error.
+    b = F.try_divide(sxy_c, sxx_c)
+    a = F.try_divide(F.col("sy") - b * F.col("sx"), n)
     # Residual sum of squares of the fitted line, from the centred sums.
     rss = syy_c - b * sxy_c
     ok = F.col("n") >= 2
     return stats.select(
         F.when(ok, a).alias("a"),
         F.when(ok, b).alias("b"),
-        F.when(ok, F.lit(1.0) - rss / syy_c).alias("r2"),
+        F.when(ok, F.lit(1.0) - F.try_divide(rss, syy_c)).alias("r2"),
         F.col("n").cast("long").alias("n"),
     )
 
