@@ -138,3 +138,22 @@ def test_backfill_load_merges_everything_once(spark, data_dir, scratch):
         assert a["window_end"] == b["window_start"]
     assert appended.count() == len({r["id"] for r in appended.collect()})
     assert loads.backfill_load(spark, folder, store_root=store_root).count() == 0
+
+
+def test_stream_gold_enrich_restart_appends_nothing_twice(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    store_root = f"{scratch}/lake"
+    first = {r["id"] for r in streaming.stream_gold_enrich(spark, folder, store_root=store_root).collect()}
+    gold_rows = TableStore(spark, store_root).read("gold_events").count()
+    second = {r["id"] for r in streaming.stream_gold_enrich(spark, folder, store_root=store_root).collect()}
+    assert first == second
+    assert TableStore(spark, store_root).read("gold_events").count() == gold_rows
+
+
+def test_stream_report_equals_batch_report(spark, data_dir, scratch):
+    from tremor.plans import report
+
+    folder = os.path.join(data_dir, "odd")
+    live = streaming.stream_country_severity(spark, folder, store_root=f"{scratch}/lake")
+    batch = report.country_severity_report(spark, folder)
+    assert sorted(map(tuple, live.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)

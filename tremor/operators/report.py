@@ -30,14 +30,28 @@ def country_severity_summary(gold: DataFrame) -> DataFrame:
     return gold.groupBy("country_code", "sig_class").agg(*_measures())
 
 
+# Doubles are summed as exact decimals with this many fraction digits, so a sum does not
+# depend on the order in which partitions are combined.
+SUM_SCALE = 12
+
+
+def _exact_sum(column: str) -> Column:
+    return F.sum(F.col(column).cast(f"decimal(26,{SUM_SCALE})")).cast("double")
+
+
 def default_sums(gold: DataFrame, by: Sequence[str] = ("sig_class",)) -> DataFrame:
-    """The model's default sums of the numeric columns per group."""
+    """The model's default sums of the numeric columns per group.
+
+    ``sig`` sums as an exact integer; the coordinates and magnitude sum as decimals (each
+    value rounded to 12 fraction digits) and are returned as doubles, identical on every
+    run whatever the partitioning.
+    """
     return gold.groupBy(*by).agg(
-        F.sum("longitude").alias("sum_longitude"),
-        F.sum("latitude").alias("sum_latitude"),
-        F.sum("elevation").alias("sum_elevation"),
+        _exact_sum("longitude").alias("sum_longitude"),
+        _exact_sum("latitude").alias("sum_latitude"),
+        _exact_sum("elevation").alias("sum_elevation"),
         F.sum("sig").alias("sum_sig"),
-        F.sum("mag").alias("sum_mag"),
+        _exact_sum("mag").alias("sum_mag"),
     )
 
 
