@@ -107,24 +107,24 @@ def _side(boxes: DataFrame, prefix: str) -> DataFrame:
     return boxes.select(*[F.col(c).alias(f"{prefix}_{c}") for c in boxes.columns])
 
 
-def cell_links(points: DataFrame, nodes: DataFrame, max_ms: int, radius: float) -> DataFrame:
+def cell_links(points: DataFrame, max_ms: int, radius: float) -> DataFrame:
     """Pairs of cell nodes ``(a, b)`` holding at least one linked pair of events."""
     r2 = radius * radius
     sizes = (float(max_ms), radius / 2.0, radius / 2.0)
     offs = F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in _offsets(2)])).alias("off")
-    cand = nodes.select("node", "ct", "ci", "cj", offs).select(
-        F.col("node").alias("a"),
-        (F.col("ct") + F.col("off")[0]).alias("ct"),
-        (F.col("ci") + F.col("off")[1]).alias("ci"),
-        (F.col("cj") + F.col("off")[2]).alias("cj"),
-    )
-    node_pairs = cand.join(nodes, ["ct", "ci", "cj"], "inner").select("a", F.col("node").alias("b"))
-
+    # Level-0 boxes are the cells themselves; neighbouring cell pairs come straight from
+    # shifting each cell's key by the offsets and joining the occupied cells.
     boxes = _boxes(points, 0, sizes)
-    pairs = (
-        node_pairs.join(_side(boxes, "x"), F.col("a") == F.col("x_node"))
-        .join(_side(boxes, "y"), F.col("b") == F.col("y_node"))
-    )
+    x = _side(boxes, "x").select("*", offs).select(
+        "*",
+        (F.col("x_bt") + F.col("off")[0]).alias("k0"),
+        (F.col("x_bi") + F.col("off")[1]).alias("k1"),
+        (F.col("x_bj") + F.col("off")[2]).alias("k2"),
+    ).drop("off")
+    y = _side(boxes, "y")
+    pairs = x.join(
+        y, (F.col("k0") == F.col("y_bt")) & (F.col("k1") == F.col("y_bi")) & (F.col("k2") == F.col("y_bj"))
+    ).drop("k0", "k1", "k2").select(F.col("x_node").alias("a"), F.col("y_node").alias("b"), "*")
     found = []
     for level in range(MAX_LEVELS + 1):
         tagged = cut_lineage(_classify(pairs, max_ms, r2), "clusters")
@@ -245,8 +245,7 @@ def event_clusters(events: DataFrame, max_hours: float = 24.0, radius: float = 0
         F.floor(F.col("lon") / F.lit(half)).cast("long").alias("cj"),
     )
     keyed = cut_lineage(keyed.withColumn("node", F.struct("ct", "ci", "cj")), "clusters")
-    nodes = keyed.select("node", "ct", "ci", "cj").distinct()
-    links = cut_lineage(cell_links(keyed, nodes, max_ms, radius), "clusters")
+    links = cut_lineage(cell_links(keyed, max_ms, radius), "clusters")
     # Only nodes with a link take part in label propagation; the rest label themselves.
     linked = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
     labels = connected_labels(linked, links)
