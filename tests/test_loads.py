@@ -17,6 +17,7 @@ LOG = "reply_id long, run_id long, kind string, starttime string, endtime string
 
 
 def _fc(ids):
+    # A made-up FeatureCollection body holding the given event ids.
     return '{"type":"FeatureCollection","features":[' + ",".join('{"id":"%s","properties":{"mag":1}}' % i for i in ids) + "]}"
 
 

@@ -1,7 +1,7 @@
 """Loading jobs: bronze landing, silver merges, gold enrichment, repairs and serving.
 
 Every job reads the feed's tables from ``root`` and writes to a table store (see
-:class:`~tremor.plans.lakehouse.Lakehouse`).  A batch that will be appended is first
+:class:`~tremor.plans.workspace.Workspace`).  A batch that will be appended is first
 written as its own table, then appended from that copy and returned from it: the returned
 rows are exactly the rows written, the lineage is cut, and a lost executor recomputes
 from the written copy rather than from the feed.
@@ -29,7 +29,7 @@ from tremor.operators.geocode import attach_country_code
 from tremor.operators.manifest import canonical_names
 from tremor.operators.merge import merge_insert_only as _anti, upsert_latest
 from tremor.operators.versions import latest_version
-from tremor.plans.lakehouse import Lakehouse
+from tremor.plans.workspace import Workspace
 from tremor.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 from tremor.sources.feed import ReplayTransport, feed_fetch as _fetch
 from tremor.sources.landing import BronzeZone
@@ -50,12 +50,12 @@ GOLD_SNAPSHOT = "gold_snapshot"
 GOLD_LIVE_VIEW = "gold_live"
 
 
-def _materialize(lake: Lakehouse, name: str, df: DataFrame) -> DataFrame:
+def _materialize(lake: Workspace, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as a run table and read it back."""
     return lake.spark.read.parquet(lake.store.replace(name, df))
 
 
-def merge_new_into_silver(lake: Lakehouse, flat: DataFrame) -> DataFrame:
+def merge_new_into_silver(lake: Workspace, flat: DataFrame) -> DataFrame:
     """Append the latest version of every new non-null id of ``flat``; return those rows."""
     flat = flat.select(*SILVER_COLUMNS)
     lake.store.append(SILVER_QUARANTINE, flat.filter(F.col("id").isNull()))
@@ -66,7 +66,7 @@ def merge_new_into_silver(lake: Lakehouse, flat: DataFrame) -> DataFrame:
     return batch
 
 
-def enrich_into_gold(lake: Lakehouse, silver_rows: DataFrame, places: DataFrame) -> DataFrame:
+def enrich_into_gold(lake: Workspace, silver_rows: DataFrame, places: DataFrame) -> DataFrame:
     """Enrich silver ids missing from gold and append them; return the appended rows.
 
     Ids already in gold are removed before the geocoder runs, so stored events are never
@@ -93,7 +93,7 @@ def latest_landed_path(files: DataFrame) -> str | None:
 
 def silver_daily_merge(spark: SparkSession, root: str, path: str | None = None, store_root: str | None = None) -> DataFrame:
     """Merge one landed file into silver (default: the newest landed file); return silver."""
-    lake = Lakehouse(spark, root, store_root, "silver-daily")
+    lake = Workspace(spark, root, store_root, "silver-daily")
     path = path or latest_landed_path(lake.source(LANDED_FILES))
     raw = lake.source(FEED_FEATURES).filter(F.col("source_file") == F.lit(path))
     merge_new_into_silver(lake, flatten_features(raw))
@@ -102,7 +102,7 @@ def silver_daily_merge(spark: SparkSession, root: str, path: str | None = None,
 
 def silver_backfill_merge(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Merge every landed file into silver; return the silver table after the merge."""
-    lake = Lakehouse(spark, root, store_root, "silver-backfill")
+    lake = Workspace(spark, root, store_root, "silver-backfill")
     merge_new_into_silver(lake, flatten_features(lake.source(FEED_FEATURES)))
     return lake.store.read(SILVER_EVENTS)
 
@@ -113,7 +113,7 @@ def merge_insert_only(spark: SparkSession, root: str, store_root: str | None = N
     No deduplication: repeated rows and several versions of a new id all pass, and NULL
     ids match nothing.
     """
-    lake = Lakehouse(spark, root, store_root, "merge")
+    lake = Workspace(spark, root, store_root, "merge")
     source = flatten_features(lake.source(FEED_FEATURES))
     new = _anti(source, lake.table(SILVER_EVENTS)) if lake.adopt(SILVER_EVENTS) else source
     batch = _materialize(lake, "_merge_batch", new)
@@ -126,7 +126,7 @@ def feature_validation(spark: SparkSession, root: str, store_root: str | None =
 
     Returns the quarantined rows (source file, id, first failed rule).
     """
-    lake = Lakehouse(spark, root, store_root, "validate")
+    lake = Workspace(spark, root, store_root, "validate")
     valid, rejected = split_valid(lake.source(FEED_FEATURES))
     bad = _materialize(lake, FEATURE_QUARANTINE, rejected)
     merge_new_into_silver(lake, flatten_features(valid))
@@ -135,7 +135,7 @@ def feature_validation(spark: SparkSession, root: str, store_root: str | None =
 
 def silver_repair(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Rewrite silver with one row per id (its latest version); quarantine NULL ids."""
-    lake = Lakehouse(spark, root, store_root, "silver-repair")
+    lake = Workspace(spark, root, store_root, "silver-repair")
     lake.adopt(SILVER_EVENTS)
     silver = lake.table(SILVER_EVENTS).select(*SILVER_COLUMNS)
     lake.store.append(SILVER_QUARANTINE, silver.filter(F.col("id").isNull()))
@@ -145,7 +145,7 @@ def silver_repair(spark: SparkSession, root: str, store_root: str | None = None)
 
 def silver_upsert_latest(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Rewrite silver so each id holds its latest revision across stored and landed rows."""
-    lake = Lakehouse(spark, root, store_root, "silver-upsert")
+    lake = Workspace(spark, root, store_root, "silver-upsert")
     lake.adopt(SILVER_EVENTS)
     stored = lake.table(SILVER_EVENTS)
     landed = flatten_features(lake.source(FEED_FEATURES)).filter(F.col("id").isNotNull())
@@ -165,7 +165,7 @@ def default_as_of(silver: DataFrame) -> dt.date:
 
 def gold_daily_enrich(spark: SparkSession, root: str, as_of=None, store_root: str | None = None) -> DataFrame:
     """Enrich silver events of the last seven days missing from gold; return appended rows."""
-    lake = Lakehouse(spark, root, store_root, "gold-daily")
+    lake = Workspace(spark, root, store_root, "gold-daily")
     silver = lake.table(SILVER_EVENTS)
     as_of = as_of or default_as_of(silver)
     recent = filters.filter_lookback(silver, as_of)
@@ -174,7 +174,7 @@ def gold_daily_enrich(spark: SparkSession, root: str, as_of=None, store_root: st
 
 def gold_backfill_enrich(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Enrich every silver event missing from gold, whatever its time; return appended rows."""
-    lake = Lakehouse(spark, root, store_root, "gold-backfill")
+    lake = Workspace(spark, root, store_root, "gold-backfill")
     return enrich_into_gold(lake, lake.table(SILVER_EVENTS), lake.source(PLACES))
 
 
@@ -190,7 +190,7 @@ def gold_regeocode(
     """Recompute country codes of gold rows with ``start <= time < end``; rewrite gold."""
     start = start or DEFAULT_REGEOCODE_RANGE[0]
     end = end or DEFAULT_REGEOCODE_RANGE[1]
-    lake = Lakehouse(spark, root, store_root, "gold-regeocode")
+    lake = Workspace(spark, root, store_root, "gold-regeocode")
     lake.adopt(GOLD_EVENTS)
     gold = lake.table(GOLD_EVENTS).select(*GOLD_COLUMNS)
     in_range = (F.col("time") >= F.lit(filters._utc(start))) & (F.col("time") < F.lit(filters._utc(end)))
@@ -208,7 +208,7 @@ def serve_gold(spark: SparkSession, root: str, store_root: str | None = None) ->
     """
     from tremor.schemas import GOLD
 
-    lake = Lakehouse(spark, root, store_root, "serve")
+    lake = Workspace(spark, root, store_root, "serve")
     lake.adopt(GOLD_EVENTS)
     typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in GOLD.fields]
     snapshot = _materialize(lake, GOLD_SNAPSHOT, lake.table(GOLD_EVENTS).select(*typed))
@@ -223,7 +223,7 @@ def serve_gold(spark: SparkSession, root: str, store_root: str | None = None) ->
 # -- bronze -------------------------------------------------------------------------------
 
 
-def land_replies(lake: Lakehouse, log: DataFrame, bronze: BronzeZone) -> None:
+def land_replies(lake: Workspace, log: DataFrame, bronze: BronzeZone) -> None:
     """Land every window's latest successful reply; record failures and bad bodies."""
     bronze.land(replies.latest_query_replies(log))
     lake.store.replace(FAILED_WINDOWS, replies.failed_query_windows(log))
@@ -232,7 +232,7 @@ def land_replies(lake: Lakehouse, log: DataFrame, bronze: BronzeZone) -> None:
 
 def bronze_land_replies(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Land each window's latest successful query reply; return the landed rows read back."""
-    lake = Lakehouse(spark, root, store_root, "bronze")
+    lake = Workspace(spark, root, store_root, "bronze")
     bronze = BronzeZone(lake.store)
     land_replies(lake, lake.source(FEED_REPLIES), bronze)
     return bronze.read_current()
@@ -272,7 +272,7 @@ def daily_load(spark: SparkSession, root: str, as_of=None, store_root: str | Non
 
     Returns the rows appended to gold.
     """
-    lake = Lakehouse(spark, root, store_root, "daily")
+    lake = Workspace(spark, root, store_root, "daily")
     log = lake.source(FEED_REPLIES)
     as_of = windows._date(as_of) if as_of else (latest_query_day(log) or dt.datetime.now(dt.timezone.utc).date())
     start, end = replies.daily_window(as_of)
@@ -322,7 +322,7 @@ def backfill_load(
     """
     from tremor.plans.feed import backfill_boundary_of
 
-    lake = Lakehouse(spark, root, store_root, "backfill")
+    lake = Workspace(spark, root, store_root, "backfill")
     log = lake.source(FEED_REPLIES)
     as_of = windows._date(as_of) if as_of else (latest_query_day(log) or dt.datetime.now(dt.timezone.utc).date())
     silver = lake.table(SILVER_EVENTS) if lake.adopt(SILVER_EVENTS) else None

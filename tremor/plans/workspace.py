@@ -16,7 +16,7 @@ from tremor.sources.store import TableStore
 from tremor.sources.tables import read_table, table_exists, table_path
 
 
-class Lakehouse:
+class Workspace:
     def __init__(self, spark: SparkSession, root: str, store_root: str | None = None, purpose: str = "job"):
         self.spark = spark
         self.root = root

@@ -24,7 +24,7 @@ from tremor.operators.geocode import attach_country_code
 from tremor.operators.merge import merge_insert_only
 from tremor.operators.report import country_severity_summary
 from tremor.operators.versions import latest_version
-from tremor.plans.lakehouse import Lakehouse
+from tremor.plans.workspace import Workspace
 from tremor.plans.loads import SILVER_QUARANTINE, land_replies
 from tremor.schemas import GOLD_COLUMNS, SILVER, SILVER_COLUMNS
 from tremor.sources.landing import BronzeZone
@@ -60,7 +60,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.option("pathGlobFilter", f"{name}.parquet").load(root)
 
 
-def _run(stream: DataFrame, lake: Lakehouse, name: str, batch_fn, trigger: dict | None, output_mode: str = "append"):
+def _run(stream: DataFrame, lake: Workspace, name: str, batch_fn, trigger: dict | None, output_mode: str = "append"):
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{lake.store.root}/_checkpoints/{name}")
@@ -108,7 +108,7 @@ def incremental_ingest(
     result does not depend on how files are grouped into batches.  Rerunning with the
     same store resumes from the checkpoint and reloads nothing.
     """
-    lake = Lakehouse(spark, root, store_root, "ingest")
+    lake = Workspace(spark, root, store_root, "ingest")
     lake.adopt(SILVER_EVENTS)
     files = lake.source(LANDED_FILES)
 
@@ -136,7 +136,7 @@ def stream_gold_enrich(
     also kept in ``gold_stream_rows``; reading them as the latest version per id makes the
     result independent of batch boundaries and restarts.
     """
-    lake = Lakehouse(spark, root, store_root, "gold-stream")
+    lake = Workspace(spark, root, store_root, "gold-stream")
     lake.adopt(GOLD_EVENTS)
     places = read_table(spark, root, PLACES)
     base_gold = lake.source(GOLD_EVENTS) if lake.has_source(GOLD_EVENTS) else None
@@ -168,7 +168,7 @@ def stream_country_severity(
     A streaming aggregation in complete mode: the state holds one row per group (a few
     hundred), and every batch rewrites the result table as a new version.
     """
-    lake = Lakehouse(spark, root, store_root, "report-stream")
+    lake = Workspace(spark, root, store_root, "report-stream")
     gold = table_stream(spark, root, GOLD_EVENTS).filter(F.col("time") >= F.lit(_utc(start)))
     summary = country_severity_summary(gold)
 
@@ -190,7 +190,7 @@ def stream_reply_landing(
     A window moves to a newer reply only when that reply was requested later, so replies
     arriving out of order never roll a window back.
     """
-    lake = Lakehouse(spark, root, store_root, "landing-stream")
+    lake = Workspace(spark, root, store_root, "landing-stream")
     bronze = BronzeZone(lake.store)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
