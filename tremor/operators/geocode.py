@@ -28,11 +28,11 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pyspark import StorageLevel
-
 from tremor.session import ship_by_value
 
 ship_by_value(__name__)
@@ -380,15 +380,13 @@ def country_code_udf(places: DataFrame, metric: str = "planar", max_places: int
     :func:`attach_country_code`.
     """
     import numpy as np
-    import pandas as pd
 
     g = gazetteer_arrays(places, max_places)
     if g is None:
         raise ValueError(f"gazetteer has more than {max_places} places; use attach_country_code")
     shared = places.sparkSession.sparkContext.broadcast(g)
 
-    @F.pandas_udf("string")
-    def country_code(lat: pd.Series, lon: pd.Series) -> pd.Series:
+    def country_code(lat, lon):
         gz = shared.value
         la = pd.to_numeric(lat, errors="coerce").astype("float64").to_numpy()
         lo = pd.to_numeric(lon, errors="coerce").astype("float64").to_numpy()
@@ -399,7 +397,9 @@ def country_code_udf(places: DataFrame, metric: str = "planar", max_places: int
             out[ok] = gz["cc"][idx]
         return out
 
-    return country_code
+    # Series-to-Series hints select the scalar pandas UDF kind.
+    country_code.__annotations__ = {"lat": pd.Series, "lon": pd.Series, "return": pd.Series}
+    return F.pandas_udf(country_code, "string")
 
 
 def nearest_place(
