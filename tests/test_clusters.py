@@ -53,3 +53,20 @@ def test_clusters_match_brute_force(spark):
     got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in event_clusters(df).collect()}
     assert got == brute_force(rows)
     assert got["c19"] == ("c00", 20) and got["d1"] == got["e1"] == ("d1", 3)
+
+
+def test_swarm_summary_spans_its_members(spark):
+    from tremor.operators.clusters import swarm_summary
+
+    base = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    # Made-up events: a three-event chain, a pair, and a lone event left out of the summary.
+    rows = [("a", base, 1.0, 1.0, 3.0), ("b", base + dt.timedelta(hours=20), 1.3, 1.2, 4.5),
+            ("c", base + dt.timedelta(hours=40), 1.6, 1.4, 2.0), ("p", base, 30.0, 30.0, 1.0),
+            ("q", base + dt.timedelta(hours=1), 30.1, 30.0, None), ("z", base, -40.0, 100.0, 6.0)]
+    df = spark.createDataFrame(rows, "id string, time timestamp, latitude double, longitude double, mag double")
+    got = {r["cluster_id"]: r for r in swarm_summary(df, event_clusters(df)).collect()}
+    assert set(got) == {"a", "p"}
+    a = got["a"]
+    assert a["cluster_size"] == 3 and a["strongest_mag"] == 4.5
+    assert (a["min_latitude"], a["max_latitude"], a["min_longitude"], a["max_longitude"]) == (1.0, 1.6, 1.0, 1.4)
+    assert got["p"]["strongest_mag"] == 1.0

@@ -384,3 +384,26 @@ def test_approximate_aggregates_within_their_bounds(spark, data_dir):
             lo = sum(v < r[col] for v in values)
             hi = sum(v <= r[col] for v in values)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_ingest_lag_counts_and_bounds(spark, data_dir):
+    from tremor.operators.audit import ingest_lag
+
+    raw = spark.read.parquet(f"{data_dir}/sf0.01/feed_features.parquet")
+    per_id = {}
+    for r in raw.filter("id is not null and properties.time is not null and properties.updated is not null").select(
+        "id", "properties.time", "properties.updated", "properties.net"
+    ).collect():
+        t, u, net = per_id.get(r["id"], (r["time"], r["updated"], r["net"]))
+        per_id[r["id"]] = (min(t, r["time"]), min(u, r["updated"]), max(filter(None, [net, r["net"]]), default=None))
+    by_net = {}
+    for t, u, net in per_id.values():
+        by_net.setdefault(net, []).append((u - t) / 3_600_000.0)
+    for r in ingest_lag(raw).collect():
+        lags = sorted(by_net[r["net"]])
+        n = len(lags)
+        assert r["n_ids"] == n
+        assert math.isclose(r["share_late"], sum(x > 168 for x in lags) / n)
+        lo = sum(x < r["p90_hours"] for x in lags)
+        hi = sum(x <= r["p90_hours"] for x in lags)
+        assert lo - 0.01 * n <= 0.9 * n <= hi + 0.01 * n

@@ -199,3 +199,33 @@ def country_code_audit(gold: DataFrame, places: DataFrame) -> DataFrame:
         "computed_code",
         "place_id",
     )
+
+
+def ingest_lag(raw: DataFrame, lookback_days: float = 7.0, accuracy: int = 10_000) -> DataFrame:
+    """Per contributing network: how long its events take to be first published.
+
+    For each id, the lag is its first update minus its event time; per network the job
+    reports the number of events, approximate median, 90th and 99th percentile lags in
+    hours, and the share of events first published later than the daily lookback.
+    """
+    t, u = F.col("properties.time"), F.col("properties.updated")
+    per_id = (
+        raw.filter(F.col("id").isNotNull() & t.isNotNull() & u.isNotNull())
+        .groupBy("id")
+        .agg(F.min(t).alias("__t"), F.min(u).alias("__u"), F.max(F.col("properties.net")).alias("net"))
+    )
+    lag_h = ((F.col("__u") - F.col("__t")).cast("double") / F.lit(3_600_000.0)).alias("lag_hours")
+    lags = per_id.select("net", lag_h)
+    q = F.percentile_approx("lag_hours", [0.5, 0.9, 0.99], accuracy)
+    return lags.groupBy("net").agg(
+        F.count(F.lit(1)).alias("n_ids"),
+        q.alias("__q"),
+        F.avg((F.col("lag_hours") > F.lit(lookback_days * 24.0)).cast("double")).alias("share_late"),
+    ).select(
+        "net",
+        "n_ids",
+        F.col("__q")[0].alias("p50_hours"),
+        F.col("__q")[1].alias("p90_hours"),
+        F.col("__q")[2].alias("p99_hours"),
+        "share_late",
+    )

@@ -252,3 +252,19 @@ def event_clusters(events: DataFrame, max_hours: float = 24.0, radius: float = 0
     members = keyed.join(labels, "node", "left").select("id", F.coalesce("label", "node").alias("label"))
     summary = members.groupBy("label").agg(F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
     return members.join(summary, "label").select("id", "cluster_id", "cluster_size")
+
+
+def swarm_summary(events: DataFrame, clusters: DataFrame, min_size: int = 2) -> DataFrame:
+    """Per cluster of at least ``min_size`` events: its time span, bounding box and strongest
+    magnitude.  One partial aggregate per cluster, so a swarm holding a third of all events
+    is combined on every partition before the shuffle."""
+    joined = clusters.filter(F.col("cluster_size") >= min_size).join(events, "id")
+    return joined.groupBy("cluster_id", "cluster_size").agg(
+        F.min("time").alias("start_time"),
+        F.max("time").alias("end_time"),
+        F.min("latitude").alias("min_latitude"),
+        F.max("latitude").alias("max_latitude"),
+        F.min("longitude").alias("min_longitude"),
+        F.max("longitude").alias("max_longitude"),
+        F.max("mag").alias("strongest_mag"),
+    )

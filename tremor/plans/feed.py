@@ -237,3 +237,16 @@ def event_clusters(spark: SparkSession, root: str, max_hours: float = 24.0, radi
 
     latest = _dedupe(read_table(spark, root, SILVER_EVENTS).select(*SILVER_COLUMNS))
     return _clusters(latest, max_hours, radius)
+
+
+def swarm_summary(spark: SparkSession, root: str, min_size: int = 2) -> DataFrame:
+    """Space-time clusters of two or more stored events, with their span and strongest event."""
+    from tremor.operators.clusters import event_clusters as _clusters, swarm_summary as _summary
+
+    latest = _dedupe(read_table(spark, root, SILVER_EVENTS).select(*SILVER_COLUMNS))
+    return _summary(latest, _clusters(latest), min_size)
+
+
+def ingest_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per network, the delay between event time and first publication."""
+    return audit.ingest_lag(_features(spark, root))
