@@ -229,3 +229,52 @@ def ingest_lag(raw: DataFrame, lookback_days: float = 7.0, accuracy: int = 10_00
         F.col("__q")[2].alias("p99_hours"),
         "share_late",
     )
+
+
+def latest_properties(raw: DataFrame, fields: list[str]) -> DataFrame:
+    """Per non-null id, the given properties of its latest revision (largest ``updated``,
+    then the greatest values), as one partial aggregate."""
+    u = F.col("properties.updated")
+    best = raw.filter(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max(F.struct(u.alias("updated"), *[F.col(f"properties.{f}").alias(f) for f in fields])).alias("__p")
+    )
+    return best.select("id", *[F.col(f"__p.{f}").alias(f) for f in fields])
+
+
+def _gold_codes(gold: DataFrame) -> DataFrame:
+    """One (id, country_code, sig_class) per gold id: the row of its latest update."""
+    return (
+        gold.filter(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.max(F.struct("updated", "country_code", "sig_class")).alias("__g"))
+        .select("id", F.col("__g.country_code").alias("country_code"), F.col("__g.sig_class").alias("sig_class"))
+    )
+
+
+def felt_reports_by_country(raw: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per country code and class: events people reported feeling, the reports, and the
+    strongest community (cdi) and instrumental (mmi) intensities, from each event's latest
+    revision."""
+    props = latest_properties(raw, ["felt", "cdi", "mmi"])
+    joined = _gold_codes(gold).join(props, "id")
+    return joined.groupBy("country_code", "sig_class").agg(
+        F.count(F.when(F.col("felt") > 0, 1)).alias("felt_events"),
+        F.coalesce(F.sum("felt"), F.lit(0)).cast("long").alias("felt_reports"),
+        F.max("cdi").alias("max_cdi"),
+        F.max("mmi").alias("max_mmi"),
+    )
+
+
+def tsunami_alerts(raw: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per country code and UTC day: events flagged for tsunami or carrying an alert level,
+    with the strongest magnitude and the alert levels seen (a handful of values)."""
+    props = latest_properties(raw, ["tsunami", "alert", "time", "mag"])
+    flagged = props.filter((F.col("tsunami") == 1) | F.col("alert").isNotNull())
+    joined = flagged.join(_gold_codes(gold), "id", "left")
+    day = utc_date(epoch_ms_to_timestamp("time"))
+    return joined.filter(F.col("time").isNotNull()).groupBy("country_code", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count(F.when(F.col("tsunami") == 1, 1)).alias("n_tsunami"),
+        F.max(F.col("mag").cast("double")).alias("strongest_mag"),
+        F.array_sort(F.collect_set("alert")).alias("alert_levels"),
+    )

@@ -276,7 +276,7 @@ def _distinct_points(points: DataFrame) -> DataFrame:
 SCAN_MAX_PLACES = 10_000
 # Points compared at once against the whole gazetteer: bounds a task's scratch memory to
 # SCAN_CHUNK x places doubles.
-SCAN_CHUNK = 256
+SCAN_CHUNK = 128
 
 
 def gazetteer_arrays(places: DataFrame, max_places: int = SCAN_MAX_PLACES) -> dict | None:

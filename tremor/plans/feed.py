@@ -250,3 +250,13 @@ def swarm_summary(spark: SparkSession, root: str, min_size: int = 2) -> DataFram
 def ingest_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per network, the delay between event time and first publication."""
     return audit.ingest_lag(_features(spark, root))
+
+
+def felt_reports_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Where events were felt: reports and intensities per country and class."""
+    return audit.felt_reports_by_country(_features(spark, root), read_table(spark, root, GOLD_EVENTS))
+
+
+def tsunami_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Tsunami-flagged and alerted events per country and day."""
+    return audit.tsunami_alerts(_features(spark, root), read_table(spark, root, GOLD_EVENTS))
