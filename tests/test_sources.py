@@ -72,3 +72,18 @@ def test_country_code_udf_keeps_row_order_and_nulls(spark):
     assert got == {1: "AA", 2: "CC", 3: None, 4: None, 5: "BB"}
     assert pts.limit(0).select(code("lat", "lon")).count() == 0
     assert pts.select(code(F.col("lat").cast("float"), "lon")).count() == 5
+
+
+def test_http_transport_fetches_on_executors(spark, monkeypatch):
+    import tremor.sources.feed as feed_module
+
+    # A stand-in for the remote service, made up for the test: counts are the day of month.
+    def fake_get(url, timeout):
+        if "starttime=2024-01-0" in url and "count?" in url:
+            return 200, f" {int(url.split('starttime=2024-01-')[1][:2])} \n"
+        return 503, "busy"
+
+    monkeypatch.setattr(feed_module, "_http_get", fake_get)
+    days = spark.createDataFrame([(dt.date(2024, 1, d),) for d in (1, 2, 3)], "day date")
+    got = {r["day"].day: r["n"] for r in feed_day_counts(days, feed_module.HttpTransport(parallelism=2)).collect()}
+    assert got == {1: 1, 2: 2, 3: 3}
