@@ -27,11 +27,27 @@ def features_array(body: Column | str = "body") -> Column:
     return F.from_json(b, ENVELOPE).getField("features")
 
 
-def reply_ok(kind: str = "kind", status: str = "status", body: str = "body") -> Column:
+def parse_replies(replies: DataFrame) -> DataFrame:
+    """The reply log with each query body's features array parsed into ``features``.
+
+    Writing this once lets every consumer (landing, failures, quarantine) share one parse of
+    bodies that can run to megabytes each.
+    """
+    return replies.withColumn(
+        "features", F.when(F.col("kind") == "query", features_array("body"))
+    )
+
+
+def _features_of(df: DataFrame) -> Column:
+    return F.col("features") if "features" in df.columns else features_array("body")
+
+
+def reply_ok(kind: str = "kind", status: str = "status", body: str = "body", features: Column | None = None) -> Column:
     """Whether a reply succeeded: status 200 and a body usable for its kind."""
+    parsed = features if features is not None else features_array(body)
     usable = (
         F.when(F.col(kind) == "count", parse_count_body(body).isNotNull())
-        .when(F.col(kind) == "query", features_array(body).isNotNull())
+        .when(F.col(kind) == "query", parsed.isNotNull())
         .otherwise(F.lit(False))
     )
     return (F.col(status) == 200) & F.coalesce(usable, F.lit(False))
@@ -88,7 +104,7 @@ def feed_status_split(replies: DataFrame, by: tuple[str, ...] = ("kind", "run_id
     """Windows that never got a successful reply, with attempts and their last failure."""
     per_window = replies.groupBy(*by).agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.max(reply_ok().cast("int")).alias("__any_ok"),
+        F.max(reply_ok(features=_features_of(replies)).cast("int")).alias("__any_ok"),
         _latest(["requested_at", "reply_id"], [F.col("status")]).alias("__last"),
     )
     return per_window.filter(F.col("__any_ok") == 0).select(
@@ -110,16 +126,16 @@ def failed_window_retry(replies: DataFrame, base: str = FEED_BASE_URL) -> DataFr
 def query_replies(replies: DataFrame) -> DataFrame:
     """Status-200 query replies with their parsed features array (NULL when unparseable)."""
     return replies.filter((F.col("kind") == "query") & (F.col("status") == 200)).select(
-        "reply_id", "run_id", "starttime", "endtime", "requested_at", features_array("body").alias("features")
+        "reply_id", "run_id", "starttime", "endtime", "requested_at", _features_of(replies).alias("features")
     )
 
 
 def unparseable_replies(replies: DataFrame) -> DataFrame:
     """Status-200 query replies whose body is not a FeatureCollection: the quarantine."""
     parsed = replies.filter((F.col("kind") == "query") & (F.col("status") == 200)).withColumn(
-        "__features", features_array("body")
+        "__features", _features_of(replies)
     )
-    return parsed.filter(F.col("__features").isNull()).drop("__features")
+    return parsed.filter(F.col("__features").isNull()).drop("__features", "features")
 
 
 def latest_query_replies(replies: DataFrame) -> DataFrame:

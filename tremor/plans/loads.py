@@ -224,7 +224,11 @@ def serve_gold(spark: SparkSession, root: str, store_root: str | None = None) ->
 
 
 def land_replies(lake: Workspace, log: DataFrame, bronze: BronzeZone) -> None:
-    """Land every window's latest successful reply; record failures and bad bodies."""
+    """Land every window's latest successful reply; record failures and bad bodies.
+
+    Bodies are parsed once into a written copy that all three outputs read.
+    """
+    log = _materialize(lake, "_parsed_replies", replies.parse_replies(log))
     bronze.land(replies.latest_query_replies(log))
     lake.store.replace(FAILED_WINDOWS, replies.failed_query_windows(log))
     lake.store.append(REPLY_QUARANTINE, replies.unparseable_replies(log))
