@@ -90,6 +90,12 @@ def test_serve_gold_snapshot_and_live_view(spark, data_dir, scratch):
     gold = spark.read.parquet(f"{folder}/gold_events.parquet")
     assert snap.count() == gold.count() == spark.table(loads.GOLD_LIVE_VIEW).count()
     assert [f.name for f in snap.schema.fields][-1] == "sig_class"
+    store = TableStore(spark, f"{scratch}/lake")
+    store.append("gold_events", gold.limit(3))
+    assert spark.table(loads.GOLD_LIVE_VIEW).count() == gold.count() + 3
+    assert snap.count() == gold.count()
+    loads.gold_regeocode(spark, folder, store_root=f"{scratch}/lake")
+    assert spark.table(loads.GOLD_LIVE_VIEW).count() == gold.count() + 3
 
 
 def test_incremental_ingest_resumes_without_reloading(spark, data_dir, scratch):

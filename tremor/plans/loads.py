@@ -197,14 +197,31 @@ def gold_regeocode(
     inside = attach_country_code(gold.filter(in_range), lake.source(PLACES)).select(*GOLD_COLUMNS)
     outside = gold.filter(~in_range | F.col("time").isNull())
     lake.store.replace(GOLD_EVENTS, outside.unionByName(inside))
+    if spark.catalog.tableExists(GOLD_LIVE_VIEW):
+        publish_live_view(spark, lake.store)
     return lake.store.read(GOLD_EVENTS)
 
 
+def publish_live_view(spark: SparkSession, store) -> None:
+    """(Re)create the ``gold_live`` view over the current version of the stored gold table.
+
+    The view lists the table's files at every query, so appended rows show at once; a
+    rewrite (a new version) calls this again to move the view to the new version.
+    """
+    from tremor.schemas import GOLD
+
+    cols = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in GOLD.fields)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY VIEW {GOLD_LIVE_VIEW} AS "
+        f"SELECT {cols} FROM parquet.`{store.location(GOLD_EVENTS)}`"
+    )
+
+
 def serve_gold(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Publish gold as a fixed snapshot table and a live view with the 13 typed columns.
 
-    The snapshot keeps its rows until the next publish; the view ``gold_live`` reads the
-    gold table's current files at every query.  Returns the snapshot.
+    The snapshot keeps its rows until the next publish; the view ``gold_live`` always reads
+    the current gold table.  Returns the snapshot.
     """
     from tremor.schemas import GOLD
 
@@ -212,11 +229,7 @@ def serve_gold(spark: SparkSession, root: str, store_root: str | None = None) ->
     lake.adopt(GOLD_EVENTS)
     typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in GOLD.fields]
     snapshot = _materialize(lake, GOLD_SNAPSHOT, lake.table(GOLD_EVENTS).select(*typed))
-    cols = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in GOLD.fields)
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW {GOLD_LIVE_VIEW} AS "
-        f"SELECT {cols} FROM parquet.`{lake.store.location(GOLD_EVENTS)}`"
-    )
+    publish_live_view(spark, lake.store)
     return snapshot
 
 
