@@ -164,3 +164,36 @@ def test_stream_report_equals_batch_report(spark, data_dir, scratch):
     live = streaming.stream_country_severity(spark, folder, store_root=f"{scratch}/lake")
     batch = report.country_severity_report(spark, folder)
     assert sorted(map(tuple, live.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_incremental_ingest_from_a_landing_folder(spark, data_dir, scratch):
+    import json
+    import time
+
+    src = os.path.join(data_dir, "sf0.001")
+    folder = f"{scratch}/tables"
+    spark.read.parquet(f"{src}/silver_events.parquet").write.parquet(f"{folder}/silver_events.parquet")
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    t = 1704067200000
+
+    def feature(i, mag, updated):
+        return {"id": f"zz{i}", "geometry": {"coordinates": [10.0 + i, 20.0, 5.0]},
+                "properties": {"mag": mag, "time": t, "updated": updated, "title": f"made-up {i}"}}
+
+    def land(name, features):
+        with open(os.path.join(landing, name), "w") as fh:
+            json.dump(features, fh)
+        time.sleep(1.1)
+
+    # Made-up landed files: a revision of zz1 lands later and must not replace the first.
+    land("2024-01-01_earthquake_data.json", [feature(1, 1.0, t), feature(2, 2.0, t)])
+    land("2024-01-02_earthquake_data.json", [])
+    store_root = f"{scratch}/lake"
+    first = streaming.incremental_ingest(spark, folder, store_root=store_root, landing_folder=landing)
+    land("2024-01-03_earthquake_data.json", [feature(1, 9.0, t + 1000), feature(3, 3.0, t), {"id": None, "properties": {}}])
+    second = streaming.incremental_ingest(spark, folder, store_root=store_root, landing_folder=landing)
+    base = spark.read.parquet(f"{folder}/silver_events.parquet").count()
+    mags = {r["id"]: r["mag"] for r in second.filter(F.col("id").startswith("zz")).collect()}
+    assert first.count() == base + 2 and second.count() == base + 3
+    assert mags == {"zz1": 1.0, "zz2": 2.0, "zz3": 3.0}

@@ -95,33 +95,62 @@ def first_file_versions(flat: DataFrame, files: DataFrame) -> DataFrame:
     ).select(*SILVER_COLUMNS)
 
 
+def landed_json_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over a landing folder of JSON-array files, one feature per row.
+
+    Each row carries ``source_file`` and ``modified`` (the file's path and modification
+    time) so batches can order the files they hold.
+    """
+    from tremor.schemas import RAW_FEATURE
+    from tremor.sources.landing import LANDED_FILE_PATTERN
+
+    reader = spark.readStream.schema(RAW_FEATURE).option("multiLine", True).option("pathGlobFilter", LANDED_FILE_PATTERN)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.json(folder).select(
+        "*",
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+    )
+
+
 def incremental_ingest(
     spark: SparkSession,
     root: str,
     store_root: str | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    landing_folder: str | None = None,
 ) -> DataFrame:
     """Stream newly landed features into silver, insert-only; return silver afterwards.
 
-    Each new id enters with its latest version from the earliest file holding it, so the
-    result does not depend on how files are grouped into batches.  Rerunning with the
-    same store resumes from the checkpoint and reloads nothing.
+    The stream is the ``feed_features`` table of ``root`` (files ordered by the
+    ``landed_files`` listing), or, with ``landing_folder``, the landed JSON-array files
+    themselves (ordered by modification time).  Each new id enters with its latest
+    version from the earliest file holding it, so the result does not depend on how files
+    are grouped into batches.  Rerunning with the same store resumes from the checkpoint
+    and reloads nothing.
     """
     lake = Workspace(spark, root, store_root, "ingest")
     lake.adopt(SILVER_EVENTS)
-    files = lake.source(LANDED_FILES)
+    files = None if landing_folder else lake.source(LANDED_FILES)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        listing = files if files is not None else batch.select(
+            F.col("source_file").alias("path"), "modified"
+        ).distinct()
         flat = batch.select("source_file", *flat_columns())
         lake.store.append(SILVER_QUARANTINE, flat.filter(F.col("id").isNull()).select(*SILVER_COLUMNS))
-        candidates = first_file_versions(flat.filter(F.col("id").isNotNull()), files)
+        candidates = first_file_versions(flat.filter(F.col("id").isNotNull()), listing)
         new = merge_insert_only(candidates, lake.store.read(SILVER_EVENTS, schema=SILVER))
         lake.store.append(SILVER_EVENTS, new)
 
-    stream = table_stream(spark, root, FEED_FEATURES, max_files_per_trigger)
+    if landing_folder:
+        stream = landed_json_stream(spark, landing_folder, max_files_per_trigger)
+    else:
+        stream = table_stream(spark, root, FEED_FEATURES, max_files_per_trigger)
     _run(stream, lake, "ingest", load_batch, trigger)
-    return lake.store.read(SILVER_EVENTS)
+    return lake.store.read(SILVER_EVENTS, schema=SILVER)
 
 
 # -- streaming enrichment ------------------------------------------------------------------
