@@ -87,3 +87,23 @@ def test_http_transport_fetches_on_executors(spark, monkeypatch):
     days = spark.createDataFrame([(dt.date(2024, 1, d),) for d in (1, 2, 3)], "day date")
     got = {r["day"].day: r["n"] for r in feed_day_counts(days, feed_module.HttpTransport(parallelism=2)).collect()}
     assert got == {1: 1, 2: 2, 3: 3}
+
+
+def test_silver_merges_read_a_landing_folder(spark, data_dir, scratch):
+    from tremor.plans import loads
+
+    src = os.path.join(data_dir, "sf0.001")
+    tables = os.path.join(scratch, "tables")
+    spark.read.parquet(f"{src}/silver_events.parquet").write.parquet(f"{tables}/silver_events.parquet")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made-up landed windows.
+    f1 = {"id": "nw1", "geometry": {"coordinates": [1.0, 2.0]}, "properties": {"mag": 3, "time": 0, "updated": 0, "title": "t"}}
+    f2 = dict(f1, id="nw2")
+    _write(landing, "2024-02-01_earthquake_data.json", [f1])
+    _write(landing, "2024-02-02_earthquake_data.json", [f2, f1])
+    base = spark.read.parquet(f"{tables}/silver_events.parquet").count()
+    daily = loads.silver_daily_merge(spark, tables, store_root=f"{scratch}/a", landing_folder=landing, start="2024-02-01")
+    assert daily.count() == base + 1
+    full = loads.silver_backfill_merge(spark, tables, store_root=f"{scratch}/b", landing_folder=landing)
+    assert full.count() == base + 2 and full.filter(F.col("id") == "nw1").first()["elevation"] is None

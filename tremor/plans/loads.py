@@ -32,7 +32,7 @@ from tremor.operators.versions import latest_version
 from tremor.plans.workspace import Workspace
 from tremor.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 from tremor.sources.feed import ReplayTransport, feed_fetch as _fetch
-from tremor.sources.landing import BronzeZone
+from tremor.sources.landing import BronzeZone, read_landed_files, read_landed_window
 from tremor.sources.tables import (
     FEED_FEATURES,
     FEED_REPLIES,
@@ -91,19 +91,41 @@ def latest_landed_path(files: DataFrame) -> str | None:
     return None if row is None or row["m"] is None else row["m"]["path"]
 
 
-def silver_daily_merge(spark: SparkSession, root: str, path: str | None = None, store_root: str | None = None) -> DataFrame:
-    """Merge one landed file into silver (default: the newest landed file); return silver."""
+def silver_daily_merge(
+    spark: SparkSession,
+    root: str,
+    path: str | None = None,
+    store_root: str | None = None,
+    landing_folder: str | None = None,
+    start: str | None = None,
+) -> DataFrame:
+    """Merge one landed file into silver; return the silver table after the merge.
+
+    By default the file is the newest in the ``landed_files`` listing, read from the
+    ``feed_features`` table; with ``landing_folder`` and ``start`` it is that window's
+    landed JSON-array file.
+    """
     lake = Workspace(spark, root, store_root, "silver-daily")
-    path = path or latest_landed_path(lake.source(LANDED_FILES))
-    raw = lake.source(FEED_FEATURES).filter(F.col("source_file") == F.lit(path))
+    if landing_folder:
+        raw = read_landed_window(spark, landing_folder, start)
+    else:
+        path = path or latest_landed_path(lake.source(LANDED_FILES))
+        raw = lake.source(FEED_FEATURES).filter(F.col("source_file") == F.lit(path))
     merge_new_into_silver(lake, flatten_features(raw))
     return lake.store.read(SILVER_EVENTS)
 
 
-def silver_backfill_merge(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Merge every landed file into silver; return the silver table after the merge."""
+def silver_backfill_merge(
+    spark: SparkSession, root: str, store_root: str | None = None, landing_folder: str | None = None
+) -> DataFrame:
+    """Merge every landed file into silver; return the silver table after the merge.
+
+    The landed features come from the ``feed_features`` table, or with ``landing_folder``
+    from every landed JSON-array file in that folder.
+    """
     lake = Workspace(spark, root, store_root, "silver-backfill")
-    merge_new_into_silver(lake, flatten_features(lake.source(FEED_FEATURES)))
+    raw = read_landed_files(spark, landing_folder) if landing_folder else lake.source(FEED_FEATURES)
+    merge_new_into_silver(lake, flatten_features(raw))
     return lake.store.read(SILVER_EVENTS)
 
 
