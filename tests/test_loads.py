@@ -197,3 +197,19 @@ def test_incremental_ingest_from_a_landing_folder(spark, data_dir, scratch):
     mags = {r["id"]: r["mag"] for r in second.filter(F.col("id").startswith("zz")).collect()}
     assert first.count() == base + 2 and second.count() == base + 3
     assert mags == {"zz1": 1.0, "zz2": 2.0, "zz3": 3.0}
+
+
+def test_backfill_boundary_without_stored_events(spark, data_dir, scratch):
+    import datetime as dt2
+
+    from tremor.plans import feed
+
+    as_of = dt2.date(2026, 12, 4)
+    missing = f"{scratch}/missing"
+    os.makedirs(missing)
+    assert feed.backfill_boundary(spark, missing, as_of=as_of).first()["boundary"] == as_of
+    empty = f"{scratch}/empty"
+    spark.read.parquet(f"{data_dir}/sf0.001/silver_events.parquet").limit(0).write.parquet(f"{empty}/silver_events.parquet")
+    assert feed.backfill_boundary(spark, empty, as_of=as_of).first()["boundary"] == as_of
+    stored = feed.backfill_boundary(spark, os.path.join(data_dir, "sf0.001"), as_of=as_of).first()["boundary"]
+    assert stored < as_of

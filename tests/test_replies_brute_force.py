@@ -94,3 +94,36 @@ def test_unwrap_matches_log(spark, data_dir):
             t = t.astimezone(dt.timezone.utc).replace(tzinfo=None)
         got[(r["reply_id"], r["position"])] = (r["id"], r["latitude"], r["mag"], t)
     assert got == expect
+
+
+def expected_manifest(files):
+    suffix = "_earthquake_data.json"
+    by_folder = {}
+    for path, name in files:
+        by_folder.setdefault(path[: len(path) - len(name)], []).append((path, name))
+    out = {}
+    for folder, entries in by_folder.items():
+        taken = {name for _, name in entries if ":" not in name}
+        for path, name in sorted((e for e in entries if ":" in e[1]), key=lambda e: e[1].encode()):
+            stamp = name[: -len(suffix)] if name.endswith(suffix) else name
+            day = stamp[:10]
+            hhmmss = "".join(ch for ch in stamp[11:19] if ch.isdigit()) or "000000"
+            base = f"{day}_{hhmmss}"
+            candidate, n = f"{base}{suffix}", 0
+            while candidate in taken:
+                n += 1
+                candidate = f"{base}_{n}{suffix}"
+            taken.add(candidate)
+            out[path] = (name, day, hhmmss, candidate)
+        for path, name in entries:
+            if ":" not in name:
+                out[path] = (name, None, None, name)
+    return out
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "sf0.1", "odd"])
+def test_manifest_matches_plain_python(spark, data_dir, table_set):
+    folder = os.path.join(data_dir, table_set)
+    files = [(r["path"], r["name"]) for r in spark.read.parquet(f"{folder}/landed_files.parquet").collect()]
+    got = {r["path"]: (r["name"], r["day"], r["hhmmss"], r["canonical_name"]) for r in loads.bronze_manifest(spark, folder).collect()}
+    assert got == expected_manifest(files)
