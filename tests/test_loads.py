@@ -213,3 +213,14 @@ def test_backfill_boundary_without_stored_events(spark, data_dir, scratch):
     assert feed.backfill_boundary(spark, empty, as_of=as_of).first()["boundary"] == as_of
     stored = feed.backfill_boundary(spark, os.path.join(data_dir, "sf0.001"), as_of=as_of).first()["boundary"]
     assert stored < as_of
+
+
+def test_daily_load_fetches_through_a_transport(spark, data_dir, scratch):
+    from tremor.sources.feed import ReplayTransport
+
+    folder = os.path.join(data_dir, "sf0.001")
+    log = spark.read.parquet(f"{folder}/feed_replies.parquet")
+    replayed = loads.daily_load(spark, folder, store_root=f"{scratch}/a", transport=ReplayTransport(log))
+    recorded = loads.daily_load(spark, folder, store_root=f"{scratch}/b")
+    assert sorted(map(tuple, replayed.collect()), key=str) == sorted(map(tuple, recorded.collect()), key=str)
+    assert TableStore(spark, f"{scratch}/a").read(loads.FETCH_LOG).count() == 1

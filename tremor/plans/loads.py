@@ -306,15 +306,51 @@ def latest_query_day(log: DataFrame) -> dt.date | None:
     return None if row is None or row[0] is None else windows._date(row[0])
 
 
-def daily_load(spark: SparkSession, root: str, as_of=None, store_root: str | None = None) -> DataFrame:
+FETCH_LOG = "fetched_replies"
+
+
+def fetch_into_log(lake: Workspace, requests: DataFrame, transport, run_id: int) -> DataFrame:
+    """Fetch requests through a transport and append the replies to the store's reply log.
+
+    The replies are written before anything branches on them, since Spark may run a fetch
+    task twice; returns the appended rows in the reply-log layout.
+    """
+    fetched = _fetch(requests, transport).select(
+        F.monotonically_increasing_id().alias("reply_id"),
+        F.lit(run_id).cast("long").alias("run_id"),
+        "kind",
+        "starttime",
+        "endtime",
+        "url",
+        F.current_timestamp().alias("requested_at"),
+        F.col("status").cast("int").alias("status"),
+        "body",
+    )
+    written = _materialize(lake, "_fetched_batch", fetched)
+    lake.store.append(FETCH_LOG, written)
+    return written
+
+
+def daily_load(
+    spark: SparkSession, root: str, as_of=None, store_root: str | None = None, transport=None
+) -> DataFrame:
     """Land yesterday's reply, merge it into silver, enrich the last seven days into gold.
 
-    Returns the rows appended to gold.
+    Without a transport the window's reply is taken from the recorded request log; with
+    one (for example :class:`~tremor.sources.feed.HttpTransport`) the window is fetched
+    now and the reply is appended to the store's log first.  Returns the rows appended to
+    gold.
     """
     lake = Workspace(spark, root, store_root, "daily")
-    log = lake.source(FEED_REPLIES)
-    as_of = windows._date(as_of) if as_of else (latest_query_day(log) or dt.datetime.now(dt.timezone.utc).date())
+    log = lake.source(FEED_REPLIES) if transport is None or lake.has_source(FEED_REPLIES) else None
+    default_day = latest_query_day(log) if log is not None else None
+    as_of = windows._date(as_of) if as_of else (default_day or dt.datetime.now(dt.timezone.utc).date())
     start, end = replies.daily_window(as_of)
+    if transport is not None:
+        window = spark.range(1).select(F.lit(start).alias("starttime"), F.lit(end).alias("endtime"))
+        requests = replies.feed_requests(window).filter(F.col("kind") == "query")
+        run_id = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
+        log = fetch_into_log(lake, requests, transport, run_id)
     window_log = log.filter((F.col("starttime") == start) & (F.col("endtime") == end))
     bronze = BronzeZone(lake.store)
     land_replies(lake, window_log, bronze)
@@ -375,19 +411,8 @@ def backfill_load(
         F.date_format("window_start", "yyyy-MM-dd").alias("starttime"),
         F.date_format("window_end", "yyyy-MM-dd").alias("endtime"),
     )
-    fetched = _fetch(replies.feed_requests(requests), transport or ReplayTransport(log))
-    fetched = fetched.filter(F.col("kind") == "query").select(
-        F.monotonically_increasing_id().alias("reply_id"),
-        F.lit(0).cast("long").alias("run_id"),
-        "kind",
-        "starttime",
-        "endtime",
-        "url",
-        F.current_timestamp().alias("requested_at"),
-        "status",
-        "body",
-    )
-    fetched = _materialize(lake, "backfill_replies", fetched)
+    queries = replies.feed_requests(requests).filter(F.col("kind") == "query")
+    fetched = fetch_into_log(lake, queries, transport or ReplayTransport(log), 0)
     bronze = BronzeZone(lake.store)
     land_replies(lake, fetched, bronze)
     landed_now = replies.flat_from_feature_text(bronze.read_current())
