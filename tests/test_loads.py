@@ -224,3 +224,18 @@ def test_daily_load_fetches_through_a_transport(spark, data_dir, scratch):
     recorded = loads.daily_load(spark, folder, store_root=f"{scratch}/b")
     assert sorted(map(tuple, replayed.collect()), key=str) == sorted(map(tuple, recorded.collect()), key=str)
     assert TableStore(spark, f"{scratch}/a").read(loads.FETCH_LOG).count() == 1
+
+
+def test_stream_landing_tracks_failures_across_batches(spark, scratch):
+    t = lambda d: dt.datetime(2024, 1, d, tzinfo=UTC)
+    folder = f"{scratch}/tables"
+    first = spark.createDataFrame([(1, 1, "query", "2024-01-01", "2024-01-02", "u", t(2), 503, "busy"),
+                                   (2, 1, "query", "2024-01-02", "2024-01-03", "u", t(2), 500, None)], LOG)
+    second = spark.createDataFrame([(3, 2, "query", "2024-01-01", "2024-01-02", "u", t(3), 200, _fc(["a"]))], LOG)
+    first.coalesce(1).write.parquet(f"{folder}/feed_replies.parquet")
+    second.coalesce(1).write.mode("append").parquet(f"{folder}/feed_replies.parquet")
+    store_root = f"{scratch}/lake"
+    landed = streaming.stream_reply_landing(spark, folder, store_root=store_root, max_files_per_trigger=1)
+    assert [r["id"] for r in landed.collect()] == ["a"]
+    failed = [(r["window_start"], r["last_status"]) for r in TableStore(spark, store_root).read(loads.FAILED_WINDOWS).collect()]
+    assert failed == [("2024-01-02", 500)]

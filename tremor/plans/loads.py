@@ -258,14 +258,16 @@ def serve_gold(spark: SparkSession, root: str, store_root: str | None = None) ->
 # -- bronze -------------------------------------------------------------------------------
 
 
-def land_replies(lake: Workspace, log: DataFrame, bronze: BronzeZone) -> None:
+def land_replies(lake: Workspace, log: DataFrame, bronze: BronzeZone, history: DataFrame | None = None) -> None:
     """Land every window's latest successful reply; record failures and bad bodies.
 
-    Bodies are parsed once into a written copy that all three outputs read.
+    Bodies are parsed once into a written copy that all three outputs read.  ``history``
+    (all replies seen so far, for a stream landing batch by batch) decides which windows
+    are still failed; by default the given log alone does.
     """
     log = _materialize(lake, "_parsed_replies", replies.parse_replies(log))
     bronze.land(replies.latest_query_replies(log))
-    lake.store.replace(FAILED_WINDOWS, replies.failed_query_windows(log))
+    lake.store.replace(FAILED_WINDOWS, replies.failed_query_windows(history if history is not None else log))
     lake.store.append(REPLY_QUARANTINE, replies.unparseable_replies(log))
 
 

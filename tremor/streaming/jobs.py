@@ -21,6 +21,7 @@ from tremor.functions.columns import classify_significance
 from tremor.operators.filters import REPORT_START, _utc
 from tremor.operators.flatten import flat_columns
 from tremor.operators.geocode import attach_country_code
+from tremor.operators import replies
 from tremor.operators.merge import merge_insert_only
 from tremor.operators.report import country_severity_summary
 from tremor.operators.versions import latest_version
@@ -41,6 +42,7 @@ from tremor.sources.tables import (
 )
 
 GOLD_STREAM_ROWS = "gold_stream_rows"
+REPLY_HISTORY = "reply_history"
 REPORT_TABLE = "country_severity_live"
 
 
@@ -212,7 +214,11 @@ def stream_country_severity(
 
 
 def stream_reply_landing(
-    spark: SparkSession, root: str, store_root: str | None = None, trigger: dict | None = None
+    spark: SparkSession,
+    root: str,
+    store_root: str | None = None,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Land feed replies as they arrive; return each window's currently landed rows.
 
@@ -223,7 +229,9 @@ def stream_reply_landing(
     bronze = BronzeZone(lake.store)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        land_replies(lake, batch, bronze)
+        # Keep the replies seen so far (without bodies) so failures span every batch.
+        lake.store.append(REPLY_HISTORY, replies.parse_replies(batch).withColumn("body", F.lit(None).cast("string")))
+        land_replies(lake, batch, bronze, history=lake.store.read(REPLY_HISTORY))
 
-    _run(table_stream(spark, root, FEED_REPLIES), lake, "landing", land_batch, trigger)
+    _run(table_stream(spark, root, FEED_REPLIES, max_files_per_trigger), lake, "landing", land_batch, trigger)
     return bronze.read_current()
