@@ -239,3 +239,16 @@ def test_stream_landing_tracks_failures_across_batches(spark, scratch):
     assert [r["id"] for r in landed.collect()] == ["a"]
     failed = [(r["window_start"], r["last_status"]) for r in TableStore(spark, store_root).read(loads.FAILED_WINDOWS).collect()]
     assert failed == [("2024-01-02", 500)]
+
+
+def test_compaction_keeps_rows_and_reduces_files(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    for i in range(5):
+        store.append("t", spark.range(i * 10, i * 10 + 10).repartition(3))
+    before = sorted(r[0] for r in store.read("t").collect())
+    files = store.file_count("t")
+    old = store.location("t")
+    store.compact("t")
+    assert sorted(r[0] for r in store.read("t").collect()) == before
+    assert store.file_count("t") < files and store.location("t") != old
+    assert spark.read.parquet(old).count() == len(before)

@@ -80,3 +80,32 @@ class TableStore:
         target = self._version_path(name, versions[-1] + 1 if versions else 0)
         rows.write.mode("errorifexists").parquet(target)
         return target
+
+    # -- maintenance ---------------------------------------------------------------------
+    def size_bytes(self, name: str) -> int:
+        """Bytes held by the current version of a table (0 when it does not exist)."""
+        loc = self.location(name)
+        if loc is None:
+            return 0
+        p, fs = self._fs_path(loc)
+        return int(fs.getContentSummary(p).getLength())
+
+    def file_count(self, name: str) -> int:
+        """Data files in the current version of a table."""
+        loc = self.location(name)
+        if loc is None:
+            return 0
+        p, fs = self._fs_path(loc)
+        return int(fs.getContentSummary(p).getFileCount())
+
+    def compact(self, name: str, target_file_bytes: int = 256 * 1024 * 1024) -> str | None:
+        """Rewrite a table's current version into files of about ``target_file_bytes``.
+
+        Daily appends leave many small files; compaction writes the same rows as the next
+        version (readers switch when it is complete) and leaves the old version in place.
+        Returns the new version's folder, or None when the table does not exist.
+        """
+        if not self.exists(name):
+            return None
+        files = max(1, -(-self.size_bytes(name) // target_file_bytes))
+        return self.replace(name, self.read(name).repartition(files))
