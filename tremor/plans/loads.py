@@ -61,7 +61,7 @@ def merge_new_into_silver(lake: Workspace, flat: DataFrame) -> DataFrame:
     lake.store.append(SILVER_QUARANTINE, flat.filter(F.col("id").isNull()))
     latest = latest_version(flat, columns=SILVER_COLUMNS)
     new = _anti(latest, lake.table(SILVER_EVENTS)) if lake.adopt(SILVER_EVENTS) else latest
-    batch = _materialize(lake, "_silver_batch", new)
+    batch = _materialize(lake, "_silver_batch", new.sortWithinPartitions("time"))
     lake.store.append(SILVER_EVENTS, batch)
     return batch
 
@@ -77,7 +77,7 @@ def enrich_into_gold(lake: Workspace, silver_rows: DataFrame, places: DataFrame)
         src = _anti(src, lake.table(GOLD_EVENTS))
     latest = latest_version(src, columns=SILVER_COLUMNS)
     enriched = attach_country_code(latest, places).withColumn("sig_class", classify_significance("sig"))
-    batch = _materialize(lake, "_gold_batch", enriched.select(*GOLD_COLUMNS))
+    batch = _materialize(lake, "_gold_batch", enriched.select(*GOLD_COLUMNS).sortWithinPartitions("time"))
     lake.store.append(GOLD_EVENTS, batch)
     return batch
 

@@ -44,5 +44,10 @@ class Workspace:
             return True
         if not self.has_source(name):
             return False
-        self.store.replace(name, self.source(name))
+        rows = self.source(name)
+        # Sorted by event time inside each file, so row-group statistics let time filters
+        # (the daily lookback, the report's slicer) skip most of the table.
+        if "time" in rows.columns:
+            rows = rows.sortWithinPartitions("time")
+        self.store.replace(name, rows)
         return True
