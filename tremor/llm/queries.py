@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tremor.llm.common import table, text_or_empty
 from tremor.llm.line_dedup import drop_repeated_lines
 from tremor.llm.mixing import mix_sources
+from tremor.llm.packing import pack
 from tremor.llm.pseudonyms import pseudonymise
+from tremor.llm.simhash import edit_sensitivity
+from tremor.llm.topk import search_embeddings
+from tremor.llm.toxicity import fit_and_score
 
 
 def pseudonyms(spark: SparkSession, folder: str, key: str = "change-me") -> DataFrame:
@@ -25,3 +29,24 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, its source's size and target, and the words the mix takes."""
     return mix_sources(table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its fingerprint, and how close those of an edited and of another text are."""
+    return edit_sensitivity(table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per piece of a document: the training sequence that holds it, and where."""
+    return pack(table(spark, folder, "documents"), tokenizer_dir)
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is toxic, and the sentences that make it so."""
+    rated = fit_and_score(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels"))
+    return rated.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "offending")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per query vector: its five highest inner products over all vectors."""
+    return search_embeddings(table(spark, folder, "embeddings"))
