@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremor.llm.byte_repeats import remove_earlier_strings
 from tremor.llm.common import table, text_or_empty
 from tremor.llm.line_dedup import drop_repeated_lines
 from tremor.llm.mixing import mix_sources
@@ -13,6 +14,7 @@ from tremor.llm.pseudonyms import pseudonymise
 from tremor.llm.simhash import edit_sensitivity
 from tremor.llm.topk import search_embeddings
 from tremor.llm.toxicity import fit_and_score
+from tremor.llm.word_repeats import remove_repeated_passages
 
 
 def pseudonyms(spark: SparkSession, folder: str, key: str = "change-me") -> DataFrame:
@@ -50,3 +52,15 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Per query vector: its five highest inner products over all vectors."""
     return search_embeddings(table(spark, folder, "embeddings"))
+
+
+def byte_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the bytes that earlier documents hold already, and a digest of the others."""
+    kept = remove_earlier_strings(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the words in passages that occur elsewhere too, and a digest of the others."""
+    kept = remove_repeated_passages(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
