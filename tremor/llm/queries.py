@@ -9,6 +9,7 @@ from tremor.llm.byte_repeats import remove_earlier_strings
 from tremor.llm.common import table, text_or_empty
 from tremor.llm.line_dedup import drop_repeated_lines
 from tremor.llm.mixing import mix_sources
+from tremor.llm.near_copies import near_copies
 from tremor.llm.packing import pack
 from tremor.llm.pseudonyms import pseudonymise
 from tremor.llm.simhash import edit_sensitivity
@@ -64,3 +65,8 @@ def word_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the words in passages that occur elsewhere too, and a digest of the others."""
     kept = remove_repeated_passages(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the size of its set of 4-word shingles, and the group of near copies it is in."""
+    return near_copies(table(spark, folder, "documents"), n=4, percent=85)
