@@ -13,21 +13,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremor.llm.passages import Symbols, remove_repeats
+from tremor.llm.passages import Symbols, ranges, remove_repeats
 from tremor.llm.simhash import mix
 
 #: Bytes of an anchor.
-GRAM = 16
+GRAM = 24
+#: Bytes of text that are sorted together; their arrays then fit a processor cache.
+SORTED_BYTES = 1 << 18
 
 
 def read_bytes(bodies: list[bytes]) -> Symbols:
     data = np.frombuffer(b"".join(bodies), np.uint8)
 
     def hashes(low: int, high: int) -> np.ndarray:
-        """Each position's next 16 bytes, read as two numbers."""
-        own = np.append(data[low : high + GRAM - 1], np.zeros(8, np.uint8))
-        words = np.ndarray((high - low + 8,), np.uint64, own.tobytes(), 0, (1,))
-        return mix(words[: high - low] * np.uint64(0xD6E8FEB86659FD93) + mix(words[8 : high - low + 8], 7), 11)
+        """Each position's next ``GRAM`` bytes, read as numbers of eight."""
+        words = np.ndarray((high - low + GRAM - 8,), np.uint64, data[low : high + GRAM - 1].tobytes(), 0, (1,))
+        total = np.zeros(high - low, np.uint64)
+        for at in range(0, GRAM, 8):
+            total = mix(total + words[at : at + high - low], 7)
+        return total
 
     return Symbols(data, np.array([len(x) for x in bodies], np.int64), hashes)
 
@@ -96,16 +100,37 @@ def remove_earlier_strings(docs: DataFrame, width: int = 50) -> DataFrame:
     ``doc_id`` counts as the largest.  Rows that share an id do not remove each other's strings.
     """
 
-    def judge(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    def earlier(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """For each string of ``width`` bytes in the pieces, whether a smaller document holds it."""
         made = Collection(data, sizes)
         groups = np.flatnonzero(made.common < width)
         owner = np.append(owners, 0)[np.searchsorted(np.cumsum(sizes), made.start, "right")]
         earliest = np.repeat(np.minimum.reduceat(owner, groups), np.diff(np.append(groups, len(owner))))
         condemned = np.zeros(len(data) + 1, bool)
         condemned[made.start[earliest < owner]] = True
-        begins = np.cumsum(sizes) - sizes
-        inside = np.arange(len(data)) - np.repeat(begins, sizes) <= np.repeat(sizes, sizes) - width
-        return condemned[:-1][inside]
+        return condemned[ranges(np.cumsum(sizes) - sizes, sizes - width + 1)]
+
+    def judge(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        """Equal pieces count once, for their smallest document.  Only different pieces that share
+        an anchor can have strings in common, so only they are sorted."""
+        raw, begins, counts = data.tobytes(), np.cumsum(sizes) - sizes, sizes - width + 1
+        number: dict[bytes, int] = {}
+        text = np.array([number.setdefault(raw[a : a + n], len(number)) for a, n in zip(begins.tolist(), sizes.tolist())])
+        order = np.argsort(owners, kind="stable")
+        first = order[np.unique(text[order], return_index=True)[1]]
+        found = np.zeros(int(counts[first].sum()), bool)
+        spots = np.cumsum(counts[first]) - counts[first]
+        _, group, texts = np.unique(anchors[first], return_inverse=True, return_counts=True)
+        contested = np.flatnonzero(texts[group] > 1)
+        contested = contested[np.argsort(group[contested], kind="stable")]
+        if len(contested):
+            part = np.cumsum(sizes[first[contested]]) // SORTED_BYTES
+            opens = np.flatnonzero(np.diff(group[contested], prepend=-1))
+            part = np.repeat(part[opens], np.diff(np.append(opens, len(contested))))  # an anchor's pieces stay together
+            for own in np.split(contested, np.flatnonzero(np.diff(part)) + 1):
+                pieces = first[own]
+                found[ranges(spots[own], counts[pieces])] = earlier(data[ranges(begins[pieces], sizes[pieces])], sizes[pieces], owners[pieces])
+        return found[ranges(spots[text], counts)] | np.repeat(owners > owners[first[text]], counts)
 
     def cut(bodies: list[bytes], symbols: Symbols, stays: np.ndarray, ends: np.ndarray) -> pa.Array:
         kept, edges = symbols.data[stays].tobytes(), [0, *ends.tolist()]

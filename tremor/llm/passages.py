@@ -112,8 +112,8 @@ class Symbols:
 
 
 Reader = Callable[[list], Symbols]
-#: From shipped symbols, the length of each piece and its document, to whether each passage goes.
-Judge = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+#: From shipped symbols, and the length, document and anchor of each piece, to whether each passage goes.
+Judge = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def remove_repeats(docs: DataFrame, read: Reader, judge: Judge, cut: Callable[[list, Symbols, np.ndarray, np.ndarray], pa.Array], kept_type: str, width: int, gram: int) -> DataFrame:
@@ -154,7 +154,7 @@ def remove_repeats(docs: DataFrame, read: Reader, judge: Judge, cut: Callable[[l
         return pa.table({"batch": table.column("batch"), "bucket": table.column("bucket"), "bits": pa.array(bits, pa.binary())})
 
     def send_pieces(table: pa.Table, flags: pa.Table) -> pa.Table:
-        schema = pa.schema([("shard", pa.int32()), ("batch", pa.int32()), *((n, pa.binary()) for n in ("starts", "sizes", "owners", "symbols"))])
+        schema = pa.schema([("shard", pa.int32()), ("batch", pa.int32()), *((n, pa.binary()) for n in ("starts", "sizes", "owners", "anchors", "symbols"))])
         if not table.num_rows or not flags.num_rows:
             return schema.empty_table()
         table, _, symbols = load(table)
@@ -166,7 +166,7 @@ def remove_repeats(docs: DataFrame, read: Reader, judge: Judge, cut: Callable[[l
         chosen = np.flatnonzero(repeated)
         starts, sizes = found.starts[chosen], found.counts[chosen] + width - 1
         owners = ids[np.searchsorted(np.cumsum(symbols.lengths), starts, "right")]
-        rows = [(shard, table.column("batch")[0].as_py(), starts[own].astype(np.uint32).tobytes(), sizes[own].astype(np.uint16).tobytes(), owners[own].tobytes(),
+        rows = [(shard, table.column("batch")[0].as_py(), starts[own].astype(np.uint32).tobytes(), sizes[own].astype(np.uint16).tobytes(), owners[own].tobytes(), found.anchors[chosen[own]].astype(np.uint32).tobytes(),
                  symbols.data[ranges(starts[own], sizes[own])].tobytes()) for shard, own in split(found.anchors[chosen], shards)]
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema) if rows else schema.empty_table()
 
@@ -174,7 +174,7 @@ def remove_repeats(docs: DataFrame, read: Reader, judge: Judge, cut: Callable[[l
         column = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
         starts, sizes = column("starts", np.uint32), np.concatenate(column("sizes", np.uint16)).astype(np.int64)
         symbols = b"".join(table.column("symbols").to_pylist())
-        condemned = judge(np.frombuffer(symbols, np.uint8), sizes, np.concatenate(column("owners", np.int64)))
+        condemned = judge(np.frombuffer(symbols, np.uint8), sizes, np.concatenate(column("owners", np.int64)), np.concatenate(column("anchors", np.uint32)))
         counts = sizes - width + 1
         edges = np.concatenate(([0], np.cumsum(counts)))
         firsts, lasts, at = [], [], 0
@@ -203,6 +203,6 @@ def remove_repeats(docs: DataFrame, read: Reader, judge: Judge, cut: Callable[[l
 
     anchors = batched.groupBy("batch").applyInArrow(send_anchors, "bucket int, batch int, anchors binary")
     flags = anchors.groupBy("bucket").applyInArrow(find_repeated, "batch int, bucket int, bits binary")
-    pieces = batched.groupBy("batch").cogroup(flags.groupBy("batch")).applyInArrow(send_pieces, "shard int, batch int, starts binary, sizes binary, owners binary, symbols binary")
+    pieces = batched.groupBy("batch").cogroup(flags.groupBy("batch")).applyInArrow(send_pieces, "shard int, batch int, starts binary, sizes binary, owners binary, anchors binary, symbols binary")
     found = pieces.groupBy("shard").applyInArrow(judge_shard, "batch int, firsts binary, lasts binary")
     return batched.groupBy("batch").cogroup(found.groupBy("batch")).applyInArrow(finish, f"doc_id long, n_symbols long, n_removed long, n_spans long, kept {kept_type}")

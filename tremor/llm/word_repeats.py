@@ -92,7 +92,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     single spaces.  Null texts have no words.  Passages are judged on the input.
     """
 
-    def judge(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    def judge(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray, anchors: np.ndarray) -> np.ndarray:
         text = np.unique(data.view(np.uint64), return_inverse=True)[1] + 1
         ends, raw = np.cumsum(sizes), text.tobytes()
         number: dict[bytes, int] = {}
