@@ -50,18 +50,19 @@ class Collection:
         strings = at
         self.before = data[ends - 1]
         self.common = np.zeros(len(sizes), np.uint8)
-        self.start = ends.copy()
+        self.start = ends.astype(np.int32)
         closed = np.zeros(len(sizes), bool)  # suffixes that have no symbol before them
         while len(strings):
             # Sorted by the symbol before them, suffixes are in the order of the longer ones.
             order = np.flatnonzero(~closed)
             order = order[np.argsort(self.before[order], kind="stable")]
-            rank = np.empty(len(closed), np.int64)
-            rank[order] = np.arange(len(order))
+            rank = np.empty(len(closed), np.int32)
+            rank[order] = np.arange(len(order), dtype=np.int32)
             new = rank[at]  # places of the new suffixes among all that are not empty
             symbols = self.before[order]
-            touched = np.union1d(new, new[new + 1 < len(order)] + 1)
-            touched = touched[touched > 0]
+            beside = np.zeros(len(order) + 1, bool)
+            beside[new] = beside[new + 1] = True
+            touched = np.flatnonzero(beside[1:-1]) + 1
             touched = touched[symbols[touched] == symbols[touched - 1]]
             touched = touched[np.argsort(order[touched])]
             between = np.stack((order[touched - 1] + 1, order[touched] + 1), 1).ravel()
@@ -71,23 +72,23 @@ class Collection:
             total = empty + len(order)
             fresh = np.zeros(total, bool)
             fresh[empty + new] = True
-            place = lambda old, added, kind: self._merge(old, added, fresh, np.argsort(new), kind)
+            stale, by_place = ~fresh, np.argsort(new)
+            place = lambda old, added, kind: self._merge(old, added[by_place], stale, fresh, kind)
             left[strings] -= 1
             starts = ends[strings] - (sizes[strings] - left[strings])
             more = left[strings] > 0
             self.before = place(self.before, data[np.maximum(starts - 1, 0)], np.uint8)
             self.common = place(self.common, np.zeros(len(strings), np.uint8), np.uint8)
-            self.start = place(self.start, starts, np.int64)
+            self.start = place(self.start, starts, np.int32)
             closed = place(closed, ~more, bool)
             self.common[empty + new] = 0
             self.common[empty + touched] = np.minimum(shared, 254) + 1
             at, strings = (empty + new)[more], strings[more]
 
     @staticmethod
-    def _merge(old: np.ndarray, added: np.ndarray, fresh: np.ndarray, order: np.ndarray, kind: type) -> np.ndarray:
+    def _merge(old: np.ndarray, added: np.ndarray, stale: np.ndarray, fresh: np.ndarray, kind: type) -> np.ndarray:
         out = np.empty(len(fresh), kind)
-        out[~fresh] = old
-        out[fresh] = added[order]
+        out[stale], out[fresh] = old, added
         return out
 
 

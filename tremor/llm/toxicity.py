@@ -64,29 +64,39 @@ class Model:
         return score
 
 
-def train(texts: list[str], labels: np.ndarray, min_docs: int = 4, keep: int = 20_000, rounds: int = 300, rate: float = 0.3, shrink: float = 2e-4) -> Model:
+def train(texts: list[str], labels: np.ndarray, keep: int = 20_000, rounds: int = 300, rate: float = 0.3, shrink: float = 2e-4) -> Model:
     """Fits the weights to document labels by gradient descent on the noisy-or likelihood.
 
-    Features compete by how much their share of toxic documents exceeds the average; only those
-    above it, found in ``min_docs`` toxic documents, get (non-negative) weights.
+    Features compete by how much more common they are in toxic documents than in clean ones; the
+    best ``keep`` of those found in 2 toxic documents (4, if there are many) get weights of 0 or more.
     """
-    sentences, owner, toxic, clean = [], [], Counter(), Counter()
-    for i, text in enumerate(texts):
-        seen: set[str] = set()
+    def sentences(text: str) -> Iterator[set[str]]:
         for found in SENTENCE.findall(text.lower()):
-            own = {f for word in set(WORD.findall(found)) for f in features(word)}
-            sentences.append(own)
-            owner.append(i)
-            seen |= own
-        (toxic if labels[i] else clean).update(seen)
+            yield {f for word in set(WORD.findall(found)) for f in features(word)}
+
+    # Clean documents are only counted for features that toxic ones have.
+    toxic: Counter[str] = Counter()
+    for i in np.flatnonzero(labels == 1):
+        toxic.update(set().union(*sentences(texts[i])))
+    enough = 2 if labels.sum() < 100 else 4
+    toxic = Counter({f: n for f, n in toxic.items() if n >= enough})
+    clean: Counter[str] = Counter()
+    for i in np.flatnonzero(labels == 0):
+        clean.update(toxic.keys() & set().union(*sentences(texts[i])))
     n_toxic, n_clean = max(int(labels.sum()), 1), max(int((1 - labels).sum()), 1)
-    lift = {f: np.log((n + 0.5) / n_toxic) - np.log((clean[f] + 0.5) / n_clean) for f, n in toxic.items() if n >= min_docs}
+    lift = {f: np.log((n + 0.5) / n_toxic) - np.log((clean[f] + 0.5) / n_clean) for f, n in toxic.items()}
     chosen = sorted((f for f in lift if lift[f] > 1), key=lambda f: (-lift[f] * toxic[f], f))[:keep]
     if not chosen:
         return Model({}, float(np.log(max(n_toxic - 1, 0.5) / n_clean)))
     number = {f: i for i, f in enumerate(chosen)}
-    pairs = [(s, number[f]) for s, own in enumerate(sentences) for f in own if f in number]
-    rows, columns = (np.array(x) for x in zip(*pairs))
+    rows, columns, owner = [], [], []
+    for i, text in enumerate(texts):
+        for own in sentences(text):
+            known = [number[f] for f in number.keys() & own]
+            rows += [len(owner)] * len(known)
+            columns += known
+            owner.append(i)
+    rows, columns = np.array(rows), np.array(columns)
     used, rows = np.unique(rows, return_inverse=True)
     docs, doc_of = np.unique(np.array(owner)[used], return_inverse=True)
     y = labels[docs]
