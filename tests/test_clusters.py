@@ -70,3 +70,12 @@ def test_swarm_summary_spans_its_members(spark):
     assert a["cluster_size"] == 3 and a["strongest_mag"] == 4.5
     assert (a["min_latitude"], a["max_latitude"], a["min_longitude"], a["max_longitude"]) == (1.0, 1.6, 1.0, 1.4)
     assert got["p"]["strongest_mag"] == 1.0
+
+
+def test_long_chain_is_one_cluster(spark):
+    """Each event is close only to the next one, over many more links than there are rounds."""
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"e{i:04d}", start + dt.timedelta(hours=20 * i), 10.0, 20.0) for i in range(300)]
+    events = spark.createDataFrame(rows, "id string, time timestamp, latitude double, longitude double")
+    found = event_clusters(events).select("cluster_id", "cluster_size").distinct().collect()
+    assert [tuple(r) for r in found] == [("e0000", 300)]

@@ -252,3 +252,27 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch):
     assert sorted(r[0] for r in store.read("t").collect()) == before
     assert store.file_count("t") < files and store.location("t") != old
     assert spark.read.parquet(old).count() == len(before)
+
+
+def test_consecutive_live_days_all_land(spark, data_dir, scratch):
+    """Each run numbers its replies anew; none may be taken for one of an earlier run."""
+    from tremor.functions.columns import feed_url
+    from tremor.sources.feed import ReplayTransport
+
+    days = ["2027-02-01", "2027-02-02", "2027-02-03", "2027-02-04"]
+    t = dt.datetime(2027, 2, 5, tzinfo=UTC)
+    rows = [(i, 1, "query", a, b, "u", t, 503 if i == 0 else 200, _fc([f"live{i}"])) for i, (a, b) in enumerate(zip(days, days[1:]))]
+    log = spark.createDataFrame(rows, LOG).withColumn("url", feed_url("kind", "starttime", "endtime"))
+    for day in [*days[1:], days[3]]:
+        loads.daily_load(spark, os.path.join(data_dir, "sf0.001"), as_of=day, store_root=scratch, transport=ReplayTransport(log)).count()
+    store = TableStore(spark, scratch)
+    stored = [r[0] for r in store.read("silver_events").where("id LIKE 'live%'").select("id").collect()]
+    assert sorted(stored) == ["live1", "live2"]
+    assert [r["window_start"] for r in store.read(loads.FAILED_WINDOWS).collect()] == [days[0]]
+
+
+def test_text_after_the_reply_object_is_a_failure(spark):
+    from tremor.operators.replies import features_array
+
+    bodies = spark.createDataFrame([('{"features": [{"id": "a"}]}',), ('{"features": []} junk',), ('{"features": []}, {}',), ("busy",), (None,)], "body string")
+    assert [r[0] if r[0] is None else len(r[0]) for r in bodies.select(features_array("body")).collect()] == [1, None, None, None, None]

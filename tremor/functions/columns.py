@@ -70,7 +70,7 @@ def classify_significance(
 
 def normalize_magtype(raw: Column | str) -> Column:
     """Magnitude type without surrounding white space, lower-cased."""
-    return F.lower(F.trim(_col(raw)))
+    return F.lower(F.btrim(_col(raw), F.lit(" \t\n\x0b\x0c\r")))
 
 
 # White space a count reply may carry around its integer: space, tab, CR, LF.

@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremor.operators.components import components
 from tremor.session import cut_lineage
 
 HOUR_MS = 3_600_000
@@ -35,8 +36,6 @@ HOUR_MS = 3_600_000
 EXACT_BOX_EVENTS = 8
 # Beyond this many halvings boxes are compared event by event whatever their size.
 MAX_LEVELS = 30
-# Rounds of label propagation before giving up (each round at least halves label chains).
-MAX_LABEL_ROUNDS = 64
 
 
 def _offsets(reach: int) -> list[tuple[int, int, int]]:
@@ -193,30 +192,6 @@ def _refine(pairs: DataFrame, points: DataFrame, level: int, sizes) -> DataFrame
     return joined.drop("xp_t", "xp_i", "xp_j", "yp_t", "yp_i", "yp_j", "x_pt", "x_pi", "x_pj", "y_pt", "y_pi", "y_pj")
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, label)``: the smallest node of each node's connected component.
-
-    Each round takes the smallest label among a node and its neighbours, then jumps every
-    label to its own label (pointer jumping), which shortens label chains geometrically.
-    """
-    sym = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    sym = cut_lineage(sym, "components")
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(MAX_LABEL_ROUNDS):
-        via = sym.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        step = labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = step.alias("s").join(step.alias("p"), F.col("s.label") == F.col("p.node"), "left").select(
-            F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("p.label"), F.col("s.label"))).alias("label")
-        )
-        jumped = cut_lineage(jumped, "components")
-        before = labels.withColumnRenamed("label", "__before")
-        changed = jumped.join(before, "node").filter(F.col("label") != F.col("__before")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
-
-
 def event_clusters(events: DataFrame, max_hours: float = 24.0, radius: float = 0.5) -> DataFrame:
     """``(id, cluster_id, cluster_size)`` for events with non-null id, time and position.
 
@@ -246,9 +221,8 @@ def event_clusters(events: DataFrame, max_hours: float = 24.0, radius: float = 0
     )
     keyed = cut_lineage(keyed.withColumn("node", F.struct("ct", "ci", "cj")), "clusters")
     links = cut_lineage(cell_links(keyed, max_ms, radius), "clusters")
-    # Only nodes with a link take part in label propagation; the rest label themselves.
-    linked = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
-    labels = connected_labels(linked, links)
+    # Nodes without a smaller one in their component label themselves.
+    labels = components(links).select("node", F.col("root").alias("label"))
     members = keyed.join(labels, "node", "left").select("id", F.coalesce("label", "node").alias("label"))
     summary = members.groupBy("label").agg(F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
     return members.join(summary, "label").select("id", "cluster_id", "cluster_size")

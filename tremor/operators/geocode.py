@@ -138,7 +138,7 @@ class _Search:
         self.sphere = sphere
         self.dims = 3 if sphere else 2
         self.axes = ["x0", "x1", "x2"][: self.dims]
-        p = places.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        p = places.filter(_valid_point(F.col("lat"), F.col("lon"))).select(
             F.col("place_id").cast("long").alias("place_id"),
             F.col("lat").cast("double").alias("lat"),
             F.col("lon").cast("double").alias("lon"),
@@ -287,7 +287,7 @@ def gazetteer_arrays(places: DataFrame, max_places: int = SCAN_MAX_PLACES) -> di
     """
     import numpy as np
 
-    valid = places.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+    valid = places.filter(_valid_point(F.col("lat"), F.col("lon"))).select(
         F.col("place_id").cast("long").alias("place_id"),
         F.col("lat").cast("double").alias("lat"),
         F.col("lon").cast("double").alias("lon"),

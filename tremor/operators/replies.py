@@ -24,7 +24,9 @@ def features_array(body: Column | str = "body") -> Column:
     """The ``features`` array of a FeatureCollection body as JSON texts; NULL when the body
     is not a JSON object holding an array under ``features``."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, ENVELOPE).getField("features")
+    # As the one element of an array, a body with text after its object does not parse.
+    parsed = F.from_json(F.concat(F.lit("["), b, F.lit("]")), f"ARRAY<STRUCT<{ENVELOPE.replace(' ', ': ', 1)}>>")
+    return F.when(F.size(parsed) == 1, parsed[0]["features"])
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:

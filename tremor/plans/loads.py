@@ -18,6 +18,7 @@ Semantics shared by the loads:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -267,7 +268,13 @@ def land_replies(lake: Workspace, log: DataFrame, bronze: BronzeZone, history: D
     """
     log = _materialize(lake, "_parsed_replies", replies.parse_replies(log))
     bronze.land(replies.latest_query_replies(log))
-    lake.store.replace(FAILED_WINDOWS, replies.failed_query_windows(history if history is not None else log))
+    failed = replies.failed_query_windows(history if history is not None else log)
+    if history is None and lake.store.exists(FAILED_WINDOWS):
+        # Windows that failed earlier stay listed until a later request for them.
+        asked = log.filter(F.col("kind") == "query").selectExpr("starttime window_start", "endtime window_end").distinct()
+        earlier = lake.store.read(FAILED_WINDOWS).join(asked, ["window_start", "window_end"], "left_anti")
+        failed = failed.unionByName(earlier)
+    lake.store.replace(FAILED_WINDOWS, failed)
     lake.store.append(REPLY_QUARANTINE, replies.unparseable_replies(log))
 
 
@@ -318,7 +325,7 @@ def fetch_into_log(lake: Workspace, requests: DataFrame, transport, run_id: int)
     task twice; returns the appended rows in the reply-log layout.
     """
     fetched = _fetch(requests, transport).select(
-        F.monotonically_increasing_id().alias("reply_id"),
+        F.xxhash64(F.lit(uuid.uuid4().hex), "kind", "url").alias("reply_id"),
         F.lit(run_id).cast("long").alias("run_id"),
         "kind",
         "starttime",

@@ -59,22 +59,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def scratch_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of a job, under the cluster's shared checkpoint folder.
 
-    When the session names no checkpoint folder, a local-mode session (one machine runs
-    every executor) uses a fresh folder under the system temporary folder, and a cluster
-    uses the catalog's warehouse folder (``spark.sql.warehouse.dir``), the shared location
-    managed tables live in.
+    The folder must be set: jobs that write never fall back to a machine's own disk.
     """
     base = checkpoint_dir(spark)
     if not base:
-        if spark.sparkContext.master.startswith("local"):
-            import tempfile
-
-            base = tempfile.mkdtemp(prefix="tremor-")
-        else:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-            if not warehouse:
-                raise RuntimeError("set spark.checkpoint.dir: jobs that write need a shared folder")
-            base = f"{warehouse.rstrip('/')}/_tremor_scratch"
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return f"{base.rstrip('/')}/tremor-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
