@@ -106,7 +106,8 @@ def test_words_of_repeated_passages_go(docs, texts, monkeypatch, batch_bytes):
         assert (got[i].kept, got[i].n_words, got[i].n_removed) == (" ".join(w for w, g in zip(own, gone) if not g), len(own), gone.sum())
 
 
-def test_near_copies_match_all_pairs(docs, texts, empty):
+def groups_by_all_pairs(texts):
+    """Each document's set size and the smallest id that links reach, from comparing all pairs."""
     sets = {}
     for i, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
@@ -117,12 +118,33 @@ def test_near_copies_match_all_pairs(docs, texts, empty):
             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
                 low, high = sorted((root[i], root[j]))
                 root = {k: low if v == high else v for k, v in root.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs, 4, 85).collect()}
-    assert got == {i: (len(sets[i]), root[i]) for i in sets}
-    assert keep_one(docs, n=4, percent=85).count() == len(set(root.values()))
+    return {i: (len(sets[i]), root[i]) for i in sets}
+
+
+def test_near_copies_match_all_pairs(docs, texts, empty):
+    want = groups_by_all_pairs(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs, 4, 85).collect()} == want
+    assert keep_one(docs, n=4, percent=85).count() == len({root for _, root in want.values()})
     assert near_copies(empty).count() == 0
 
 
+def test_large_group_of_near_copies_is_compared_in_slices(spark):
+    """Made-up chains of edits: neighbours link, ends don't, and some copies are just too different."""
+    rng = np.random.default_rng(3)
+    words = [f"w{i}" for i in range(300)]
+    texts = {}
+    for i in range(60):
+        if i % 20 == 0:
+            own = words.copy()
+        for spot in rng.integers(0, 300, 4 if i % 7 else 11):
+            own[spot] = f"n{i}"
+        texts[i] = " ".join(own)
+    want = groups_by_all_pairs(texts)
+    assert 3 < len({root for _, root in want.values()}) < 40
+    got = near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 4, 85, slice_rows=6)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == want
+
+
 def test_mix_meets_targets(docs, texts, empty):
     rows = mix_sources(docs, block_words=8, shard_rows=5).collect()
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, mix_sources(docs, block_words=8, shard_rows=5).collect()), key=str)

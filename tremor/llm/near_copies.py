@@ -5,6 +5,10 @@ meet in a bucket; a pair just at the threshold shares no bucket once in a billio
 each class is a point: its n-grams counted in hash groups.  The overlap of two classes is at most
 the sum of the smaller counts, and the corners of an R-tree's boxes bound whole branches the same
 way.  What survives is joined to provisional groups, and each of these is verified with full sets.
+
+No task holds a whole group.  Buckets and provisional groups are cut into slices of a few hundred
+documents.  The slices of a bucket count as one provisional group, which can only add work; the
+slices of a group are verified alone, then what they hold apart is compared across them.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from tremor.operators.components import components
 GROUPS = 32
 BANDS, BAND_ROWS = 21, 3
 LEAF = 32
+#: Documents of one bucket or provisional group that a task compares at once, about.
+SLICE = 500
 #: Classes for which there is one shard of buckets.
 CLASSES_PER_SHARD = 1000
 MULTIPLIERS = [(2 * int(x) + 1) % (1 << 64) for x in mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64), 17)]
@@ -113,13 +119,71 @@ def grow(n: int, take: Callable[[int], np.ndarray]) -> np.ndarray:
     return root
 
 
-def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+def linked(sets: list[np.ndarray], sizes: np.ndarray, i: int, others: np.ndarray, percent: int) -> np.ndarray:
+    """Those of ``others`` whose overlap with set ``i`` reaches the threshold."""
+    near = others[enough(np.minimum(sizes[others], sizes[i]), sizes[others], sizes[i], percent)]
+    if not len(near):
+        return near
+    every = np.concatenate([sets[j] for j in near.tolist()])
+    spots = np.minimum(np.searchsorted(sets[i], every), sizes[i] - 1)
+    overlap = np.add.reduceat((sets[i][spots] == every).astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+    return near[enough(overlap, sizes[near], sizes[i], percent)]
+
+
+def slices_of(df: DataFrame, key: str, slice_rows: int) -> DataFrame:
+    """Per ``key`` its smallest ``doc_id`` and the number of slices that its rows need."""
+    return df.groupBy(key).agg(F.min("doc_id").alias("least"), F.ceil(F.count("*") / slice_rows).cast("int").alias("slices"))
+
+
+def join_slices(texts: DataFrame, checked: DataFrame, n: int, percent: int, slice_rows: int) -> DataFrame:
+    """``checked`` with the components of different slices of a group joined where they link.
+
+    One document of the largest component meets all slices first, which joins nearly everything
+    in a group of near copies.  Documents still apart from it then meet all slices in blocks.
+    """
+
+    def meet(table: pa.Table) -> pa.Table:
+        sets = shingle_sets(table.column("text").to_pylist(), n, WordHasher())
+        sizes, component = np.array([len(s) for s in sets]), table.column("component").to_numpy()
+        asks = table.column("asks").to_numpy(zero_copy_only=False)
+        members, a, b = np.flatnonzero(~asks), [], []
+        for i in np.flatnonzero(asks).tolist():
+            found = np.unique(component[linked(sets, sizes, i, members[component[members] != component[i]], percent)])
+            a += found.tolist()
+            b += [component[i]] * len(found)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())}).group_by(["a", "b"]).aggregate([])
+
+    def links(asking: DataFrame, parts: DataFrame) -> DataFrame:
+        blocks = slices_of(asking, "provisional", slice_rows).select("provisional", F.col("slices").alias("blocks"))
+        members = parts.join(blocks, "provisional").selectExpr(
+            "doc_id", "component", "provisional", "slice", "explode(sequence(0, blocks - 1)) block", "false asks")
+        queries = asking.join(blocks, "provisional").selectExpr(
+            "doc_id", "component", "provisional", "explode(sequence(0, slices - 1)) slice", "cast(pmod(xxhash64(doc_id), blocks) as int) block", "true asks")
+        rows = settle(members.union(queries))
+        return settle(texts.join(rows, "doc_id").groupBy("provisional", "slice", "block").applyInArrow(meet, "a long, b long"))
+
+    def renamed(df: DataFrame, edges: DataFrame) -> DataFrame:
+        roots = components(edges).toDF("component", "root")
+        return df.join(roots, "component", "left").withColumn("component", F.coalesce("root", "component")).drop("root")
+
+    parts = checked.where("slices > 1")
+    if parts.isEmpty():
+        return checked
+    largest = parts.groupBy("provisional", "component").count().groupBy("provisional").agg(F.max_by("component", F.struct("count", "component")).alias("doc_id"))
+    edges = links(parts.join(largest, ["provisional", "doc_id"], "left_semi"), parts)
+    joined = settle(renamed(parts, edges))
+    hubs = joined.join(largest, ["provisional", "doc_id"], "left_semi").select("provisional", F.col("component").alias("hub"))
+    apart = joined.join(hubs, "provisional").where("component <> hub").drop("hub")
+    return renamed(checked, edges.union(links(apart, joined)))
+
+
+def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, slice_rows: int = SLICE) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``.
 
     Two documents link when the overlap of their sets of word ``n``-grams is at least ``percent``
     hundredths of their union; ``component_id`` is the smallest ``doc_id`` that links reach, a
     document's own if none does.  Documents without words link with nothing.  Rows without a
-    ``doc_id`` take no part and have no component.
+    ``doc_id`` take no part and have no component.  ``slice_rows`` bounds what one task compares.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,17 +201,17 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                     "keys": keys[place[i]].view(np.int64).tolist() if len(s) else [], "counts": counts[place[i]].tobytes() if len(s) else None} for i, s in enumerate(sets)], made)
 
     def survivors(table: pa.Table) -> pa.Table:
-        keys, ids = table.column("key").to_numpy(), table.column("doc_id").to_numpy()
+        keys, ids, least, slices = (table.column(c).to_numpy() for c in ("key", "doc_id", "least", "slices"))
         order = np.lexsort((ids, keys))
         edges = np.flatnonzero(np.diff(keys[order]) != 0) + 1
         a, b, counts = [], [], table.column("counts").to_pylist()
         for own in np.split(order, edges):
-            if len(own) > 1:
+            if len(own) > 1 or slices[own[0]] > 1:
                 tree = CountTree(np.frombuffer(b"".join([counts[i] for i in own.tolist()]), np.uint16).reshape(-1, GROUPS))
                 root = grow(len(own), lambda i: tree.take(i, percent))
-                moved = np.flatnonzero(root != np.arange(len(own)))
-                a.append(ids[own[moved]])
-                b.append(ids[own[root[moved]]])
+                alone = root == np.arange(len(own))
+                a.append(ids[own])
+                b.append(np.where(alone & (slices[own] > 1), least[own], ids[own[root]]))
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)} if a else {"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
 
     def verify(table: pa.Table) -> pa.Table:
@@ -159,18 +223,12 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         def take(i: int) -> np.ndarray:
             nonlocal left
             left = left[left != i]
-            near = left[enough(np.minimum(sizes[left], sizes[i]), sizes[left], sizes[i], percent)]
-            if not len(near):
-                return near
-            every = np.concatenate([sets[j] for j in near.tolist()])
-            spots = np.minimum(np.searchsorted(sets[i], every), sizes[i] - 1)
-            overlap = np.add.reduceat((sets[i][spots] == every).astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
-            found = near[enough(overlap, sizes[near], sizes[i], percent)]
+            found = linked(sets, sizes, i, left, percent)
             left = np.setdiff1d(left, found, assume_unique=True)
             return found
 
-        ids = table.column("doc_id").to_numpy()
-        return pa.table({"class_id": ids, "component": ids[grow(len(sets), take)]})
+        component = pa.array(table.column("doc_id").to_numpy()[grow(len(sets), take)])
+        return table.select(["doc_id", "provisional", "slice", "slices"]).append_column("component", component)
 
     made = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("keys", pa.list_(pa.int64())), ("counts", pa.binary())])
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
@@ -179,11 +237,18 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     classes = settle(known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id")))
     first = known.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
     buckets = first.select("doc_id", "counts", F.explode("keys").alias("key"))
+    cut = slices_of(buckets, "key", slice_rows).where("slices > 1")
+    sliced = buckets.join(cut, "key", "left").selectExpr(
+        "doc_id", "counts", "coalesce(least, doc_id) least", "coalesce(slices, 1) slices", "xxhash64(key, pmod(xxhash64(doc_id), coalesce(slices, 1))) key")
     shards = classes.count() // CLASSES_PER_SHARD + 1
-    pairs = buckets.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")).applyInArrow(survivors, "a long, b long")
+    pairs = sliced.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")).applyInArrow(survivors, "a long, b long")
     groups = components(pairs)
     groups = groups.union(groups.select("root", "root").distinct()).toDF("doc_id", "provisional")
-    checked = texts.join(groups.hint("shuffle_hash"), "doc_id").groupBy("provisional").applyInArrow(verify, "class_id long, component long")
+    placed = groups.join(slices_of(groups, "provisional", slice_rows), "provisional").selectExpr(
+        "doc_id", "provisional", "slices", "cast(pmod(xxhash64(doc_id), slices) as int) slice")
+    checked = settle(texts.join(placed.hint("shuffle_hash"), "doc_id").groupBy("provisional", "slice").applyInArrow(
+        verify, "doc_id long, provisional long, slice int, slices int, component long"))
+    checked = join_slices(texts, checked, n, percent, slice_rows).select(F.col("doc_id").alias("class_id"), "component")
     named = classes.join(checked, "class_id", "left").select("set_a", "set_b", F.coalesce("component", "class_id").alias("component_id"))
     return rows.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
