@@ -276,3 +276,47 @@ def test_text_after_the_reply_object_is_a_failure(spark):
 
     bodies = spark.createDataFrame([('{"features": [{"id": "a"}]}',), ('{"features": []} junk',), ('{"features": []}, {}',), ("busy",), (None,)], "body string")
     assert [r[0] if r[0] is None else len(r[0]) for r in bodies.select(features_array("body")).collect()] == [1, None, None, None, None]
+
+
+def test_streams_do_not_depend_on_batches(spark, data_dir, scratch):
+    """Made-up split of one landed file over two part files, the later part with the newer revision."""
+    raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "feed_features.parquet"))
+    row = raw.filter("id IS NOT NULL AND properties.mag IS NOT NULL").limit(1).withColumn("id", F.lit("made-up"))
+    newer = row.withColumn("properties", F.col("properties").withField("mag", F.lit(9.9)).withField("updated", F.col("properties.updated") + 1))
+    tables = f"{scratch}/tables"
+    for name in ("silver_events", "gold_events", "places", "landed_files"):
+        spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet")).write.parquet(f"{tables}/{name}.parquet")
+    for part in (row, newer):
+        part.coalesce(1).write.mode("append").parquet(f"{tables}/feed_features.parquet")
+    for files in (1, None):
+        silver = streaming.incremental_ingest(spark, tables, store_root=f"{scratch}/{files}", max_files_per_trigger=files)
+        assert [r["mag"] for r in silver.filter("id = 'made-up'").collect()] == [9.9]
+
+    lake = f"{scratch}/gold"
+    for mag, day in ((1.0, 1), (9.0, 2)):
+        event = silver.filter("id = 'made-up'").withColumn("mag", F.lit(mag)).withColumn("updated", F.lit(dt.datetime(2026, 1, day, tzinfo=UTC)))
+        event.coalesce(1).write.mode("append").parquet(f"{tables}/silver_events.parquet")
+        out = streaming.stream_gold_enrich(spark, tables, store_root=lake)
+        stored = TableStore(spark, lake).read("gold_events").filter("id = 'made-up'").collect()
+        assert [r["mag"] for r in stored] == [mag] == [r["mag"] for r in out.filter("id = 'made-up'").collect()]
+
+
+def test_live_view_follows_appends_and_rewrites(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    loads.serve_gold(spark, folder, store_root=f"{scratch}/a")
+    store = TableStore(spark, f"{scratch}/a")
+    before = spark.table("gold_live").count()
+    store.compact("gold_events")
+    store.append("gold_events", store.read("gold_events").limit(3))
+    assert spark.table("gold_live").count() == before + 3
+    other = TableStore(spark, f"{scratch}/b")
+    other.replace("gold_events", store.read("gold_events").limit(1))
+    assert spark.table("gold_live").count() == before + 3
+
+
+def test_quarantine_does_not_grow_on_reruns(spark, data_dir, scratch):
+    counts = set()
+    for _ in range(2):
+        loads.silver_backfill_merge(spark, os.path.join(data_dir, "odd"), store_root=scratch)
+        counts.add(TableStore(spark, scratch).read(loads.SILVER_QUARANTINE).count())
+    assert len(counts) == 1 and counts != {0}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,29 +172,28 @@ def test_version_intervals(spark):
 PLACES = "place_id long, lat double, lon double, cc string"
 
 
-@pytest.mark.parametrize("method", ["scan", "grid"])
-def test_nearest_ties_nulls_and_antimeridian(spark, method):
+@pytest.mark.parametrize("part_places", [100, 2])
+def test_nearest_ties_nulls_and_antimeridian(spark, part_places):
     places = spark.createDataFrame(
-        [(2, 0.0, 1.0, "BB"), (1, 0.0, -1.0, "AA"), (3, 0.0, -179.9, "WW"), (4, 0.0, 170.0, "EE"), (5, None, 3.0, "NN")], PLACES
+        [(2, 0.0, 1.0, "BB"), (1, 0.0, -1.0, "AA"), (3, 0.0, -179.9, "WW"), (4, 0.0, 170.0, "EE"), (5, None, 3.0, "NN"), (6, float("nan"), 0.0, "XX")], PLACES
     )
     points = spark.createDataFrame(
         [(0.0, 0.0), (0.0, 179.9), (None, 1.0), (float("nan"), 1.0)], "latitude double, longitude double"
     )
-    planar = {(r["latitude"], r["longitude"]): r["country_code"] for r in nearest_place(points, places, method=method).collect()}
+    planar = {(r["latitude"], r["longitude"]): r["country_code"] for r in nearest_place(points, places, part_places=part_places).collect()}
     assert planar == {(0.0, 0.0): "AA", (0.0, 179.9): "EE"}
-    sphere = {(r["latitude"], r["longitude"]): r["country_code"] for r in nearest_place(points, places, "great_circle", method=method).collect()}
+    sphere = {(r["latitude"], r["longitude"]): r["country_code"] for r in nearest_place(points, places, "great_circle", part_places=part_places).collect()}
     assert sphere[(0.0, 179.9)] == "WW" and sphere[(0.0, 0.0)] == "AA"
 
 
-@pytest.mark.parametrize("method", ["scan", "grid"])
-def test_nearest_with_empty_gazetteer(spark, method):
+def test_nearest_with_empty_gazetteer(spark):
     places = spark.createDataFrame([], PLACES)
     points = spark.createDataFrame([(1.0, 2.0)], "latitude double, longitude double")
-    rows = nearest_place(points, places, method=method).collect()
+    rows = nearest_place(points, places).collect()
     assert len(rows) == 1 and rows[0]["place_id"] is None and rows[0]["country_code"] is None
 
 
-def test_grid_and_scan_equal_brute_force(spark):
+def test_nearest_places_equal_brute_force(spark):
     import random
 
     rnd = random.Random(7)
@@ -226,9 +226,22 @@ def test_grid_and_scan_equal_brute_force(spark):
                 if best is None or d < best[0] - (1e-9 if metric != "planar" else 0):
                     best = (d, pid)
             expect[(la, lo)] = best[1]
-        for method in ("scan", "grid"):
-            got = {(r["latitude"], r["longitude"]): r["place_id"] for r in nearest_place(points, places, metric, method=method).collect()}
-            assert got == expect, (metric, method)
+        for part_places in (1000, 150):
+            got = {(r["latitude"], r["longitude"]): r["place_id"] for r in nearest_place(points, places, metric, part_places=part_places).collect()}
+            assert got == expect, (metric, part_places)
+
+
+def test_large_gazetteer_equals_a_full_scan():
+    """Made-up places, mostly in one corner, so that ocean points lie far from all of them."""
+    from tremor.operators.geocode import distances, nearest_indices
+
+    rng = np.random.default_rng(5)
+    g = {"lat": np.append(rng.normal(40, 2, 12_000), rng.uniform(-80, 80, 50)), "lon": np.append(rng.normal(20, 3, 12_000), rng.uniform(-170, 170, 50))}
+    lat, lon = np.append(rng.normal(41, 2, 600), rng.uniform(-90, 90, 300)), np.append(rng.normal(21, 2, 600), rng.uniform(-180, 180, 300))
+    for metric in ("planar", "great_circle"):
+        full = distances(lat[:, None], lon[:, None], g["lat"], g["lon"], metric)
+        idx, dist = nearest_indices(lat, lon, g, metric)
+        assert (idx == full.argmin(1)).all() and (dist == full.min(1)).all()
 
 
 def test_calendar_joins_on_utc_date_and_keeps_null_times(spark):

@@ -26,22 +26,21 @@ def test_report_filter_is_pushed_and_columns_pruned(spark, data_dir):
     assert "ReadSchema: struct<id:string,mag:double,time:timestamp,country_code:string,sig_class:string>" in text
 
 
-def test_calendar_join_broadcasts_the_calendar(spark, data_dir):
+def test_calendar_attributes_take_one_scan_and_no_join(spark, data_dir):
     gold = spark.read.parquet(os.path.join(data_dir, "sf0.001", "gold_events.parquet"))
     df = calendar.calendar_join(gold, "time")
-    df.collect()
-    assert "BroadcastHashJoin" in plan_text(df) or "BroadcastExchange" in plan_text(df)
+    text = plan_text(df)
+    assert "Join" not in text and "Exchange" not in text
 
 
 def test_geocoding_has_no_cartesian_product(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     silver = spark.read.parquet(f"{folder}/silver_events.parquet")
     places = spark.read.parquet(f"{folder}/places.parquet")
-    for method in ("grid", "scan"):
-        df = nearest_place(silver, places, method=method)
-        df.collect()
-        text = plan_text(df)
-        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    df = nearest_place(silver, places)
+    df.collect()
+    text = plan_text(df)
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
 def test_merge_broadcasts_small_batch_keys(spark, data_dir):

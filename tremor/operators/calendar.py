@@ -3,7 +3,7 @@
 A calendar holds one row per day from 1 January of the first event year to 31 December of
 the last.  It is generated from two scalars (the minimum and maximum date) with
 ``explode(sequence(...))``, so its size is bounded by the span of years (366 rows a year),
-never by the number of events; joins broadcast it after checking that span.
+never by the number of events.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from tremor.functions.columns import utc_date
 from tremor.schemas import CALENDAR_ATTRIBUTES
 
-# Calendars spanning at most this many years (about 183,000 rows) are broadcast into joins.
-MAX_BROADCAST_YEARS = 500
-
 
 def calendar_dimension(df: DataFrame, column: str = "time") -> DataFrame:
     """Every date from 1 January of the first year of ``column`` to 31 December of the last."""
@@ -53,17 +50,10 @@ def calendar_table(df: DataFrame, column: str = "time", prefix: str = "") -> Dat
 def calendar_join(df: DataFrame, column: str = "time", prefix: str = "") -> DataFrame:
     """Attach the calendar attributes of each row's UTC date of ``column``; every row kept.
 
-    The calendar is broadcast when its span of years is checked to be small, so the event
-    side is never shuffled; rows with a NULL time find no date and keep NULL attributes.
+    A calendar spans all years of its column, so every date is in it and its attributes follow
+    from the date alone: one scan and no join.  Rows with a NULL time keep NULL attributes.
     """
-    cal = calendar_table(df, column, prefix).withColumnRenamed("Date", "__cal_date")
-    keyed = df.withColumn("__date", utc_date(column))
-    # The calendar has 366 rows per year of the data's span; check the span before
-    # broadcasting it (a stray far-future time would otherwise inflate the broadcast).
-    years = df.agg((F.year(utc_date(F.max(column))) - F.year(utc_date(F.min(column))) + 1).alias("y")).first()["y"]
-    small = years is None or years <= MAX_BROADCAST_YEARS
-    joined = keyed.join(F.broadcast(cal) if small else cal, keyed["__date"] == cal["__cal_date"], "left")
-    return joined.select(*[keyed[c] for c in df.columns], *[F.col(prefix + a) for a in CALENDAR_ATTRIBUTES])
+    return calendar_attributes(df.withColumn("__date", utc_date(column)), "__date", prefix).drop("__date")
 
 
 def calendar_rollup(df: DataFrame, column: str = "time") -> DataFrame:

@@ -1,36 +1,20 @@
 """Nearest-place lookup: the country code of the closest gazetteer place for each point.
 
-A cross join of events with places does not scale, so the search is an exact grid search
-run in rounds of growing cell size ``g``:
-
-1. the places are bucketed into cells of size ``g`` and each occupied cell is summarised
-   by the bounding box of its places;
-2. every point looks at the (up to) 9 occupied cells around its own (27 on the sphere,
-   where points are 3-D unit vectors).  Each cell's box gives a lower bound (nearest
-   side) and an upper bound (farthest corner) of the distance to its places; cells whose
-   lower bound exceeds the smallest upper bound cannot hold the nearest place and are
-   dropped before any place is compared;
-3. the places of the remaining cells are compared exactly and the best is kept;
-4. a point is settled when its best distance is below ``g``: any place outside the
-   neighbouring cells is at least ``g`` away.  Unsettled points (far from every place) go
-   to the next, coarser round.  The last round's cells span the whole domain.
-
-The first cell size is chosen from the gazetteer so that an occupied cell holds about two
-places, so most points settle in the first round with a handful of comparisons.  Points stay
-hash-partitioned by location through every step: the per-point windows and aggregates need
-no shuffle.  The gazetteer is reference data that does not grow with the feed; its cells
-and places are broadcast when they fit under ``broadcast_rows`` (checked with a count of
-the small table).  Beyond that they are shuffled on the cell, and adaptive execution
-splits a hot cell (a swarm packing a third of all events into one zone) across tasks.
+Each distinct location is looked up once, in tasks that hold the gazetteer as sorted NumPy
+arrays.  The gazetteer is reference data: it does not grow with the feed.  It is broadcast in
+parts of bounded size, however many places it has, and the best place of all parts wins.
+
+Points are compared in small blocks of neighbours.  No point of a block is farther from its
+centre than ``reach``, so by the triangle inequality the nearest place of each lies within the
+centre's own nearest distance plus twice ``reach``; only the places in that circle are compared
+exactly.  This holds for any metric, near clusters and in the middle of an ocean alike.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremor.session import ship_by_value
@@ -38,430 +22,136 @@ from tremor.session import ship_by_value
 ship_by_value(__name__)
 
 EARTH_RADIUS_KM = 6371.0
-
-# The last round's cell: 720 degrees spans any longitude/latitude pair in the plane, and a
-# chord of 4 spans the whole cube around the unit sphere.
-PLANAR_LAST_CELL = 720.0
-SPHERE_LAST_CELL = 4.0
-# Area of the planar domain in square degrees, and of the unit sphere.
-PLANAR_AREA = 180.0 * 360.0
-SPHERE_AREA = 4.0 * math.pi
-# Each round's cell is this many times the previous one.
-CELL_GROWTH = 4.0
 # Distances within this many km count as equal on the sphere; the lower place_id wins.
 SPHERE_TIE_KM = 1e-9
-# Safety margin when deciding that a best distance is strictly inside a round's cell.
-_MARGIN = 1.0 - 1e-9
-
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def cell_sizes(base: float, sphere: bool) -> list[float]:
-    """Cell sizes of the rounds: ``base``, then growing until one cell spans the domain."""
-    last = SPHERE_LAST_CELL if sphere else PLANAR_LAST_CELL
-    g = base
-    sizes = []
-    while g < last / CELL_GROWTH and len(sizes) < 5:
-        sizes.append(g)
-        g *= CELL_GROWTH
-    return sizes + [last]
-
-
-# Target number of places per occupied cell in the first round.
-PLACES_PER_CELL = 2.0
-
-
-def first_cell_size(places: DataFrame, n_places: int, sphere: bool, axes: list[str]) -> float:
-    """The largest trial cell size whose occupied cells hold about two places each.
-
-    Trial sizes step down from the size of an even spread by halves; one aggregate over
-    the gazetteer counts the occupied cells of every trial size.  Clustered gazetteers so
-    get small first cells where places are dense, and points in empty areas settle in the
-    coarser rounds.
-    """
-    area = SPHERE_AREA if sphere else PLANAR_AREA
-    even = math.sqrt(area / max(n_places, 1))
-    trials = [even / (2**k) for k in range(7)]
-    if n_places == 0:
-        return even
-    occupied = places.agg(
-        *[
-            F.count_distinct(*[_cell(F.col(a), g) for a in axes]).alias(f"t{k}")
-            for k, g in enumerate(trials)
-        ]
-    ).first()
-    for k, g in enumerate(trials):
-        if n_places / max(occupied[f"t{k}"], 1) <= PLACES_PER_CELL:
-            return g
-    return trials[-1]
+# Places in one broadcast part: about 50 MB of arrays.
+PART_PLACES = 1_000_000
+# Neighbouring points compared at once, and the most distances a task holds at a time.
+BLOCK_POINTS, BLOCK_DISTANCES = 128, 4_000_000
 
 
 def _valid_point(lat: Column, lon: Column) -> Column:
     return lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
 
 
-def _unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
-    la, lo = F.radians(lat), F.radians(lon)
-    return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
-
-
-def _cell(value: Column, g: float) -> Column:
-    return F.floor(value / F.lit(g)).cast("long")
-
-
-def _neighbour_offsets(dims: int) -> Column:
-    steps = (-1, 0, 1)
-    if dims == 2:
-        combos = [(a, b) for a in steps for b in steps]
-    else:
-        combos = [(a, b, c) for a in steps for b in steps for c in steps]
-    return F.array(*[F.array(*[F.lit(x) for x in combo]) for combo in combos])
-
-
-def planar_dist2(lat: Column, lon: Column, plat: Column, plon: Column) -> Column:
-    """Squared planar distance in degrees, with no wrap at the antimeridian."""
-    return (lat - plat) * (lat - plat) + (lon - plon) * (lon - plon)
-
-
-def haversine_km(lat: Column, lon: Column, plat: Column, plon: Column) -> Column:
-    """Great-circle distance on a sphere of radius 6371 km."""
-    dlat = F.radians(plat - lat) / 2
-    dlon = F.radians(plon - lon) / 2
-    h = F.sin(dlat) * F.sin(dlat) + F.cos(F.radians(lat)) * F.cos(F.radians(plat)) * F.sin(dlon) * F.sin(dlon)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
-
-
-class _Search:
-    """One nearest-place search: the gazetteer prepared for the planar or spherical metric."""
-
-    def __init__(self, places: DataFrame, sphere: bool, broadcast_rows: int):
-        self.sphere = sphere
-        self.dims = 3 if sphere else 2
-        self.axes = ["x0", "x1", "x2"][: self.dims]
-        p = places.filter(_valid_point(F.col("lat"), F.col("lon"))).select(
-            F.col("place_id").cast("long").alias("place_id"),
-            F.col("lat").cast("double").alias("lat"),
-            F.col("lon").cast("double").alias("lon"),
-            F.col("cc").alias("cc"),
-        )
-        if sphere:
-            x, y, z = _unit_vector(F.col("lat"), F.col("lon"))
-            p = p.select("*", x.alias("x0"), y.alias("x1"), z.alias("x2"))
-        else:
-            p = p.select("*", F.col("lat").alias("x0"), F.col("lon").alias("x1"))
-        self.places = p
-        # The gazetteer's size decides whether its cells may be broadcast.
-        self.n_places = p.count()
-        self.broadcast = self.n_places <= broadcast_rows
-
-    def _small(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.broadcast else df
-
-    def place_cells(self, g: float) -> DataFrame:
-        """Places keyed by their cell ``c0, c1[, c2]``."""
-        cols = [_cell(F.col(a), g).alias(f"c{i}") for i, a in enumerate(self.axes)]
-        return self.places.select("place_id", "lat", "lon", "cc", *cols)
-
-    def cell_boxes(self, g: float) -> DataFrame:
-        """One row per occupied cell with the bounding box of its places."""
-        cols = [_cell(F.col(a), g).alias(f"c{i}") for i, a in enumerate(self.axes)]
-        aggs = []
-        for i, a in enumerate(self.axes):
-            aggs += [F.min(a).alias(f"lo{i}"), F.max(a).alias(f"hi{i}")]
-        return self.places.groupBy(*cols).agg(*aggs)
-
-    def point_vectors(self, points: DataFrame) -> DataFrame:
-        if self.sphere:
-            x, y, z = _unit_vector(F.col("latitude"), F.col("longitude"))
-            return points.select("latitude", "longitude", x.alias("q0"), y.alias("q1"), z.alias("q2"))
-        return points.select("latitude", "longitude", F.col("latitude").alias("q0"), F.col("longitude").alias("q1"))
-
-    def candidates(self, points: DataFrame, g: float) -> DataFrame:
-        """Point/place pairs that may hold each point's nearest place within this round."""
-        d = range(self.dims)
-        q = self.point_vectors(points)
-        nb = q.select(
-            "latitude",
-            "longitude",
-            *[f"q{i}" for i in d],
-            *[_cell(F.col(f"q{i}"), g).alias(f"k{i}") for i in d],
-            F.explode(_neighbour_offsets(self.dims)).alias("__off"),
-        ).select(
-            "latitude",
-            "longitude",
-            *[f"q{i}" for i in d],
-            *[(F.col(f"k{i}") + F.col("__off")[i]).alias(f"c{i}") for i in d],
-        )
-        keys = [f"c{i}" for i in d]
-        pairs = nb.join(self._small(self.cell_boxes(g)), keys, "inner")
-        near_sq, far_sq = F.lit(0.0), F.lit(0.0)
-        for i in d:
-            qv, lo, hi = F.col(f"q{i}"), F.col(f"lo{i}"), F.col(f"hi{i}")
-            gap = F.greatest(lo - qv, qv - hi, F.lit(0.0))
-            span = F.greatest(F.abs(qv - lo), F.abs(qv - hi))
-            near_sq = near_sq + gap * gap
-            far_sq = far_sq + span * span
-        per_point = Window.partitionBy("latitude", "longitude")
-        # A small relative slack keeps rounding from dropping a cell that touches the bound.
-        kept = (
-            pairs.select("latitude", "longitude", *keys, near_sq.alias("__lb"), far_sq.alias("__ub"))
-            .withColumn("__minub", F.min("__ub").over(per_point))
-            .filter(F.col("__lb") <= F.col("__minub") * F.lit(1.0 + 1e-9) + F.lit(1e-12))
-        )
-        return kept.join(self._small(self.place_cells(g)), keys, "inner").select(
-            "latitude", "longitude", "place_id", "lat", "lon", "cc"
-        )
-
-
-def _best_planar(cand: DataFrame) -> DataFrame:
-    d2 = planar_dist2(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
-    best = cand.groupBy("latitude", "longitude").agg(
-        F.min(F.struct(d2.alias("dist2"), F.col("place_id"), F.col("cc"))).alias("best")
-    )
-    return best.select(
-        "latitude",
-        "longitude",
-        F.col("best.place_id").alias("place_id"),
-        F.col("best.cc").alias("country_code"),
-        F.col("best.dist2").alias("dist2"),
-    )
-
-
-def _best_sphere(cand: DataFrame) -> DataFrame:
-    dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
-    per_point = Window.partitionBy("latitude", "longitude")
-    c = cand.select("latitude", "longitude", "place_id", "cc", dist.alias("dist_km"))
-    near = c.withColumn("__dmin", F.min("dist_km").over(per_point)).filter(
-        F.col("dist_km") <= F.col("__dmin") + F.lit(SPHERE_TIE_KM)
-    )
-    best = near.groupBy("latitude", "longitude").agg(F.min(F.struct("place_id", "cc", "dist_km")).alias("best"))
-    return best.select(
-        "latitude",
-        "longitude",
-        F.col("best.place_id").alias("place_id"),
-        F.col("best.cc").alias("country_code"),
-        F.col("best.dist_km").alias("dist_km"),
-    )
-
-
-def _settled(sphere: bool, g: float) -> Column:
-    if sphere:
-        chord = F.lit(2.0) * F.sin(F.col("dist_km") / F.lit(2 * EARTH_RADIUS_KM))
-        return F.coalesce(chord < F.lit(g * _MARGIN), F.lit(False))
-    return F.coalesce(F.col("dist2") < F.lit(g * g * _MARGIN), F.lit(False))
-
-
-def _distinct_points(points: DataFrame) -> DataFrame:
-    """Distinct valid locations, hash-partitioned over the session's shuffle partitions.
-
-    Each location fans out into candidates, so an explicit partition count keeps the
-    search spread over the cluster instead of letting adaptive execution merge the small
-    distinct set into a few tasks; every later step keeps this partitioning.
-    """
-    lat, lon = F.col("latitude").cast("double"), F.col("longitude").cast("double")
-    n = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        points.select(lat.alias("latitude"), lon.alias("longitude"))
-        .filter(_valid_point(lat, lon))
-        .repartition(n, "latitude", "longitude")
-        .distinct()
-    )
-
-
-# -- vectorised scan over a broadcast gazetteer ---------------------------------------------
-
-# Gazetteers up to this many places are scanned in full by each task (vectorised NumPy over
-# a broadcast copy): at most this many distance evaluations per distinct location.  Larger
-# gazetteers use the grid search, whose work per location does not grow with them.
-SCAN_MAX_PLACES = 10_000
-# Points compared at once against the whole gazetteer: bounds a task's scratch memory to
-# SCAN_CHUNK x places doubles.
-SCAN_CHUNK = 128
-
-
-def gazetteer_arrays(places: DataFrame, max_places: int = SCAN_MAX_PLACES) -> dict | None:
-    """The gazetteer as NumPy arrays sorted by place_id, or None when it is too large.
-
-    The size is checked before anything is collected: only a bounded gazetteer is ever
-    brought to the driver and broadcast.
-    """
-    import numpy as np
-
-    valid = places.filter(_valid_point(F.col("lat"), F.col("lon"))).select(
-        F.col("place_id").cast("long").alias("place_id"),
-        F.col("lat").cast("double").alias("lat"),
-        F.col("lon").cast("double").alias("lon"),
-        F.col("cc"),
-    )
-    if valid.limit(max_places + 1).count() > max_places:
-        return None
-    pdf = valid.toPandas().sort_values("place_id", kind="stable")
-    return {
-        "place_id": pdf["place_id"].to_numpy(dtype="int64"),
-        "lat": pdf["lat"].to_numpy(dtype="float64"),
-        "lon": pdf["lon"].to_numpy(dtype="float64"),
-        "cc": pdf["cc"].to_numpy(dtype=object),
-    }
+def gazetteer_parts(places: DataFrame, part_places: int = PART_PLACES) -> list:
+    """The places that have a position, as broadcast NumPy arrays sorted by ``place_id``."""
+    lat, lon = F.col("lat").cast("double"), F.col("lon").cast("double")
+    valid = places.filter(_valid_point(lat, lon)).select(F.col("place_id").cast("long"), lat.alias("lat"), lon.alias("lon"), "cc")
+    n = valid.count() // part_places + 1
+    parts = []
+    for i in range(n):
+        pdf = valid.filter(F.pmod(F.xxhash64("place_id"), F.lit(n)) == i).toPandas().sort_values("place_id", kind="stable")
+        if len(pdf):
+            parts.append(places.sparkSession.sparkContext.broadcast({c: pdf[c].to_numpy() for c in pdf.columns}))
+    return parts
+
+
+def distances(lat, lon, plat, plon, metric: str) -> np.ndarray:
+    """Squared degrees without a wrap at the antimeridian, or km on the sphere."""
+    if metric == "planar":
+        return (lat - plat) * (lat - plat) + (lon - plon) * (lon - plon)
+    dlat, dlon = np.radians(plat - lat) / 2, np.radians(plon - lon) / 2
+    h = np.sin(dlat) ** 2 + np.cos(np.radians(lat)) * np.cos(np.radians(plat)) * np.sin(dlon) ** 2
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(1.0, h)))
+
+
+def nearest_indices(lat: np.ndarray, lon: np.ndarray, g: dict, metric: str) -> tuple[np.ndarray, np.ndarray]:
+    """Index of each point's nearest place in one part of the gazetteer, and its distance."""
+    idx, dist = np.zeros(len(lat), np.int64), np.zeros(len(lat))
+    length = np.sqrt if metric == "planar" else np.asarray
+    order = np.lexsort((lon, np.floor(lat)))
+    blocks = [order[s : s + BLOCK_POINTS] for s in range(0, len(order), BLOCK_POINTS)]
+    while blocks:
+        own = blocks.pop()
+        la, lo = lat[own], lon[own]
+        centre = (la.min() + la.max()) / 2, (lo.min() + lo.max()) / 2
+        away = length(distances(*centre, g["lat"], g["lon"], metric))
+        reach = length(distances(*centre, la, lo, metric)).max()
+        # The slack covers rounding, so that no tie is lost.
+        near = np.flatnonzero(~(away > (away.min() + 2 * reach) * (1 + 1e-9) + 1e-6))
+        if len(own) > 1 and len(near) * len(own) > BLOCK_DISTANCES:
+            blocks += [own[: len(own) // 2], own[len(own) // 2 :]]
+            continue
+        d = distances(la[:, None], lo[:, None], g["lat"][near], g["lon"][near], metric)
+        tie = 0.0 if metric == "planar" else SPHERE_TIE_KM
+        best = np.argmax(d <= d.min(axis=1, keepdims=True) + tie, axis=1)
+        idx[own], dist[own] = near[best], d[np.arange(len(own)), best]
+    return idx, dist
 
 
-def nearest_indices(lat, lon, g: dict, metric: str = "planar"):
-    """Index into the gazetteer arrays of each point's nearest place, and its distance.
+def lookup(lat: np.ndarray, lon: np.ndarray, parts: list, metric: str) -> pd.DataFrame:
+    """``place_id``, ``country_code`` and ``distance`` of each point's nearest place in any part.
 
-    Planar ties go to the first (lowest place_id) index because the arrays are sorted;
-    on the sphere, distances within 1e-9 km of the minimum tie the same way.  Points are
-    compared in chunks so memory stays at ``SCAN_CHUNK`` rows of the gazetteer.
+    Equal distances go to the lowest ``place_id``; without places all three are null.
     """
-    import numpy as np
-
-    n = len(lat)
-    idx = np.full(n, -1, dtype="int64")
-    dist = np.full(n, np.nan)
-    if n == 0 or len(g["place_id"]) == 0:
-        return idx, dist
-    plat, plon = g["lat"], g["lon"]
-    if metric == "great_circle":
-        prad, pcos = np.radians(plat), np.cos(np.radians(plat))
-    for s in range(0, n, SCAN_CHUNK):
-        la = lat[s : s + SCAN_CHUNK, None]
-        lo = lon[s : s + SCAN_CHUNK, None]
-        if metric == "planar":
-            d = (la - plat) * (la - plat) + (lo - plon) * (lo - plon)
-            j = np.argmin(d, axis=1)
+    out = None
+    tie = 0.0 if metric == "planar" else SPHERE_TIE_KM
+    for part in parts:
+        g = part.value
+        idx, dist = nearest_indices(lat, lon, g, metric)
+        new = pd.DataFrame({"place_id": g["place_id"][idx], "country_code": g["cc"][idx], "distance": dist})
+        if out is None:
+            out = new
         else:
-            dla = (prad - np.radians(la)) / 2
-            dlo = np.radians(plon - lo) / 2
-            h = np.sin(dla) ** 2 + np.cos(np.radians(la)) * pcos * np.sin(dlo) ** 2
-            d = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(1.0, h)))
-            j = np.argmax(d <= d.min(axis=1, keepdims=True) + SPHERE_TIE_KM, axis=1)
-        idx[s : s + SCAN_CHUNK] = j
-        dist[s : s + SCAN_CHUNK] = d[np.arange(len(j)), j]
-    return idx, dist
+            nearer = (dist < out["distance"] - tie) | ((dist <= out["distance"] + tie) & (new["place_id"] < out["place_id"]))
+            out = out.where(~nearer, new)
+    if out is None:
+        none = np.full(len(lat), None)
+        return pd.DataFrame({"place_id": pd.Series(none, dtype="Int64"), "country_code": none, "distance": pd.Series(none, dtype="Float64")})
+    return out
 
 
-def _nearest_scan(points: DataFrame, gazetteer: dict, metric: str) -> DataFrame:
-    """Nearest place of distinct points by a full vectorised scan in each task."""
-    import pandas as pd
+def nearest_place(points: DataFrame, places: DataFrame, metric: str = "planar", part_places: int = PART_PLACES) -> DataFrame:
+    """Nearest place of every distinct valid (latitude, longitude) of ``points``.
 
-    spark = points.sparkSession
-    shared = spark.sparkContext.broadcast(gazetteer)
-    dist_col = "dist_km" if metric == "great_circle" else "dist2"
-    schema = f"latitude double, longitude double, place_id bigint, country_code string, {dist_col} double"
+    ``metric`` is ``"planar"`` (squared degrees, column ``dist2``, exact ties to the lowest
+    place_id) or ``"great_circle"`` (column ``dist_km``; distances within 1e-9 km tie and
+    go to the lowest place_id).  Points with a NULL or NaN coordinate are left out; with
+    an empty gazetteer every point gets NULLs.
+    """
+    if metric not in ("planar", "great_circle"):
+        raise ValueError(f"unknown metric {metric!r}")
+    parts = gazetteer_parts(places, part_places)
+    dist_col = "dist2" if metric == "planar" else "dist_km"
 
     def scan(batches):
-        g = shared.value
         for pdf in batches:
-            lat = pdf["latitude"].to_numpy(dtype="float64")
-            lon = pdf["longitude"].to_numpy(dtype="float64")
-            idx, dist = nearest_indices(lat, lon, g, metric)
-            found = idx >= 0
-            safe = idx.clip(min=0)
-            has = len(g["place_id"]) > 0
-            pid = pd.Series(g["place_id"][safe] if has else [0] * len(lat), dtype="Int64")
-            cc = pd.Series(g["cc"][safe] if has else [None] * len(lat), dtype=object)
-            yield pd.DataFrame(
-                {
-                    "latitude": lat,
-                    "longitude": lon,
-                    "place_id": pid.where(found, pd.NA),
-                    "country_code": cc.where(found, None),
-                    dist_col: pd.Series(dist).where(found, None),
-                }
-            )
+            found = lookup(pdf["latitude"].to_numpy(), pdf["longitude"].to_numpy(), parts, metric)
+            yield pd.concat([pdf, found.rename(columns={"distance": dist_col})], axis=1)
 
-    return _distinct_points(points).mapInPandas(scan, schema=schema)
+    lat, lon = F.col("latitude").cast("double"), F.col("longitude").cast("double")
+    n = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Repeated locations collapse before the shuffle; the fixed count keeps the lookups spread.
+    distinct = points.filter(_valid_point(lat, lon)).select(lat.alias("latitude"), lon.alias("longitude")).distinct()
+    return distinct.repartition(n, "latitude", "longitude").mapInPandas(
+        scan, f"latitude double, longitude double, place_id bigint, country_code string, {dist_col} double"
+    )
 
 
-def country_code_udf(places: DataFrame, metric: str = "planar", max_places: int = SCAN_MAX_PLACES):
+def country_code_udf(places: DataFrame, metric: str = "planar", part_places: int = PART_PLACES):
     """Column form of the lookup: a pandas UDF ``f(latitude, longitude) -> country code``.
 
-    Latitude comes first.  Values are cast to double, row order is kept, an empty batch
-    gives an empty result and a NULL or NaN coordinate gives NULL.  The gazetteer is
-    broadcast, so its size is checked first; larger gazetteers must use
-    :func:`attach_country_code`.
+    Latitude comes first.  Row order is kept and a NULL or NaN coordinate gives NULL.  It looks
+    up every row; :func:`attach_country_code` looks up every distinct location once.
     """
-    import numpy as np
-
-    g = gazetteer_arrays(places, max_places)
-    if g is None:
-        raise ValueError(f"gazetteer has more than {max_places} places; use attach_country_code")
-    shared = places.sparkSession.sparkContext.broadcast(g)
+    parts = gazetteer_parts(places, part_places)
 
     def country_code(lat, lon):
-        gz = shared.value
-        la = pd.to_numeric(lat, errors="coerce").astype("float64").to_numpy()
-        lo = pd.to_numeric(lon, errors="coerce").astype("float64").to_numpy()
+        la, lo = (pd.to_numeric(c, errors="coerce").to_numpy(dtype="float64", na_value=np.nan) for c in (lat, lon))
         ok = ~(np.isnan(la) | np.isnan(lo))
-        out = pd.Series([None] * len(la), dtype=object)
-        if ok.any() and len(gz["place_id"]):
-            idx, _ = nearest_indices(la[ok], lo[ok], gz, metric)
-            out[ok] = gz["cc"][idx]
-        return out
+        out = np.full(len(la), None, dtype=object)
+        if ok.any():
+            out[ok] = lookup(la[ok], lo[ok], parts, metric)["country_code"].to_numpy()
+        return pd.Series(out, dtype=object)
 
     # Series-to-Series hints select the scalar pandas UDF kind.
     country_code.__annotations__ = {"lat": pd.Series, "lon": pd.Series, "return": pd.Series}
     return F.pandas_udf(country_code, "string")
 
 
-def nearest_place(
-    points: DataFrame,
-    places: DataFrame,
-    metric: str = "planar",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    method: str = "auto",
-) -> DataFrame:
-    """Nearest place of every distinct valid (latitude, longitude) of ``points``.
-
-    ``metric`` is ``"planar"`` (squared degrees, column ``dist2``, exact ties to the lowest
-    place_id) or ``"great_circle"`` (column ``dist_km``; distances within 1e-9 km tie and
-    go to the lowest place_id).  Points with a NULL or NaN coordinate are left out; with
-    an empty gazetteer every point gets NULLs.
-
-    ``method`` ``"scan"`` compares every point with a broadcast copy of a bounded gazetteer
-    in vectorised NumPy, ``"grid"`` runs the grid search, and ``"auto"`` scans when the
-    gazetteer has at most ``SCAN_MAX_PLACES`` places.
-    """
-    if metric not in ("planar", "great_circle"):
-        raise ValueError(f"unknown metric {metric!r}")
-    if method not in ("auto", "scan", "grid"):
-        raise ValueError(f"unknown method {method!r}")
-    if method != "grid":
-        gazetteer = gazetteer_arrays(places)
-        if gazetteer is not None:
-            return _nearest_scan(points, gazetteer, metric)
-        if method == "scan":
-            raise ValueError(f"gazetteer has more than {SCAN_MAX_PLACES} places; use the grid search")
-    sphere = metric == "great_circle"
-    dist_col = "dist_km" if sphere else "dist2"
-    search = _Search(places, sphere, broadcast_rows)
-    best_of = _best_sphere if sphere else _best_planar
-    sizes = cell_sizes(first_cell_size(search.places, search.n_places, sphere, search.axes), sphere)
-
-    parts = []
-    remaining = _distinct_points(points)
-    for i, g in enumerate(sizes):
-        best = best_of(search.candidates(remaining, g))
-        # Points without any candidate stay in with NULLs (same partitioning: no shuffle).
-        found = remaining.join(best, ["latitude", "longitude"], "left")
-        if i == len(sizes) - 1:
-            parts.append(found)
-            break
-        # Both the settled points and the next round read this round's result: keep it
-        # (memory, spilling to disk) so the chain of rounds computes each round once.
-        found = found.withColumn("__settled", _settled(sphere, g)).persist(StorageLevel.MEMORY_AND_DISK)
-        parts.append(found.filter("__settled").drop("__settled"))
-        remaining = found.filter(~F.col("__settled")).select("latitude", "longitude")
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result.select("latitude", "longitude", "place_id", "country_code", dist_col)
-
-
 def attach_country_code(
-    events: DataFrame,
-    places: DataFrame,
-    metric: str = "planar",
-    column: str = "country_code",
-    **kwargs,
+    events: DataFrame, places: DataFrame, metric: str = "planar", column: str = "country_code"
 ) -> DataFrame:
     """Add the nearest place's country code to every event row, keeping all rows.
 
@@ -469,7 +159,7 @@ def attach_country_code(
     coordinates; rows with a NULL or NaN coordinate get NULL.  A heavily repeated location
     is a skewed join key, which adaptive execution splits across tasks.
     """
-    codes = nearest_place(events, places, metric=metric, **kwargs).select(
+    codes = nearest_place(events, places, metric=metric).select(
         F.col("latitude").alias("__lat"), F.col("longitude").alias("__lon"), F.col("country_code").alias("__code")
     )
     cols = [c for c in events.columns if c != column]

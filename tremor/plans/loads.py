@@ -56,11 +56,19 @@ def _materialize(lake: Workspace, name: str, df: DataFrame) -> DataFrame:
     return lake.spark.read.parquet(lake.store.replace(name, df))
 
 
+def set_aside(lake: Workspace, name: str, rows: DataFrame) -> None:
+    """Add rows to a quarantine table, except those it holds already: reruns add nothing."""
+    if lake.store.exists(name):
+        rows = rows.exceptAll(lake.store.read(name).select(*rows.columns))
+    lake.store.append(name, rows)
+
+
 def merge_new_into_silver(lake: Workspace, flat: DataFrame) -> DataFrame:
     """Append the latest version of every new non-null id of ``flat``; return those rows."""
     flat = flat.select(*SILVER_COLUMNS)
-    lake.store.append(SILVER_QUARANTINE, flat.filter(F.col("id").isNull()))
-    latest = latest_version(flat, columns=SILVER_COLUMNS)
+    set_aside(lake, SILVER_QUARANTINE, flat.filter(F.col("id").isNull()))
+    # Written once: the merge reads it for its keys and again for its rows.
+    latest = _materialize(lake, "_silver_latest", latest_version(flat, columns=SILVER_COLUMNS))
     new = _anti(latest, lake.table(SILVER_EVENTS)) if lake.adopt(SILVER_EVENTS) else latest
     batch = _materialize(lake, "_silver_batch", new.sortWithinPartitions("time"))
     lake.store.append(SILVER_EVENTS, batch)
@@ -161,7 +169,7 @@ def silver_repair(spark: SparkSession, root: str, store_root: str | None = None)
     lake = Workspace(spark, root, store_root, "silver-repair")
     lake.adopt(SILVER_EVENTS)
     silver = lake.table(SILVER_EVENTS).select(*SILVER_COLUMNS)
-    lake.store.append(SILVER_QUARANTINE, silver.filter(F.col("id").isNull()))
+    set_aside(lake, SILVER_QUARANTINE, silver.filter(F.col("id").isNull()))
     lake.store.replace(SILVER_EVENTS, latest_version(silver, columns=SILVER_COLUMNS))
     return lake.store.read(SILVER_EVENTS)
 
@@ -220,26 +228,9 @@ def gold_regeocode(
     inside = attach_country_code(gold.filter(in_range), lake.source(PLACES)).select(*GOLD_COLUMNS)
     outside = gold.filter(~in_range | F.col("time").isNull())
     lake.store.replace(GOLD_EVENTS, outside.unionByName(inside))
-    if spark.catalog.tableExists(GOLD_LIVE_VIEW):
-        publish_live_view(spark, lake.store)
     return lake.store.read(GOLD_EVENTS)
 
 
-def publish_live_view(spark: SparkSession, store) -> None:
-    """(Re)create the ``gold_live`` view over the current version of the stored gold table.
-
-    The view lists the table's files at every query, so appended rows show at once; a
-    rewrite (a new version) calls this again to move the view to the new version.
-    """
-    from tremor.schemas import GOLD
-
-    cols = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in GOLD.fields)
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW {GOLD_LIVE_VIEW} AS "
-        f"SELECT {cols} FROM parquet.`{store.location(GOLD_EVENTS)}`"
-    )
-
-
 def serve_gold(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Publish gold as a fixed snapshot table and a live view with the 13 typed columns.
 
@@ -252,7 +243,7 @@ def serve_gold(spark: SparkSession, root: str, store_root: str | None = None) ->
     lake.adopt(GOLD_EVENTS)
     typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in GOLD.fields]
     snapshot = _materialize(lake, GOLD_SNAPSHOT, lake.table(GOLD_EVENTS).select(*typed))
-    publish_live_view(spark, lake.store)
+    lake.store.publish_view(GOLD_LIVE_VIEW, GOLD_EVENTS, GOLD)
     return snapshot
 
 
@@ -275,7 +266,7 @@ def land_replies(lake: Workspace, log: DataFrame, bronze: BronzeZone, history: D
         earlier = lake.store.read(FAILED_WINDOWS).join(asked, ["window_start", "window_end"], "left_anti")
         failed = failed.unionByName(earlier)
     lake.store.replace(FAILED_WINDOWS, failed)
-    lake.store.append(REPLY_QUARANTINE, replies.unparseable_replies(log))
+    set_aside(lake, REPLY_QUARANTINE, replies.unparseable_replies(log))
 
 
 def bronze_land_replies(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:

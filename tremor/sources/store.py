@@ -18,6 +18,10 @@ from pyspark.sql import types as T
 _VERSION_PREFIX = "v"
 
 
+# Live views of this process: the view's name, and the table folder and columns it shows.
+_LIVE_VIEWS: dict[str, tuple[str, str]] = {}
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -79,8 +83,24 @@ class TableStore:
         versions = self._versions(name, complete_only=False)
         target = self._version_path(name, versions[-1] + 1 if versions else 0)
         rows.write.mode("errorifexists").parquet(target)
+        for view, (folder, columns) in _LIVE_VIEWS.items():
+            if folder == f"{self.root}/{name}":
+                self._point(view, target, columns)
         return target
 
+    def _point(self, view: str, path: str, columns: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT {columns} FROM parquet.`{path}`")
+
+    def publish_view(self, view: str, name: str, schema: T.StructType) -> None:
+        """A temporary view that shows a table as it is now, after appends and rewrites alike.
+
+        It lists the table's files at every query, and each rewrite by this process moves it to
+        the new version.  Publishing it from another store moves it there for good.
+        """
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+        _LIVE_VIEWS[view] = (f"{self.root}/{name}", columns)
+        self._point(view, self.location(name), columns)
+
     # -- maintenance ---------------------------------------------------------------------
     def size_bytes(self, name: str) -> int:
         """Bytes held by the current version of a table (0 when it does not exist)."""

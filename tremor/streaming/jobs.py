@@ -26,8 +26,8 @@ from tremor.operators.merge import merge_insert_only
 from tremor.operators.report import country_severity_summary
 from tremor.operators.versions import latest_version
 from tremor.plans.workspace import Workspace
-from tremor.plans.loads import SILVER_QUARANTINE, land_replies
-from tremor.schemas import GOLD_COLUMNS, SILVER, SILVER_COLUMNS
+from tremor.plans.loads import SILVER_QUARANTINE, land_replies, set_aside
+from tremor.schemas import GOLD, GOLD_COLUMNS, SILVER, SILVER_COLUMNS
 from tremor.sources.landing import BronzeZone
 from tremor.sources.tables import (
     FEED_FEATURES,
@@ -41,7 +41,6 @@ from tremor.sources.tables import (
     table_path,
 )
 
-GOLD_STREAM_ROWS = "gold_stream_rows"
 REPLY_HISTORY = "reply_history"
 REPORT_TABLE = "country_severity_live"
 
@@ -78,20 +77,39 @@ def _run(stream: DataFrame, lake: Workspace, name: str, batch_fn, trigger: dict
 # -- incremental ingest --------------------------------------------------------------------
 
 
-def first_file_versions(flat: DataFrame, files: DataFrame) -> DataFrame:
+def absorb(lake: Workspace, table: str, schema, batch: DataFrame, choose, prepare=lambda rows: rows) -> None:
+    """Bring a batch into a table so that batches in any grouping give the same table.
+
+    Ids stored before the stream began are left alone.  For all others the stream keeps every row
+    that could decide (``<table>_streamed``), and ``choose`` picks one row per id from them.  New ids
+    are appended; only a later batch with a better row for a streamed id rewrites the table.
+    """
+    streamed = f"{table}_streamed"
+    new = merge_insert_only(batch, lake.store.read(table, schema=schema))
+    if lake.store.exists(streamed):
+        new = new.union(batch.join(lake.store.read(streamed).select("id").distinct(), "id", "left_semi").select(*new.columns)).distinct()
+    new = lake.spark.read.parquet(lake.store.replace("_stream_batch", prepare(new)))
+    lake.store.append(streamed, new)
+    ids = new.select("id").distinct()
+    stored = lake.store.read(table, schema=schema).select(*schema.names)
+    right = choose(lake.store.read(streamed).join(ids, "id", "left_semi")).select(*schema.names)
+    changed = lake.spark.read.parquet(lake.store.replace("_stream_changes", right.exceptAll(stored.join(ids, "id", "left_semi").select(*schema.names))))
+    outdated = stored.join(changed.select("id"), "id", "left_semi")
+    if outdated.isEmpty():
+        lake.store.append(table, changed)
+    else:
+        lake.store.replace(table, stored.join(changed.select("id"), "id", "left_anti").select(*schema.names).union(changed))
+
+
+def first_file_versions(rows: DataFrame) -> DataFrame:
     """Per id, its latest version among the rows of the earliest landed file holding it.
 
     Files are ordered by (modified, path).  Two partial aggregates: the latest version per
     (id, file), then the earliest file per id.
     """
     rest = [c for c in SILVER_COLUMNS if c not in ("id", "updated")]
-    per_file = flat.groupBy("id", "source_file").agg(F.max(F.struct("updated", *rest)).alias("__v"))
-    listing = files.select(F.col("path").alias("source_file"), "modified")
-    ordered = per_file.join(listing, "source_file", "left").withColumn(
-        # A file missing from the listing sorts after every listed file.
-        "modified", F.coalesce("modified", F.lit("9999-12-31 00:00:00").cast("timestamp"))
-    )
-    per_id = ordered.groupBy("id").agg(F.min(F.struct("modified", "source_file", "__v")).alias("__f"))
+    per_file = rows.groupBy("id", "modified", "source_file").agg(F.max(F.struct("updated", *rest)).alias("__v"))
+    per_id = per_file.groupBy("id").agg(F.min(F.struct("modified", "source_file", "__v")).alias("__f"))
     return per_id.select(
         "id", *[F.col(f"__f.__v.{c}").alias(c) for c in SILVER_COLUMNS if c != "id"]
     ).select(*SILVER_COLUMNS)
@@ -138,14 +156,14 @@ def incremental_ingest(
     files = None if landing_folder else lake.source(LANDED_FILES)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        listing = files if files is not None else batch.select(
-            F.col("source_file").alias("path"), "modified"
-        ).distinct()
-        flat = batch.select("source_file", *flat_columns())
-        lake.store.append(SILVER_QUARANTINE, flat.filter(F.col("id").isNull()).select(*SILVER_COLUMNS))
-        candidates = first_file_versions(flat.filter(F.col("id").isNotNull()), listing)
-        new = merge_insert_only(candidates, lake.store.read(SILVER_EVENTS, schema=SILVER))
-        lake.store.append(SILVER_EVENTS, new)
+        if files is not None:
+            listing = files.select(F.col("path").alias("source_file"), "modified")
+            batch = batch.join(listing, "source_file", "left")
+        # A file missing from the listing sorts after every listed file.
+        modified = F.coalesce("modified", F.lit("9999-12-31 00:00:00").cast("timestamp")).alias("modified")
+        flat = batch.select("source_file", modified, *flat_columns())
+        set_aside(lake, SILVER_QUARANTINE, flat.filter(F.col("id").isNull()).select(*SILVER_COLUMNS))
+        absorb(lake, SILVER_EVENTS, SILVER, flat.filter(F.col("id").isNotNull()), first_file_versions)
 
     if landing_folder:
         stream = landed_json_stream(spark, landing_folder, max_files_per_trigger)
@@ -163,29 +181,25 @@ def stream_gold_enrich(
 ) -> DataFrame:
     """Enrich silver rows into gold as they arrive; return the rows appended to gold.
 
-    Each batch geocodes only ids absent from gold and appends them.  The appended rows are
-    also kept in ``gold_stream_rows``; reading them as the latest version per id makes the
-    result independent of batch boundaries and restarts.
+    Each batch geocodes only ids that gold lacked before the stream.  An id that arrives again
+    with a later version takes it, so the result does not depend on batches or restarts.
     """
     lake = Workspace(spark, root, store_root, "gold-stream")
     lake.adopt(GOLD_EVENTS)
     places = read_table(spark, root, PLACES)
-    base_gold = lake.source(GOLD_EVENTS) if lake.has_source(GOLD_EVENTS) else None
 
-    def enrich_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col("id").isNotNull()).select(*SILVER_COLUMNS)
-        if base_gold is not None:
-            rows = merge_insert_only(rows, base_gold)
+    def enrich(rows: DataFrame) -> DataFrame:
         latest = latest_version(rows, columns=SILVER_COLUMNS)
-        enriched = attach_country_code(latest, places).withColumn("sig_class", classify_significance("sig"))
-        written = lake.spark.read.parquet(lake.store.replace("_gold_stream_batch", enriched.select(*GOLD_COLUMNS)))
-        lake.store.append(GOLD_STREAM_ROWS, written)
-        lake.store.append(GOLD_EVENTS, merge_insert_only(written, lake.store.read(GOLD_EVENTS)))
+        return attach_country_code(latest, places).withColumn("sig_class", classify_significance("sig")).select(*GOLD_COLUMNS)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_version(rows, columns=GOLD_COLUMNS)
+
+    def enrich_batch(batch: DataFrame, batch_id: int) -> None:
+        absorb(lake, GOLD_EVENTS, GOLD, batch.filter(F.col("id").isNotNull()).select(*SILVER_COLUMNS), newest, enrich)
 
     _run(table_stream(spark, root, SILVER_EVENTS), lake, "gold", enrich_batch, trigger)
-    if not lake.store.exists(GOLD_STREAM_ROWS):
-        return lake.source(GOLD_EVENTS).limit(0).select(*GOLD_COLUMNS)
-    return latest_version(lake.store.read(GOLD_STREAM_ROWS), columns=GOLD_COLUMNS)
+    return newest(lake.store.read(f"{GOLD_EVENTS}_streamed", schema=GOLD))
 
 
 # -- live report ---------------------------------------------------------------------------
