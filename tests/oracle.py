@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("feed_features", "landed_files", "feed_replies", "places", "silver_events", "gold_events")
+TABLES = ("feed_features", "landed_files", "feed_replies", "places", "silver_events", "gold_events", "country_borders")
 SQL_FOLDER = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "tremor", "plans", "sql")
 
 

@@ -320,3 +320,32 @@ def test_quarantine_does_not_grow_on_reruns(spark, data_dir, scratch):
         loads.silver_backfill_merge(spark, os.path.join(data_dir, "odd"), store_root=scratch)
         counts.add(TableStore(spark, scratch).read(loads.SILVER_QUARANTINE).count())
     assert len(counts) == 1 and counts != {0}
+
+
+def test_gold_refresh_takes_newer_revisions_once(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    before = spark.read.parquet(f"{folder}/gold_events.parquet")
+    landed = spark.read.parquet(f"{folder}/feed_features.parquet").groupBy("id").agg(F.timestamp_millis(F.max("properties.updated")).alias("newest"))
+    first = loads.gold_refresh_revisions(spark, folder, store_root=scratch)
+    known = before.filter("id IS NOT NULL")
+    assert first.filter("id IS NOT NULL").count() == known.select("id").distinct().count()
+    assert first.filter("id IS NULL").count() == before.filter("id IS NULL").count()
+    assert first.join(landed, "id").filter("updated < newest").count() == 0
+    unchanged = known.join(landed, "id", "left").filter("newest IS NULL OR newest <= updated").select(*before.columns)
+    assert first.join(unchanged.distinct(), before.columns, "left_semi").count() > 0
+    again = loads.gold_refresh_revisions(spark, folder, store_root=scratch)
+    assert again.exceptAll(first).isEmpty() and first.exceptAll(again).isEmpty()
+
+
+def test_country_code_function_is_callable_from_sql(spark, data_dir):
+    from tremor.plans import feed
+
+    folder = os.path.join(data_dir, "sf0.001")
+    out = feed.country_code_function(spark, folder)
+    assert out.count() == spark.read.parquet(f"{folder}/feed_features.parquet").count()
+    codes = {(r["latitude"], r["longitude"]): r["country_code"] for r in feed.nearest_place(
+        spark, folder).collect()}
+    for r in out.select("latitude", "longitude", "country_code").distinct().collect():
+        if (r["latitude"], r["longitude"]) in codes:
+            assert r["country_code"] == codes[r["latitude"], r["longitude"]]
+    assert spark.sql("SELECT country_code(CAST(NULL AS DOUBLE), 1.0D)").first()[0] is None

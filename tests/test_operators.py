@@ -420,3 +420,21 @@ def test_ingest_lag_counts_and_bounds(spark, data_dir):
         lo = sum(x < r["p90_hours"] for x in lags)
         hi = sum(x <= r["p90_hours"] for x in lags)
         assert lo - 0.01 * n <= 0.9 * n <= hi + 0.01 * n
+
+
+def test_magnitude_frequency_counts_from_the_fullest_bin(spark):
+    from tremor.operators.report import magnitude_frequency
+    from tremor.schemas import GOLD
+
+    def event(i, mag, cc, day=1):
+        return {"id": i, "mag": mag, "country_code": cc, "updated": dt.datetime(2024, 1, day), "title": "t", "sig_class": "Low"}
+
+    # Made-up events: "a" was revised from 1.0 to 2.0, and "e" has no usable magnitude.
+    rows = [event("a", 1.0, "AA"), event("a", 2.0, "AA", 2), event("a", 2.0, "AA", 2), event("b", 2.0, "AA"), event("c", 3.5, "AA"),
+            event("d", 1.5, "AA"), event("e", float("nan"), "AA"), event(None, 9.0, "AA"), event("f", 4.0, None)]
+    rows = [{f.name: r.get(f.name) for f in GOLD.fields} for r in rows]
+    got = {r["country_code"]: r for r in magnitude_frequency(spark.createDataFrame(rows, GOLD)).collect()}
+    assert (got["AA"]["mc"], got["AA"]["n"]) == (2.0, 3)
+    b = math.log10(math.e) / 0.5
+    assert got["AA"]["b_value"] == pytest.approx(b) and got["AA"]["a_value"] == pytest.approx(math.log10(3) + 2 * b)
+    assert tuple(got[None]) == (None, 4.0, 1, None, None)

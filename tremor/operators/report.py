@@ -7,12 +7,14 @@ Spark aggregates partially on the map side and shuffles one row per group and pa
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremor.functions.columns import utc_date
+from tremor.operators.versions import latest_version
 from tremor.schemas import GOLD_COLUMNS
 
 
@@ -235,3 +237,22 @@ def serving_projection(gold: DataFrame, labels: dict[str, str] | None = None) ->
 
 def gold_columns(df: DataFrame) -> DataFrame:
     return df.select(*GOLD_COLUMNS)
+
+
+def magnitude_frequency(gold: DataFrame) -> DataFrame:
+    """Completeness magnitude and Gutenberg-Richter a and b values per country code.
+
+    Each id counts once, with its latest version.  The fullest bin of 0.1 is taken as the
+    magnitude above which the catalogue is complete (ties: the highest bin).  Events are reduced
+    to one row per country and bin before any window, so no group grows with the data.
+    """
+    events = latest_version(gold, columns=GOLD_COLUMNS).filter("mag IS NOT NULL AND NOT isnan(mag) AND abs(mag) < double('Infinity')")
+    bins = events.groupBy("country_code", F.floor(F.col("mag") * 10).alias("bin")).agg(
+        F.count("*").alias("n"), F.sum("mag").alias("total"), F.min("mag").alias("low"), F.max("mag").alias("high"))
+    fullest = F.max(F.struct("n", "bin")).over(Window.partitionBy("country_code"))["bin"]
+    complete = bins.withColumn("first", fullest).filter("bin >= first").groupBy("country_code", (F.col("first") / 10).alias("mc")).agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("low").alias("low"), F.max("high").alias("high"))
+    spread = (F.col("low") != F.col("mc")) | (F.col("high") != F.col("mc"))
+    b = F.when(spread, F.lit(math.log10(math.e)) / (F.col("total") / F.col("n") - F.col("mc")))
+    return complete.withColumn("b_value", b).select(
+        "country_code", "mc", "n", "b_value", (F.log10("n") + F.col("b_value") * F.col("mc")).alias("a_value"))

@@ -15,7 +15,7 @@ from tremor.functions.columns import FEED_BASE_URL, utc_date
 from tremor.functions.columns import epoch_ms_to_timestamp as ms_to_ts
 from tremor.operators import audit, replies, windows
 from tremor.operators.flatten import flatten_features as _flatten
-from tremor.operators.geocode import attach_country_code, nearest_place as _nearest
+from tremor.operators.geocode import attach_country_code, country_code_udf, nearest_place as _nearest
 from tremor.operators.versions import dedupe_by_key as _dedupe, revision_history as _revisions, version_history
 from tremor.functions.columns import classify_significance as significance_band
 from tremor.schemas import SILVER_COLUMNS
@@ -260,3 +260,11 @@ def felt_reports_by_country(spark: SparkSession, root: str) -> DataFrame:
 def tsunami_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Tsunami-flagged and alerted events per country and day."""
     return audit.tsunami_alerts(_features(spark, root), read_table(spark, root, GOLD_EVENTS))
+
+
+def country_code_function(spark: SparkSession, root: str) -> DataFrame:
+    """Register the geocoder as SQL function ``country_code(latitude, longitude)``; apply it to all landed features."""
+    spark.udf.register("country_code", country_code_udf(read_table(spark, root, PLACES)))
+    points = _features(spark, root).selectExpr(
+        "source_file", "id", "get(geometry.coordinates, 1) latitude", "get(geometry.coordinates, 0) longitude")
+    return points.selectExpr("*", "country_code(latitude, longitude) country_code")

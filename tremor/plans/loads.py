@@ -209,6 +209,29 @@ def gold_backfill_enrich(spark: SparkSession, root: str, store_root: str | None
     return enrich_into_gold(lake, lake.table(SILVER_EVENTS), lake.source(PLACES))
 
 
+def gold_refresh_revisions(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Rewrite gold with the newest landed revision of each event it holds; return the new gold.
+
+    At equal ``updated`` the stored row stays, its country code and class included; only rows
+    taken from the landed files are geocoded.  Ids that gold lacks are not added, and rows with a
+    NULL id stay as they are.
+    """
+    lake = Workspace(spark, root, store_root, "gold-refresh")
+    lake.adopt(GOLD_EVENTS)
+    gold = lake.table(GOLD_EVENTS).select(*GOLD_COLUMNS)
+    stored = gold.filter(F.col("id").isNotNull())
+    landed = flatten_features(lake.source(FEED_FEATURES)).join(stored.select("id").distinct(), "id", "left_semi")
+    candidates = stored.withColumn("kept", F.lit(True)).unionByName(landed.withColumn("kept", F.lit(False)), allowMissingColumns=True)
+    rest = [c for c in GOLD_COLUMNS if c not in ("id", "updated")]
+    best = candidates.groupBy("id").agg(F.max(F.struct("updated", "kept", *rest)).alias("best")).select("id", "best.*")
+    best = _materialize(lake, "_gold_refreshed", best)
+    taken = attach_country_code(best.filter("NOT kept").select(*SILVER_COLUMNS), lake.source(PLACES)).withColumn(
+        "sig_class", classify_significance("sig"))
+    rows = gold.filter(F.col("id").isNull()).union(best.filter("kept").select(*GOLD_COLUMNS)).union(taken.select(*GOLD_COLUMNS))
+    lake.store.replace(GOLD_EVENTS, rows)
+    return lake.store.read(GOLD_EVENTS)
+
+
 DEFAULT_REGEOCODE_RANGE = (
     dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
     dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),

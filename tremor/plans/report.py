@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tremor.functions.columns import classify_significance as significance_band
 from tremor.functions.columns import utc_date
-from tremor.operators import calendar, filters, report
+from tremor.operators import borders, calendar, filters, report
 from tremor.operators.versions import latest_version
 from tremor.schemas import GOLD_COLUMNS, SILVER_COLUMNS
-from tremor.sources.tables import GOLD_EVENTS, SILVER_EVENTS, read_table
+from tremor.sources.tables import COUNTRY_BORDERS, GOLD_EVENTS, SILVER_EVENTS, read_table
 
 
 def _gold(spark: SparkSession, root: str) -> DataFrame:
@@ -172,3 +172,13 @@ def sig_magnitude_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_projection(df: DataFrame) -> DataFrame:
     return df.select(*GOLD_COLUMNS)
+
+
+def magnitude_frequency_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, where the catalogue is complete and how frequency falls with magnitude."""
+    return report.magnitude_frequency(_gold(spark, root))
+
+
+def border_country_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every gold event's stored country code beside that of the borders that contain it."""
+    return borders.border_country_codes(_gold(spark, root), read_table(spark, root, COUNTRY_BORDERS))

@@ -17,6 +17,7 @@ FEED_REPLIES = "feed_replies"
 PLACES = "places"
 SILVER_EVENTS = "silver_events"
 GOLD_EVENTS = "gold_events"
+COUNTRY_BORDERS = "country_borders"
 
 
 def table_path(root: str, name: str) -> str:
