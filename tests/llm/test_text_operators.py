@@ -106,7 +106,8 @@ def test_words_of_repeated_passages_go(docs, texts, monkeypatch, batch_bytes):
         assert (got[i].kept, got[i].n_words, got[i].n_removed) == (" ".join(w for w, g in zip(own, gone) if not g), len(own), gone.sum())
 
 
-def test_near_copies_match_all_pairs(docs, texts, empty):
+def groups_by_all_pairs(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """For each document the size of its set of 4-word shingles, and the smallest one that links reach."""
     sets = {}
     for i, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
@@ -117,12 +118,38 @@ def test_near_copies_match_all_pairs(docs, texts, empty):
             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
                 low, high = sorted((root[i], root[j]))
                 root = {k: low if v == high else v for k, v in root.items()}
+    return {i: (len(sets[i]), root[i]) for i in sets}
+
+
+@pytest.mark.parametrize("rows", [None, 4])
+def test_near_copies_match_all_pairs(docs, texts, empty, monkeypatch, rows):
+    if rows:
+        monkeypatch.setattr("tremor.llm.near_copies.BUCKET_ROWS", rows)
+        monkeypatch.setattr("tremor.llm.near_copies.SLICE_ROWS", rows)
+    expected = groups_by_all_pairs(texts)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs, 4, 85).collect()}
-    assert got == {i: (len(sets[i]), root[i]) for i in sets}
-    assert keep_one(docs, n=4, percent=85).count() == len(set(root.values()))
+    assert got == expected
+    assert keep_one(docs, n=4, percent=85).count() == len({root for _, root in expected.values()})
     assert near_copies(empty).count() == 0
 
 
+def test_large_groups_of_near_copies_are_whole(spark, monkeypatch):
+    """Slices of a few documents find the same groups as all pairs, where hubs do not reach everyone."""
+    monkeypatch.setattr("tremor.llm.near_copies.BUCKET_ROWS", 30)
+    monkeypatch.setattr("tremor.llm.near_copies.SLICE_ROWS", 7)
+    monkeypatch.setattr("tremor.llm.near_copies.HUBS", 2)
+    rng, texts = np.random.default_rng(3), []
+    base = [f"w{i}" for i in rng.integers(0, 9999, 120)]
+    for i in range(90):  # a chain that drifts away from its start, and breaks twice
+        for spot in rng.integers(0, 120, 9 if i in (30, 60) else 2):
+            base[spot] = f"new{i}"
+        texts.append(" ".join(base))
+    texts = dict(zip(rng.permutation(len(texts)).tolist(), texts))
+    docs = spark.createDataFrame([*texts.items(), (5, texts[5])], "doc_id long, text string")
+    got = near_copies(docs, 4, 85).collect()
+    assert len(got) == 91 and {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups_by_all_pairs(texts)
+
+
 def test_mix_meets_targets(docs, texts, empty):
     rows = mix_sources(docs, block_words=8, shard_rows=5).collect()
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, mix_sources(docs, block_words=8, shard_rows=5).collect()), key=str)

@@ -5,6 +5,10 @@ meet in a bucket; a pair just at the threshold shares no bucket once in a billio
 each class is a point: its n-grams counted in hash groups.  The overlap of two classes is at most
 the sum of the smaller counts, and the corners of an R-tree's boxes bound whole branches the same
 way.  What survives is joined to provisional groups, and each of these is verified with full sets.
+
+No task holds a whole group.  A large one is cut into slices, and each slice is verified together
+with the group's few hubs, which join nearly everything in a group of copies.  Only documents that
+stay apart from the rest of their group then meet its other slices, in blocks.
 """
 
 from __future__ import annotations
@@ -24,7 +28,11 @@ GROUPS = 32
 BANDS, BAND_ROWS = 21, 3
 LEAF = 32
 #: Classes for which there is one shard of buckets.
-CLASSES_PER_SHARD = 1000
+CLASSES_PER_SHARD = 200
+#: Rows of one bucket, and documents of one provisional group, that a task compares at once.
+BUCKET_ROWS, SLICE_ROWS = 10_000, 250
+#: Documents of a large group that every slice of it meets.
+HUBS = 8
 MULTIPLIERS = [(2 * int(x) + 1) % (1 << 64) for x in mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64), 17)]
 
 
@@ -113,13 +121,65 @@ def grow(n: int, take: Callable[[int], np.ndarray]) -> np.ndarray:
     return root
 
 
+def linked(sets: list[np.ndarray], sizes: np.ndarray, i: int, others: np.ndarray, percent: int) -> np.ndarray:
+    """Those of ``others`` whose overlap with set ``i`` reaches the threshold."""
+    near = others[enough(np.minimum(sizes[others], sizes[i]), sizes[others], sizes[i], percent)]
+    if not len(near):
+        return near
+    every = np.concatenate([sets[j] for j in near.tolist()])
+    spots = np.minimum(np.searchsorted(sets[i], every), sizes[i] - 1)
+    overlap = np.add.reduceat((sets[i][spots] == every).astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+    return near[enough(overlap, sizes[near], sizes[i], percent)]
+
+
+def sliced(df: DataFrame, key: str, most: int) -> DataFrame:
+    """``df`` with a ``slice`` for each row, so that no ``key`` and slice has many more than ``most`` rows.
+
+    Keys that need several slices also get their number, ``slices``, and their smallest ``doc_id``,
+    ``least``; for others both are null.
+    """
+    large = df.groupBy(key).agg(F.min("doc_id").alias("least"), F.ceil(F.count("*") / most).cast("int").alias("slices")).where("slices > 1")
+    return df.join(large, key, "left").withColumn("slice", F.expr("coalesce(pmod(xxhash64(doc_id), slices), 0)"))
+
+
+def join_slices(texts: DataFrame, checked: DataFrame, n: int, percent: int) -> DataFrame:
+    """``doc_id`` and ``component`` of the documents in large groups, from their verified slices.
+
+    ``checked`` names for each document a ``label``: a hub that links reach, or else the smallest
+    document of its part of the slice.  Documents outside the most frequent label of their group
+    are compared with all of the group that has another label.
+    """
+
+    def meet(table: pa.Table) -> pa.Table:
+        sets = shingle_sets(table.column("text").to_pylist(), n, WordHasher())
+        sizes, labels = np.array([len(s) for s in sets]), table.column("label").to_numpy()
+        asks = table.column("asks").to_numpy(zero_copy_only=False)
+        members, found = np.flatnonzero(~asks), set()
+        for i in np.flatnonzero(asks).tolist():
+            found |= {(label, labels[i]) for label in labels[linked(sets, sizes, i, members[labels[members] != labels[i]], percent)].tolist()}
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    members = checked.where("NOT hub")
+    labels = members.groupBy("provisional", "slices", "label").count()
+    apart = labels.groupBy("provisional", "slices").agg(
+        F.max_by("label", F.struct("count", "label")).alias("main"), F.ceil((F.sum("count") - F.max("count")) / SLICE_ROWS).cast("int").alias("blocks"))
+    rows = members.join(apart.where("blocks > 0").drop("slices"), "provisional")
+    told = rows.selectExpr("doc_id", "label", "provisional", "slice", "explode(sequence(0, blocks - 1)) block", "false asks")
+    asking = rows.where("label <> main").selectExpr(
+        "doc_id", "label", "provisional", "explode(sequence(0, slices - 1)) slice", "cast(pmod(xxhash64(doc_id), blocks) as int) block", "true asks")
+    across = texts.join(told.union(asking).hint("shuffle_hash"), "doc_id").groupBy("provisional", "slice", "block").applyInArrow(meet, "a long, b long")
+    roots = components(checked.where("hub").select("doc_id", "label").union(across).toDF("a", "b")).toDF("label", "root")
+    final = members.join(roots, "label", "left").select("doc_id", F.coalesce("root", "label").alias("root"))
+    return final.join(final.groupBy("root").agg(F.min("doc_id").alias("component")), "root").select("doc_id", "component")
+
+
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``.
 
     Two documents link when the overlap of their sets of word ``n``-grams is at least ``percent``
     hundredths of their union; ``component_id`` is the smallest ``doc_id`` that links reach, a
     document's own if none does.  Documents without words link with nothing.  Rows without a
-    ``doc_id`` take no part and have no component.
+    ``doc_id`` take no part and have no component; repeated rows each get theirs.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,9 +197,9 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                     "keys": keys[place[i]].view(np.int64).tolist() if len(s) else [], "counts": counts[place[i]].tobytes() if len(s) else None} for i, s in enumerate(sets)], made)
 
     def survivors(table: pa.Table) -> pa.Table:
-        keys, ids = table.column("key").to_numpy(), table.column("doc_id").to_numpy()
-        order = np.lexsort((ids, keys))
-        edges = np.flatnonzero(np.diff(keys[order]) != 0) + 1
+        keys, parts, ids, least, slices = (table.column(c).to_numpy() for c in ("key", "slice", "doc_id", "least", "slices"))
+        order = np.lexsort((ids, parts, keys))
+        edges = np.flatnonzero((np.diff(keys[order]) != 0) | (np.diff(parts[order]) != 0)) + 1
         a, b, counts = [], [], table.column("counts").to_pylist()
         for own in np.split(order, edges):
             if len(own) > 1:
@@ -148,10 +208,13 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                 moved = np.flatnonzero(root != np.arange(len(own)))
                 a.append(ids[own[moved]])
                 b.append(ids[own[root[moved]]])
+            if slices[own[0]] > 1:  # slices of one bucket count as linked, which can only add work
+                a.append(ids[own])
+                b.append(least[own])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)} if a else {"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
 
     def verify(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
+        table = table.sort_by([("hub", "descending"), ("doc_id", "ascending")])
         sets = shingle_sets(table.column("text").to_pylist(), n, WordHasher())
         sizes = np.array([len(s) for s in sets])
         left = np.arange(len(sets))
@@ -159,18 +222,12 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         def take(i: int) -> np.ndarray:
             nonlocal left
             left = left[left != i]
-            near = left[enough(np.minimum(sizes[left], sizes[i]), sizes[left], sizes[i], percent)]
-            if not len(near):
-                return near
-            every = np.concatenate([sets[j] for j in near.tolist()])
-            spots = np.minimum(np.searchsorted(sets[i], every), sizes[i] - 1)
-            overlap = np.add.reduceat((sets[i][spots] == every).astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
-            found = near[enough(overlap, sizes[near], sizes[i], percent)]
+            found = linked(sets, sizes, i, left, percent)
             left = np.setdiff1d(left, found, assume_unique=True)
             return found
 
-        ids = table.column("doc_id").to_numpy()
-        return pa.table({"class_id": ids, "component": ids[grow(len(sets), take)]})
+        labels = table.column("doc_id").to_numpy()[grow(len(sets), take)]
+        return table.drop_columns("text").append_column("label", pa.array(labels))
 
     made = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("keys", pa.list_(pa.int64())), ("counts", pa.binary())])
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
@@ -178,13 +235,24 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     known = rows.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = settle(known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id")))
     first = known.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    buckets = first.select("doc_id", "counts", F.explode("keys").alias("key"))
+    buckets = sliced(first.select("doc_id", "counts", F.explode("keys").alias("key")), "key", BUCKET_ROWS)
+    buckets = buckets.withColumns({"least": F.coalesce("least", "doc_id"), "slices": F.coalesce("slices", F.lit(1))})
     shards = classes.count() // CLASSES_PER_SHARD + 1
-    pairs = buckets.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")).applyInArrow(survivors, "a long, b long")
+    pairs = buckets.groupBy(F.pmod(F.xxhash64("key", "slice"), F.lit(shards)).alias("shard")).applyInArrow(survivors, "a long, b long")
     groups = components(pairs)
-    groups = groups.union(groups.select("root", "root").distinct()).toDF("doc_id", "provisional")
-    checked = texts.join(groups.hint("shuffle_hash"), "doc_id").groupBy("provisional").applyInArrow(verify, "class_id long, component long")
-    named = classes.join(checked, "class_id", "left").select("set_a", "set_b", F.coalesce("component", "class_id").alias("component_id"))
+    groups = sliced(groups.union(groups.select("root", "root").distinct()).toDF("doc_id", "provisional"), "provisional", SLICE_ROWS)
+    groups = groups.select("doc_id", "provisional", "slice", "slices", F.lit(False).alias("hub"))
+    hubs = groups.where("slices > 1").groupBy("provisional", "slices").agg(
+        F.array_distinct(F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in range(HUBS)])).alias("hubs"))
+    hubs = hubs.withColumn("slice", F.explode(F.expr("sequence(0L, slices - 1L)"))).select(F.explode("hubs").alias("doc_id"), "provisional", "slice", "slices", F.lit(True).alias("hub"))
+    checked = settle(texts.join(groups.union(hubs).hint("shuffle_hash"), "doc_id").groupBy("provisional", "slice").applyInArrow(
+        verify, "doc_id long, provisional long, slice long, slices int, hub boolean, label long"))
+    final = checked.where("slices IS NULL").select("doc_id", F.col("label").alias("component"))
+    large = checked.where("slices > 1")
+    if not large.isEmpty():
+        final = final.union(join_slices(texts, large, n, percent))
+    final = final.groupBy(F.col("doc_id").alias("class_id")).agg(F.min("component").alias("component"))
+    named = classes.join(final, "class_id", "left").select("set_a", "set_b", F.coalesce("component", "class_id").alias("component_id"))
     return rows.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
