@@ -17,12 +17,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremor.llm.common import settle
 from tremor.llm.simhash import WordHasher, mix
 from tremor.operators.components import components
+from tremor.session import cut_lineage
 
 GROUPS = 32
 BANDS, BAND_ROWS = 21, 3
@@ -136,13 +138,14 @@ def sliced(df: DataFrame, key: str, most: int) -> DataFrame:
     """``df`` with a ``slice`` for each row, so that no ``key`` and slice has many more than ``most`` rows.
 
     Keys that need several slices also get their number, ``slices``, and their smallest ``doc_id``,
-    ``least``; for others both are null.
+    ``least``; for others both are null.  Those keys are written first, so that Spark knows their
+    size and only shuffles ``df`` for them when they are many.
     """
     large = df.groupBy(key).agg(F.min("doc_id").alias("least"), F.ceil(F.count("*") / most).cast("int").alias("slices")).where("slices > 1")
-    return df.join(large, key, "left").withColumn("slice", F.expr("coalesce(pmod(xxhash64(doc_id), slices), 0)"))
+    return df.join(cut_lineage(large, "large-keys"), key, "left").withColumn("slice", F.expr("coalesce(pmod(xxhash64(doc_id), slices), 0)"))
 
 
-def join_slices(texts: DataFrame, checked: DataFrame, n: int, percent: int) -> DataFrame:
+def join_slices(checked: DataFrame, n: int, percent: int) -> DataFrame:
     """``doc_id`` and ``component`` of the documents in large groups, from their verified slices.
 
     ``checked`` names for each document a ``label``: a hub that links reach, or else the smallest
@@ -164,10 +167,10 @@ def join_slices(texts: DataFrame, checked: DataFrame, n: int, percent: int) -> D
     apart = labels.groupBy("provisional", "slices").agg(
         F.max_by("label", F.struct("count", "label")).alias("main"), F.ceil((F.sum("count") - F.max("count")) / SLICE_ROWS).cast("int").alias("blocks"))
     rows = members.join(apart.where("blocks > 0").drop("slices"), "provisional")
-    told = rows.selectExpr("doc_id", "label", "provisional", "slice", "explode(sequence(0, blocks - 1)) block", "false asks")
+    told = rows.selectExpr("text", "label", "provisional", "slice", "explode(sequence(0, blocks - 1)) block", "false asks")
     asking = rows.where("label <> main").selectExpr(
-        "doc_id", "label", "provisional", "explode(sequence(0, slices - 1)) slice", "cast(pmod(xxhash64(doc_id), blocks) as int) block", "true asks")
-    across = texts.join(told.union(asking).hint("shuffle_hash"), "doc_id").groupBy("provisional", "slice", "block").applyInArrow(meet, "a long, b long")
+        "text", "label", "provisional", "explode(sequence(0, slices - 1)) slice", "cast(pmod(xxhash64(doc_id), blocks) as int) block", "true asks")
+    across = told.union(asking).groupBy("provisional", "slice", "block").applyInArrow(meet, "a long, b long")
     roots = components(checked.where("hub").select("doc_id", "label").union(across).toDF("a", "b")).toDF("label", "root")
     final = members.join(roots, "label", "left").select("doc_id", F.coalesce("root", "label").alias("root"))
     return final.join(final.groupBy("root").agg(F.min("doc_id").alias("component")), "root").select("doc_id", "component")
@@ -227,7 +230,9 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             return found
 
         labels = table.column("doc_id").to_numpy()[grow(len(sets), take)]
-        return table.drop_columns("text").append_column("label", pa.array(labels))
+        again = pc.and_(pc.is_valid(table["slices"]), pc.invert(table["hub"]))  # these may meet other slices
+        text = pc.if_else(again, table["text"], pa.scalar(None, table["text"].type))
+        return table.drop_columns("text").append_column("label", pa.array(labels)).append_column("text", text)
 
     made = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("keys", pa.list_(pa.int64())), ("counts", pa.binary())])
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
@@ -245,12 +250,12 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     hubs = groups.where("slices > 1").groupBy("provisional", "slices").agg(
         F.array_distinct(F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in range(HUBS)])).alias("hubs"))
     hubs = hubs.withColumn("slice", F.explode(F.expr("sequence(0L, slices - 1L)"))).select(F.explode("hubs").alias("doc_id"), "provisional", "slice", "slices", F.lit(True).alias("hub"))
-    checked = settle(texts.join(groups.union(hubs).hint("shuffle_hash"), "doc_id").groupBy("provisional", "slice").applyInArrow(
-        verify, "doc_id long, provisional long, slice long, slices int, hub boolean, label long"))
+    checked = cut_lineage(texts.join(groups.union(hubs).hint("shuffle_hash"), "doc_id").groupBy("provisional", "slice").applyInArrow(
+        verify, "doc_id long, provisional long, slice long, slices int, hub boolean, label long, text string"), "near-copies")
     final = checked.where("slices IS NULL").select("doc_id", F.col("label").alias("component"))
     large = checked.where("slices > 1")
     if not large.isEmpty():
-        final = final.union(join_slices(texts, large, n, percent))
+        final = final.union(join_slices(large, n, percent))
     final = final.groupBy(F.col("doc_id").alias("class_id")).agg(F.min("component").alias("component"))
     named = classes.join(final, "class_id", "left").select("set_a", "set_b", F.coalesce("component", "class_id").alias("component_id"))
     return rows.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left").select(
