@@ -32,7 +32,7 @@ from tremor.operators.merge import merge_insert_only as _anti, upsert_latest
 from tremor.operators.versions import latest_version
 from tremor.plans.workspace import Workspace
 from tremor.schemas import GOLD_COLUMNS, SILVER_COLUMNS
-from tremor.sources.feed import ReplayTransport, feed_fetch as _fetch
+from tremor.sources.feed import ReplayTransport, feed_day_counts, feed_fetch as _fetch
 from tremor.sources.landing import BronzeZone, read_landed_files, read_landed_window
 from tremor.sources.tables import (
     FEED_FEATURES,
@@ -402,6 +402,54 @@ def daily_load(
     return enrich_into_gold(lake, recent, lake.source(PLACES))
 
 
+def live_day_counts(lake: Workspace, transport, seed, boundary, cap: int) -> DataFrame:
+    """The feed's own event count for each day of ``[seed, boundary)``, asked for now.
+
+    A day whose count the feed does not give counts as full, so it gets a window of its own.
+    """
+    seed, boundary = windows._date(seed), windows._date(boundary)
+    days = lake.spark.range(max(0, (boundary - seed).days)).select(F.date_add(F.lit(seed), F.col("id").cast("int")).alias("day"))
+    counts = feed_day_counts(days, transport).select("day", F.coalesce("n", F.lit(cap)).cast("long").alias("n"))
+    return _materialize(lake, "feed_day_counts", counts)
+
+
+def land_planned_windows(lake: Workspace, day_counts: DataFrame, seed, boundary, cap: int, transport) -> DataFrame:
+    """Plan windows under the feed's cap, fetch and land them; return all rows landed so far."""
+    plan = _materialize(lake, "backfill_plan", windows.plan_capped_windows(day_counts, boundary, seed, cap))
+    requests = plan.select(
+        F.date_format("window_start", "yyyy-MM-dd").alias("starttime"),
+        F.date_format("window_end", "yyyy-MM-dd").alias("endtime"),
+    )
+    queries = replies.feed_requests(requests).filter(F.col("kind") == "query")
+    bronze = BronzeZone(lake.store)
+    land_replies(lake, fetch_into_log(lake, queries, transport, 0), bronze)
+    return bronze.read_current()
+
+
+def first_backfill(
+    spark: SparkSession,
+    places: DataFrame,
+    transport,
+    as_of,
+    seed=windows.DEFAULT_SEED,
+    cap: int = windows.DEFAULT_CAP,
+    store_root: str | None = None,
+) -> DataFrame:
+    """First historical load into an empty store: all events with ``seed <= time < as_of``.
+
+    Asks the feed for its event counts, plans windows under its cap, fetches and lands each,
+    and fills silver and gold.  Returns gold with ``window_start``, the first day of the window
+    that brought the event.  Running it again on the same store adds nothing.
+    """
+    lake = Workspace(spark, None, store_root, "first-backfill")
+    counts = live_day_counts(lake, transport, seed, as_of, cap)
+    landed = land_planned_windows(lake, counts, seed, as_of, cap, transport)
+    merge_new_into_silver(lake, replies.flat_from_feature_text(landed))
+    enrich_into_gold(lake, lake.store.read(SILVER_EVENTS), places)
+    window = landed.groupBy("id").agg(F.min(F.to_date("window_start")).alias("window_start"))
+    return lake.store.read(GOLD_EVENTS).join(window, "id").select(*GOLD_COLUMNS, "window_start")
+
+
 def backfill_load(
     spark: SparkSession,
     root: str,
@@ -414,31 +462,27 @@ def backfill_load(
     """Historical load: plan capped windows up to the boundary, fetch and land them, merge
     every landed file into silver and enrich all of silver into gold.
 
-    The boundary is the earliest stored silver day (``as_of`` when silver is empty).  Day
-    counts come from the latest successful count probe of each day across runs.  Returns
-    the rows appended to gold.
+    The boundary is the earliest stored silver day (``as_of`` when silver is empty).  With a
+    transport, the feed is asked for its event count of each day; without one, the counts are
+    the latest successful probe of each day in the recorded log, which also answers the
+    queries.  Returns the rows appended to gold.
     """
     from tremor.plans.feed import backfill_boundary_of
 
     lake = Workspace(spark, root, store_root, "backfill")
-    log = lake.source(FEED_REPLIES)
-    as_of = windows._date(as_of) if as_of else (latest_query_day(log) or dt.datetime.now(dt.timezone.utc).date())
+    log = lake.source(FEED_REPLIES) if transport is None or lake.has_source(FEED_REPLIES) else None
+    last_day = latest_query_day(log) if as_of is None and log is not None else None
+    as_of = windows._date(as_of) if as_of else (last_day or dt.datetime.now(dt.timezone.utc).date())
     silver = lake.table(SILVER_EVENTS) if lake.adopt(SILVER_EVENTS) else None
     boundary = (
         backfill_boundary_of(silver, as_of).first()["boundary"] if silver is not None else as_of
     )
-    probes = replies.count_probes(log.withColumn("run_id", F.lit(0).cast("long")))
-    plan = windows.plan_capped_windows(windows.day_counts_from_probes(probes), boundary, seed, cap)
-    plan = _materialize(lake, "backfill_plan", plan)
-    requests = plan.select(
-        F.date_format("window_start", "yyyy-MM-dd").alias("starttime"),
-        F.date_format("window_end", "yyyy-MM-dd").alias("endtime"),
-    )
-    queries = replies.feed_requests(requests).filter(F.col("kind") == "query")
-    fetched = fetch_into_log(lake, queries, transport or ReplayTransport(log), 0)
-    bronze = BronzeZone(lake.store)
-    land_replies(lake, fetched, bronze)
-    landed_now = replies.flat_from_feature_text(bronze.read_current())
+    if transport is None:
+        probes = replies.count_probes(log.withColumn("run_id", F.lit(0).cast("long")))
+        counts, transport = windows.day_counts_from_probes(probes), ReplayTransport(log)
+    else:
+        counts = live_day_counts(lake, transport, seed, boundary, cap)
+    landed_now = replies.flat_from_feature_text(land_planned_windows(lake, counts, seed, boundary, cap, transport))
     landed_before = flatten_features(lake.source(FEED_FEATURES))
     merge_new_into_silver(lake, landed_before.unionByName(landed_now))
     return enrich_into_gold(lake, lake.store.read(SILVER_EVENTS), lake.source(PLACES))

@@ -17,7 +17,9 @@ from tremor.sources.tables import read_table, table_exists, table_path
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, root: str, store_root: str | None = None, purpose: str = "job"):
+    """Input tables and store of one job; ``root`` is None for jobs that start from a feed alone."""
+
+    def __init__(self, spark: SparkSession, root: str | None, store_root: str | None = None, purpose: str = "job"):
         self.spark = spark
         self.root = root
         self.store = TableStore(spark, store_root or scratch_root(spark, purpose))
@@ -27,7 +29,7 @@ class Workspace:
         return read_table(self.spark, self.root, name)
 
     def has_source(self, name: str) -> bool:
-        return table_exists(self.spark, table_path(self.root, name))
+        return self.root is not None and table_exists(self.spark, table_path(self.root, name))
 
     def table(self, name: str) -> DataFrame:
         """The stored table: the store's current version, else the input folder's copy."""
