@@ -80,9 +80,10 @@ def test_lines_stay_in_their_first_document(docs, texts, empty):
     assert drop_repeated_lines(empty).count() == 0
 
 
-@pytest.mark.parametrize("batch_bytes", [1 << 12, 1 << 22])
-def test_bytes_of_earlier_strings_go(docs, texts, empty, monkeypatch, batch_bytes):
+@pytest.mark.parametrize("batch_bytes, shared_pieces", [(1 << 12, 1000), (1 << 22, 1000), (1 << 12, 3), (1 << 22, 3)])
+def test_bytes_of_earlier_strings_go(docs, texts, empty, monkeypatch, batch_bytes, shared_pieces):
     monkeypatch.setattr(passages, "BATCH_BYTES", batch_bytes)
+    monkeypatch.setattr(passages, "SHARED_PIECES", shared_pieces)
     bodies, first = {i: (t or "").encode() for i, t in texts.items()}, {}
     for i, body in bodies.items():
         for at in range(len(body) - 49):
@@ -95,9 +96,10 @@ def test_bytes_of_earlier_strings_go(docs, texts, empty, monkeypatch, batch_byte
     assert remove_earlier_strings(empty).count() == 0
 
 
-@pytest.mark.parametrize("batch_bytes", [1 << 12, 1 << 22])
-def test_words_of_repeated_passages_go(docs, texts, monkeypatch, batch_bytes):
+@pytest.mark.parametrize("batch_bytes, shared_pieces", [(1 << 12, 1000), (1 << 22, 1000), (1 << 12, 3), (1 << 22, 3)])
+def test_words_of_repeated_passages_go(docs, texts, monkeypatch, batch_bytes, shared_pieces):
     monkeypatch.setattr(passages, "BATCH_BYTES", batch_bytes)
+    monkeypatch.setattr(passages, "SHARED_PIECES", shared_pieces)
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in texts.items()}
     seen = Counter(tuple(w[a : a + 35]) for w in words.values() for a in range(len(w) - 34))
     got = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
@@ -106,6 +108,27 @@ def test_words_of_repeated_passages_go(docs, texts, monkeypatch, batch_bytes):
         assert (got[i].kept, got[i].n_words, got[i].n_removed) == (" ".join(w for w, g in zip(own, gone) if not g), len(own), gone.sum())
 
 
+def test_no_shard_takes_all_pieces_of_a_common_passage(spark, monkeypatch):
+    """Passages around one that all documents share are dealt one by one, and the right ones go."""
+    rng = np.random.default_rng(5)
+    text = lambda n: " ".join(f"w{i}" for i in rng.integers(0, 10**6, n))
+    common = text(60)
+    docs = spark.createDataFrame([(i, f"{text(40)} {common} {text(40)}") for i in range(300)], "doc_id long, text string")
+    monkeypatch.setattr(passages, "SHARED_PIECES", 100)
+    together = spark.sparkContext.accumulator(0)  # pieces of the most common anchor, summed over shards
+
+    def remove(docs, read, judge, *rest, **options):
+        def counted(data, sizes, owners, anchors):
+            together.add(int(np.unique(anchors, return_counts=True)[1].max()))
+            return judge(data, sizes, owners, anchors)
+
+        return passages.remove_repeats(docs, read, counted, *rest, **options)
+
+    monkeypatch.setattr("tremor.llm.word_repeats.remove_repeats", remove)
+    assert {r.n_removed for r in remove_repeated_passages(docs).collect()} == {60}
+    assert together.value <= 100
+
+
 def groups_by_all_pairs(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     """For each document the size of its set of 4-word shingles, and the smallest one that links reach."""
     sets = {}

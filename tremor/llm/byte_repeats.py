@@ -138,4 +138,4 @@ def remove_earlier_strings(docs: DataFrame, width: int = 50) -> DataFrame:
         return pa.array([kept[a:b] for a, b in zip(edges, edges[1:])], pa.binary())
 
     bodies = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
-    return remove_repeats(bodies, read_bytes, judge, cut, "binary", width, GRAM).withColumnRenamed("n_symbols", "n_bytes")
+    return remove_repeats(bodies, read_bytes, judge, cut, "binary", width, GRAM, first_stays=True).withColumnRenamed("n_symbols", "n_bytes")

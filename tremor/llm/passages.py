@@ -11,6 +11,10 @@ hundred symbols.  The steps, each a grouped job over bounded groups:
 4. a shard holds every occurrence of its passages, and its index finds the repeated ones;
 5. batches remove what the shards found.
 
+An anchor that very many documents share would fill one shard.  Its passages go to shards one by
+one instead, each by a digest of its own symbols, and a batch sends equal ones once.  No shard then
+gets more of a passage than there are batches.
+
 Documents are shuffled once, to their batches.
 """
 
@@ -34,6 +38,8 @@ POSITION_BITS = np.uint64(24)
 LAST = np.iinfo(np.int64).max
 #: Passages in a piece, at most; only texts that repeat themselves come near.
 LONGEST = 64
+#: Pieces of one anchor that a shard takes; with more, each passage is dealt by its own symbols.
+SHARED_PIECES = 1000
 
 
 @dataclass
@@ -102,6 +108,32 @@ def split(values: np.ndarray, groups: int) -> Iterator[tuple[int, np.ndarray]]:
         yield int(of[order[a]]), order[a:b]
 
 
+def digests(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Two independent 64-bit hashes of the ``width`` symbols from each start, read eight bytes at a time."""
+    step = 8 // data.itemsize
+    words = np.ndarray((max(len(data) - step + 1, 0),), np.uint64, np.ascontiguousarray(data), 0, (data.itemsize,))
+    out = np.zeros((len(starts), 2), np.uint64)
+    for at in [*range(0, width - step, step), width - step]:
+        own = words[starts + at]
+        for i in range(2):
+            out[:, i] = mix(out[:, i] + own, 31 + i)
+    return out
+
+
+def compare(keys: np.ndarray, owners: np.ndarray, first_stays: bool) -> tuple[np.ndarray, np.ndarray]:
+    """For each passage, the first one with its digest in the smallest document, and whether it goes.
+
+    It goes if a smaller document holds it, or without ``first_stays`` if it occurs more than once.
+    """
+    order = np.lexsort((owners, keys[:, 1], keys[:, 0]))
+    new = np.flatnonzero(np.append(True, (np.diff(keys[order], axis=0) != 0).any(1))[: len(order)])
+    copies = np.diff(np.append(new, len(order)))
+    first, gone = np.empty(len(order), np.int64), np.empty(len(order), bool)
+    first[order] = np.repeat(order[new], copies)
+    gone[order] = np.repeat(copies > 1, copies)
+    return first, owners > owners[first] if first_stays else gone
+
+
 @dataclass
 class Symbols:
     """The documents of a batch end to end, and how to hash and ship their symbols."""
@@ -111,14 +143,17 @@ class Symbols:
     hashes: Callable[[int, int], np.ndarray]
 
 
+#: What shards get: pieces with their symbols, single passages with digests, and runs of passages that go anyway.
+PIECE_COLUMNS = ("starts", "sizes", "owners", "anchors", "symbols", "digests", "firsts", "lasts", "alike")
 Reader = Callable[[list], Symbols]
 #: From shipped symbols, and the length, document and anchor of each piece, to whether each passage goes.
 Judge = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def remove_repeats(docs: DataFrame, read: Reader, judge: Judge, cut: Callable[[list, Symbols, np.ndarray, np.ndarray], pa.Array], kept_type: str, width: int, gram: int) -> DataFrame:
+def remove_repeats(docs: DataFrame, read: Reader, judge: Judge, cut: Callable[[list, Symbols, np.ndarray, np.ndarray], pa.Array], kept_type: str, width: int, gram: int, first_stays: bool) -> DataFrame:
     """Removes what ``judge`` condemns from the column ``body`` of ``docs``.
 
+    ``first_stays`` tells that it condemns passages of earlier documents, not all that occur twice.
     Returns ``doc_id``, ``n_symbols``, ``n_removed``, ``n_spans`` (maximal removed runs) and
     ``kept``, which ``cut`` makes of the bodies, the mask of symbols that stay, and how many of them
     stay up to the end of each document.
@@ -138,61 +173,90 @@ def remove_repeats(docs: DataFrame, read: Reader, judge: Judge, cut: Callable[[l
 
     def send_anchors(table: pa.Table) -> pa.Table:
         batch = table.column("batch")[0].as_py()
-        anchors = pieces_of(load(table)[2]).anchors
-        rows = [(bucket, batch, anchors[own].tobytes()) for bucket, own in split(anchors, groups)]
-        return pa.table(dict(zip(("bucket", "batch", "anchors"), map(list, zip(*rows)))) if rows else {"bucket": [], "batch": [], "anchors": []},
-                        schema=pa.schema([("bucket", pa.int32()), ("batch", pa.int32()), ("anchors", pa.binary())]))
+        anchors, counts = np.unique(pieces_of(load(table)[2]).anchors, return_counts=True)
+        rows = [(bucket, batch, anchors[own].tobytes(), counts[own].astype(np.uint32).tobytes()) for bucket, own in split(anchors, groups)]
+        schema = pa.schema([("bucket", pa.int32()), ("batch", pa.int32()), ("anchors", pa.binary()), ("counts", pa.binary())])
+        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema) if rows else schema.empty_table()
 
     def find_repeated(table: pa.Table) -> pa.Table:
+        """For each anchor a bit that tells whether it is repeated, and then one for each that tells whether it has too many pieces."""
         sent = [np.frombuffer(x, np.uint64) for x in table.column("anchors").to_pylist()]
-        every = np.concatenate(sent)
-        order = np.argsort(every)
-        same = np.diff(every[order]) == 0
-        repeated = np.zeros(len(every), bool)
-        repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-        bits = [np.packbits(x).tobytes() for x in np.split(repeated, np.cumsum([len(x) for x in sent])[:-1])]
+        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()])
+        _, number = np.unique(np.concatenate(sent), return_inverse=True)
+        total = np.bincount(number, counts)[number]
+        parts = np.split(total, np.cumsum([len(x) for x in sent])[:-1])
+        bits = [np.packbits(np.concatenate((x > 1, x > SHARED_PIECES))).tobytes() for x in parts]
         return pa.table({"batch": table.column("batch"), "bucket": table.column("bucket"), "bits": pa.array(bits, pa.binary())})
 
     def send_pieces(table: pa.Table, flags: pa.Table) -> pa.Table:
-        schema = pa.schema([("shard", pa.int32()), ("batch", pa.int32()), *((n, pa.binary()) for n in ("starts", "sizes", "owners", "anchors", "symbols"))])
+        schema = pa.schema([("shard", pa.int32()), ("batch", pa.int32()), *((n, pa.binary()) for n in PIECE_COLUMNS)])
         if not table.num_rows or not flags.num_rows:
             return schema.empty_table()
+        batch = table.column("batch")[0].as_py()
         table, _, symbols = load(table)
         ids = np.array([LAST if x is None else x for x in table.column("doc_id").to_pylist()], np.int64)
+        ends = np.cumsum(symbols.lengths)
         found, wanted = pieces_of(symbols), dict(zip(flags.column("bucket").to_pylist(), flags.column("bits").to_pylist()))
-        repeated = found.again.copy()
-        for bucket, own in split(found.anchors, groups):
-            repeated[own] |= np.unpackbits(np.frombuffer(wanted[bucket], np.uint8), count=len(own)).astype(bool)
-        chosen = np.flatnonzero(repeated)
+        anchors, number = np.unique(found.anchors, return_inverse=True)
+        repeated, crowded = np.zeros((2, len(anchors)), bool)
+        for bucket, own in split(anchors, groups):
+            repeated[own], crowded[own] = np.unpackbits(np.frombuffer(wanted[bucket], np.uint8), count=2 * len(own)).astype(bool).reshape(2, -1)
+        chosen = np.flatnonzero((repeated[number] | found.again) & ~crowded[number])
         starts, sizes = found.starts[chosen], found.counts[chosen] + width - 1
-        owners = ids[np.searchsorted(np.cumsum(symbols.lengths), starts, "right")]
-        rows = [(shard, table.column("batch")[0].as_py(), starts[own].astype(np.uint32).tobytes(), sizes[own].astype(np.uint16).tobytes(), owners[own].tobytes(), found.anchors[chosen[own]].astype(np.uint32).tobytes(),
-                 symbols.data[ranges(starts[own], sizes[own])].tobytes()) for shard, own in split(found.anchors[chosen], shards)]
-        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema) if rows else schema.empty_table()
+        owners = ids[np.searchsorted(ends, starts, "right")]
+        rows = [{"shard": shard, "starts": starts[own].astype(np.uint32), "sizes": sizes[own].astype(np.uint16), "owners": owners[own], "anchors": found.anchors[chosen[own]].astype(np.uint32),
+                 "symbols": symbols.data[ranges(starts[own], sizes[own])]} for shard, own in split(found.anchors[chosen], shards)]
+        single = np.flatnonzero(crowded[number])
+        if len(single):
+            spots = ranges(found.starts[single], found.counts[single])
+            keys, owners = digests(symbols.data, spots, width), ids[np.searchsorted(ends, spots, "right")]
+            first, gone = compare(keys, owners, first_stays)
+            itself = first == np.arange(len(first))
+            sent, alike = np.flatnonzero(itself), np.flatnonzero(~itself & ~gone)
+            rows += [{"shard": shard, "starts": spots[sent[own]].astype(np.uint32), "owners": owners[sent[own]], "digests": keys[sent[own]]} for shard, own in split(keys[sent, 0], shards)]
+            firsts, lasts = runs(np.sort(spots[gone]))
+            rows.append({"shard": batch % shards, "firsts": firsts.astype(np.uint32), "lasts": lasts.astype(np.uint32), "alike": np.stack((spots[first[alike]], spots[alike])).astype(np.uint32)})
+        return pa.Table.from_pylist([{"batch": batch} | {k: v if k == "shard" else v.tobytes() for k, v in row.items()} for row in rows], schema)
 
     def judge_shard(table: pa.Table) -> pa.Table:
-        column = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-        starts, sizes = column("starts", np.uint32), np.concatenate(column("sizes", np.uint16)).astype(np.int64)
-        symbols = b"".join(table.column("symbols").to_pylist())
-        condemned = judge(np.frombuffer(symbols, np.uint8), sizes, np.concatenate(column("owners", np.int64)), np.concatenate(column("anchors", np.uint32)))
-        counts = sizes - width + 1
-        edges = np.concatenate(([0], np.cumsum(counts)))
-        firsts, lasts, at = [], [], 0
-        for own in starts:
-            low, high = edges[at], edges[at + len(own)]
-            first, last = runs(np.sort(ranges(own.astype(np.int64), counts[at : at + len(own)])[condemned[low:high]]))
-            firsts.append(first.astype(np.uint32).tobytes())
-            lasts.append(last.astype(np.uint32).tobytes())
-            at += len(own)
-        return pa.table({"batch": table.column("batch"), "firsts": pa.array(firsts, pa.binary()), "lasts": pa.array(lasts, pa.binary())})
+        """Besides pieces and single passages, a shard passes on what batches know by themselves."""
+        column = lambda rows, name, kind: [np.frombuffer(x, kind) for x in rows.column(name).to_pylist()]
+        known, pieces, single = (table.filter(pc.is_valid(table.column(c))) for c in ("firsts", "sizes", "digests"))
+        out = [known.select(["batch", "firsts", "lasts", "alike"])]
+
+        def tell(rows: pa.Table, hits: list[np.ndarray]) -> None:
+            firsts, lasts = zip(*(runs(np.sort(x.astype(np.int64))) for x in hits))
+            made = [rows.column("batch").combine_chunks(), *(pa.array([x.astype(np.uint32).tobytes() for x in side], pa.binary()) for side in (firsts, lasts)), pa.nulls(len(hits), pa.binary())]
+            out.append(pa.Table.from_arrays(made, schema=out[0].schema))
+
+        if pieces.num_rows:
+            starts, sizes = column(pieces, "starts", np.uint32), np.concatenate(column(pieces, "sizes", np.uint16)).astype(np.int64)
+            symbols = b"".join(pieces.column("symbols").to_pylist())
+            condemned = judge(np.frombuffer(symbols, np.uint8), sizes, np.concatenate(column(pieces, "owners", np.int64)), np.concatenate(column(pieces, "anchors", np.uint32)))
+            counts = sizes - width + 1
+            edges, at, hits = np.concatenate(([0], np.cumsum(counts))), 0, []
+            for own in starts:
+                hits.append(ranges(own.astype(np.int64), counts[at : at + len(own)])[condemned[edges[at] : edges[at + len(own)]]])
+                at += len(own)
+            tell(pieces, hits)
+        if single.num_rows:
+            starts = column(single, "starts", np.uint32)
+            _, gone = compare(np.concatenate(column(single, "digests", np.uint64)).reshape(-1, 2), np.concatenate(column(single, "owners", np.int64)), first_stays)
+            tell(single, [own[mask] for own, mask in zip(starts, np.split(gone, np.cumsum([len(x) for x in starts])[:-1]))])
+        return pa.concat_tables(out)
 
     def finish(table: pa.Table, found: pa.Table) -> pa.Table:
         table, bodies, symbols = load(table)
         change = np.zeros(len(symbols.data) + 1, np.int32)
         for first, last in zip(found.column("firsts").to_pylist(), found.column("lasts").to_pylist()):
             np.add.at(change, np.frombuffer(first, np.uint32), 1)
-            np.add.at(change, np.frombuffer(last, np.uint32).astype(np.int64) + width, -1)
-        gone = np.cumsum(change[:-1]) > 0
+            np.add.at(change, np.frombuffer(last, np.uint32).astype(np.int64) + 1, -1)
+        hit = np.cumsum(change[:-1]) > 0  # passages that go, by their start
+        for pairs in found.column("alike").drop_null().to_pylist():
+            first, other = np.frombuffer(pairs, np.uint32).reshape(2, -1)
+            hit[other] |= hit[first]
+        hits = np.cumsum(hit, dtype=np.int32)
+        gone = hits > np.concatenate((np.zeros(width, np.int32), hits))[: len(hits)]
         ends = np.cumsum(symbols.lengths)
         begins = ends - symbols.lengths
         opens = gone & ~np.concatenate(([False], gone[:-1]))
@@ -201,8 +265,8 @@ def remove_repeats(docs: DataFrame, read: Reader, judge: Judge, cut: Callable[[l
         return pa.table({"doc_id": table.column("doc_id"), "n_symbols": pa.array(symbols.lengths, pa.int64()), "n_removed": pa.array(per_doc(gone), pa.int64()),
                          "n_spans": pa.array(per_doc(opens), pa.int64()), "kept": cut(bodies, symbols, ~gone, np.cumsum(per_doc(~gone)))})
 
-    anchors = batched.groupBy("batch").applyInArrow(send_anchors, "bucket int, batch int, anchors binary")
+    anchors = batched.groupBy("batch").applyInArrow(send_anchors, "bucket int, batch int, anchors binary, counts binary")
     flags = anchors.groupBy("bucket").applyInArrow(find_repeated, "batch int, bucket int, bits binary")
-    pieces = batched.groupBy("batch").cogroup(flags.groupBy("batch")).applyInArrow(send_pieces, "shard int, batch int, starts binary, sizes binary, owners binary, anchors binary, symbols binary")
-    found = pieces.groupBy("shard").applyInArrow(judge_shard, "batch int, firsts binary, lasts binary")
+    pieces = batched.groupBy("batch").cogroup(flags.groupBy("batch")).applyInArrow(send_pieces, ", ".join(["shard int", "batch int", *(f"{c} binary" for c in PIECE_COLUMNS)]))
+    found = pieces.groupBy("shard").applyInArrow(judge_shard, "batch int, firsts binary, lasts binary, alike binary")
     return batched.groupBy("batch").cogroup(found.groupBy("batch")).applyInArrow(finish, f"doc_id long, n_symbols long, n_removed long, n_spans long, kept {kept_type}")

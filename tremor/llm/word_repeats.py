@@ -113,4 +113,4 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
         return pa.array([b" ".join(compress(body.split(), mask[a:b])) for body, a, b in zip(bodies, edges, edges[1:])], pa.binary()).cast(pa.string())
 
     bodies = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
-    return remove_repeats(bodies, read_words, judge, cut, "string", width, GRAM).withColumnRenamed("n_symbols", "n_words")
+    return remove_repeats(bodies, read_words, judge, cut, "string", width, GRAM, first_stays=False).withColumnRenamed("n_symbols", "n_words")
