@@ -19,7 +19,7 @@ from tremor.llm.line_dedup import drop_repeated_lines
 from tremor.llm.mixing import mix_sources, mixed_documents
 from tremor.llm.near_copies import keep_one, near_copies
 from tremor.llm.packing import fill, pack
-from tremor.llm.pseudonyms import DAYS, permute, pseudonymise
+from tremor.llm.pseudonyms import DAYS, LATE_DAYS, permute, pseudonymise
 from tremor.llm.simhash import add_fingerprints, edit_sensitivity, within_radius
 from tremor.llm.topk import search_embeddings
 from tremor.llm.toxicity import fit_and_score
@@ -257,6 +257,26 @@ def test_pseudonyms_keep_their_format(spark):
     assert spark.range(DAYS[0] * DAYS[1]).select(permute(F.col("id"), *DAYS, "k", "t").alias("v")).agg(F.countDistinct("v"), F.max("v")).first() == (73050, 73049)
 
 
+def test_common_forms_of_phone_numbers_and_dates_are_replaced(spark):
+    # All values are made up for this test.
+    phones = ["+15551234567", "555.123.4567", "555 123 4567", "+49 151 12345678", "+1.555.123.4567", "+33 1 23 45 67 89", "(555) 123 4567", "1-555-123-4567", "555-123-4567", "+1 555 123 4567"]
+    dates = ["12/25/2024", "5/3/2024", "2/25/2024", "25/12/2024", "5.3.2024", "2024-12-25"]
+    values = phones + dates
+    got = [r.text for r in pseudonymise(spark.createDataFrame([(i, f"on {v}, ok") for i, v in enumerate(values)], "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    new = [re.fullmatch(r"on (.+), ok", text)[1] for text in got]
+    assert all(a != b for a, b in zip(values, new))
+    assert [re.sub(r"\d", "0", v) for v in phones] == [re.sub(r"\d", "0", v) for v in new[: len(phones)]]
+    assert new[0].startswith("+1") and new[3].startswith("+49 ") and len({re.sub(r"\D", "", v)[-10:] for v in (new[0], new[1], new[2], *new[7:10])}) == 1
+    assert all(re.fullmatch(r"\d+([/.-])\d+\1\d+", v) for v in new[len(phones) :])
+
+
+def test_month_first_dates_stay_different(spark):
+    days = spark.range(DAYS[0] * DAYS[1]).selectExpr("id doc_id", "date_add(date'1900-01-01', cast(id as int)) day").where("day(day) > 12")
+    got = pseudonymise(days.selectExpr("doc_id", "date_format(day, 'MM/dd/yyyy') text"), "key")
+    right = F.col("text").rlike(r"^\d\d/(1[3-9]|[23]\d)/(19\d\d|20\d\d|2100)$") & F.try_to_timestamp("text", F.lit("MM/dd/yyyy")).isNotNull()
+    assert got.agg(F.countDistinct("text"), F.count_if(right)).first() == (days.count(),) * 2 == (LATE_DAYS[0] * LATE_DAYS[1] - 1,) * 2
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))

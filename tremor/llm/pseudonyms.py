@@ -16,15 +16,26 @@ ROUNDS = 8
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d)"
-DATE = r"(?<![\d/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d/[01]\d/(?:19|20)\d\d|[0-3]\d\.[01]\d\.(?:19|20)\d\d)(?![\d/-]|\.\d)"
+DATE = r"(?<![\d/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]?\d/[0-3]?\d/(?:19|20)\d\d|[0-3]?\d\.[01]?\d\.(?:19|20)\d\d)(?![\d/-]|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-PHONE = r"\+\d{1,3}[ .-]?\(\d{1,4}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ -]\d{2,4}){2,4}(?!\d|\.\d)|(?<![\d(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
+PHONE = "|".join((
+    r"\+\d{1,3}[ .-]?\(\d{1,4}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    r"\+[1-9]\d{7,14}(?!\d)",
+    r"\+\d{1,3}(?:[ .-]\d{1,4}){0,2}[ .-]\d{5,10}(?!\d)",
+    r"\+\d{1,3}(?:[ .-]\d)?(?:[ .-]\d{2,4}){2,4}(?!\d|\.\d)",
+    r"(?<![\d(])\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)",
+    r"(?<!\d)(?<!\d[.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d|[.-]\d)",
+))
+#: What stays of a phone number.  No country code is the beginning of another, so none needs a separator.
+COUNTRY = r"^(?:\+\d{1,3}(?=[ .(-])[ .-]?|\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|1[ .-])"
 CARD = r"(?<!\d)(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)"
 #: Numbers are only tried where a digit, a plus or a bracket stands.
 VALUE = f"(?=[0-9+(])(?:{'|'.join((ADDRESS, DATE, SOCIAL, PHONE, CARD))})|{EMAIL}"
 
 #: Days from 1900-01-01 to 2100-01-01, as a product of two near-equal parts of the range.
 DAYS = (150, 487)
+#: Days after the 12th of a month, from 1900-01-13 to 2100-01-13.  With slashes only month-first dates name them.
+LATE_DAYS = (177, 250)
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -84,12 +95,29 @@ def _card(found: Column, key: str) -> Column:
         lambda payload: F.when(luhn_digit(payload) == F.right(digits, F.lit(1)), hide(payload)).otherwise(found)))
 
 
+def _late_date(found: Column, form: Column, key: str) -> Column:
+    """A month-first date after the 12th becomes another one, so it never equals a day-first pseudonym."""
+    start = F.to_date(F.lit("1900-01-01"))
+    skipped = lambda month: F.datediff(F.add_months(start, month), start) - 12 * month  # late days before a month
+    number = lambda date: F.datediff(date, start) - 12 * ((F.year(date) - 1900) * 12 + F.month(date))
+    # A month has 18.4375 late days on average; the estimate is at most one month off.
+    month = lambda n: bind(F.floor(n / 18.4375).cast("int"), lambda m: m - 1 + (skipped(m) <= n).cast("int") + (skipped(m + 1) <= n).cast("int"))
+    back = lambda n: bind(month(n), lambda m: F.date_add(F.add_months(start, m), (12 + n - skipped(m)).cast("int")))
+    date = F.try_to_timestamp(found, form).cast("date")
+    return F.call_function("date_format", bind(permute(bind(date, number).cast("long"), *LATE_DAYS, key, "late date"), back), form)
+
+
 def _date(found: Column, key: str) -> Column:
-    """The pattern of a date follows from where its first separator stands."""
+    """The pattern of a date follows from its separator and the digits before it.
+
+    Dates with slashes are read day first where that is possible, and else month first.
+    """
     start = F.to_date(F.lit("1900-01-01"))
-    form = F.when(found.contains("/"), "dd/MM/yyyy").when(found.contains("."), "dd.MM.yyyy").otherwise("yyyy-MM-dd")
+    either = lambda short, long: F.when(found.rlike(r"^\d\d\D\d\d\D"), long).otherwise(short)
+    form = F.when(found.contains("/"), either("d/M/yyyy", "dd/MM/yyyy")).when(found.contains("."), either("d.M.yyyy", "dd.MM.yyyy")).otherwise("yyyy-MM-dd")
     day = F.datediff(F.try_to_timestamp(found, form).cast("date"), start).cast("long")
-    return F.coalesce(F.call_function("date_format", F.date_add(start, permute(day, *DAYS, key, "date").cast("int")), form), found)
+    return F.coalesce(F.call_function("date_format", F.date_add(start, permute(day, *DAYS, key, "date").cast("int")), form),
+                      F.when(found.contains("/"), _late_date(found, either("M/d/yyyy", "MM/dd/yyyy"), key)), found)
 
 
 def _address(found: Column, key: str) -> Column:
@@ -111,7 +139,7 @@ def _social(found: Column, key: str) -> Column:
 
 def _phone(found: Column, key: str) -> Column:
     """The country code stays; the digits after it change."""
-    code = F.regexp_extract(found, r"^\+\d{1,3}(?=[ .(-])[ .-]?", 0)
+    code = F.regexp_extract(found, COUNTRY, 0)
     return bind(code, lambda c: F.concat(c, bind(F.substring(found, F.length(c) + 1, F.length(found)), lambda rest: refill(
         rest, permute_digits(F.regexp_replace(rest, r"\D", ""), key, "phone")))))
 
@@ -132,9 +160,10 @@ def pseudonym(found: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal values in ``text`` replaced; adds ``n_replaced``.
 
-    Card numbers must pass their check digit, dates must exist and lie in 1900 to 2099, and
-    social security numbers must be assignable; other numbers stay.  Phone numbers keep their
-    country code and mail addresses their domain.  A null text stays null with 0 replaced.
+    Card numbers must pass their check digit, dates must exist, lie in 1900 to 2099 and name the
+    year in full, phone numbers need a plus or groups of 3, 3 and 4 digits, and social security
+    numbers must be assignable; other numbers stay.  Phone numbers keep their country code and mail
+    addresses their domain.  A null text stays null with 0 replaced.
     Other columns stay; one named ``n_replaced`` is replaced.
     """
     found = F.regexp_extract_all("text", F.lit(f"({VALUE})"), F.lit(1))
