@@ -18,7 +18,7 @@ from tremor.llm.byte_repeats import remove_earlier_strings
 from tremor.llm.line_dedup import drop_repeated_lines
 from tremor.llm.mixing import mix_sources, mixed_documents
 from tremor.llm.near_copies import keep_one, near_copies
-from tremor.llm.packing import fill, pack
+from tremor.llm.packing import encoder, fill, pack
 from tremor.llm.pseudonyms import DAYS, LATE_DAYS, permute, pseudonymise
 from tremor.llm.simhash import add_fingerprints, edit_sensitivity, within_radius
 from tremor.llm.topk import search_embeddings
@@ -206,6 +206,17 @@ def test_packing_loses_no_token(docs, texts, empty):
     assert pack(empty).count() == 0
 
 
+def test_added_tokens_in_a_text_are_one_id():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    encode, tokenizer = encoder(folder), Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    # Made-up texts that spell out the token.
+    for text, times in [("one <|endoftext|> two", 1), ("<|endoftext|>", 1), ("one<|endoftext|>\n\ntwo  <|endoftext|>" + " " * 1200, 2), ("one <|endoftext| > two", 0)]:
+        ids = np.frombuffer(encode(text), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids and ids.count(50256) == times
+
+
 def test_fill_leaves_no_gap():
     lengths = np.random.default_rng(1).integers(1, 64, 500).tolist()
     placed = fill(lengths, 64)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 import re
 import zlib
@@ -37,12 +38,15 @@ def encoder(folder: str) -> Callable[[str], bytes]:
 
     Ids equal those of the JSON vocabulary of the same name.  A token holds at most the one space
     before it, so where single spaces separate words, each word is encoded once and remembered.
+    Where a text spells out an added token, such as <|endoftext|>, that is one id.
     """
     import tiktoken
     from tokenizers import Tokenizer
 
     with open(os.path.join(folder, f"{VOCABULARY}.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    with open(os.path.join(folder, f"{VOCABULARY}.json"), encoding="utf-8") as vocabulary:
+        added = [token["content"] for token in json.load(vocabulary)["added_tokens"]]
     ordinary = tiktoken.Encoding(VOCABULARY, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     pack = lambda ids: np.array(ids, "<u4").tobytes()
     long_gap = re.compile(r"\s{1000}")
@@ -59,10 +63,9 @@ def encoder(folder: str) -> Callable[[str], bytes]:
     memo, slow = Memo(), []
 
     def encode(text: str) -> bytes:
-        if long_gap.search(text):
+        if long_gap.search(text) or any(token in text for token in added):
             if not slow:
                 slow.append(Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json")))
-                slow[0].encode_special_tokens = True
             return pack(slow[0].encode(text, add_special_tokens=False).ids)
         if "  " in text or text[-1:].isspace():
             return pack(ordinary(text))
