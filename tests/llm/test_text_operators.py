@@ -226,6 +226,17 @@ def test_fill_leaves_no_gap():
     assert sum(totals.values()) == sum(lengths) and all(n & (n - 1) == 0 and n <= 64 for n in totals.values())
 
 
+def test_fill_cuts_only_what_fits_nowhere():
+    lengths = np.random.default_rng(2).integers(1, 700, 3000).tolist()
+    placed = fill(lengths, 1024)
+    rooms = Counter()
+    for _, _, length, at in placed:
+        rooms[at] += length
+    for piece, start, length, at in placed:
+        assert start + length == lengths[piece] or max(rooms.values()) < lengths[piece] - start
+        rooms[at] -= length
+
+
 def test_fingerprints_follow_the_text(docs, texts, empty):
     order = sorted(texts, reverse=True)
     got = {r.doc_id: r for r in edit_sensitivity(docs).collect()}

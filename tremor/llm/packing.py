@@ -2,14 +2,13 @@
 
 Every stretch of a document as long as a sequence fills one of its own.  The tails are pooled
 and dealt out in descending length, each to the sequence that is cheapest so far and has room;
-cost is linear in tokens plus quadratic in the length of each piece, as attention is.  A pool's
-last tokens form sequences whose lengths are powers of two, so nothing needs padding.
+cost is linear in tokens plus quadratic in the length of each piece, as attention is.  What a
+pool has beyond whole sequences forms some whose lengths are powers of two, so nothing needs padding.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
 import json
 import os
 import re
@@ -28,8 +27,6 @@ MEMO_WORDS = 400_000
 #: Token id that ends each document.
 END = 0
 POOL_TOKENS = 1 << 21
-#: Cheapest sequences looked at for one with room before a piece is cut.
-REACH = 16
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -78,36 +75,23 @@ def encoder(folder: str) -> Callable[[str], bytes]:
 def fill(lengths: list[int], size: int) -> list[tuple[int, int, int, int]]:
     """Deals pieces of the given lengths, longest first, over sequences without leaving gaps.
 
-    Returns (piece, start in it, length, sequence) in the order of their places.
+    A piece is only cut where no sequence has room for what is left of it.  Returns (piece, start
+    in it, length, sequence) in the order of their places.
     """
     total, placed = sum(lengths), []
-    order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
-    rooms = [size] * (total // size)
-    open_ones = [(0, s) for s in range(len(rooms))]
-    rest = [1 << n for n in range(size.bit_length(), -1, -1) if (total % size) >> n & 1]
-    for piece in order:
+    rooms = np.array([size] * (total // size) + [1 << n for n in range(size.bit_length(), -1, -1) if (total % size) >> n & 1], np.int64)
+    costs = np.zeros(len(rooms), np.int64)
+    full = np.iinfo(np.int64).max
+    for piece in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
         start, left = 0, lengths[piece]
-        while left and open_ones:
-            seen = []
-            while open_ones and len(seen) < REACH:
-                seen.append(heapq.heappop(open_ones))
-                if rooms[seen[-1][1]] >= left:
-                    break
-            cost, at = seen.pop() if rooms[seen[-1][1]] >= left else seen.pop(0)
-            for other in seen:
-                heapq.heappush(open_ones, other)
-            part = min(left, rooms[at])
+        while left:
+            at = int(np.where(rooms >= left, costs, full).argmin())
+            if rooms[at] < left:
+                at = int(costs.argmin())
+            part = min(left, int(rooms[at]))
             placed.append((piece, start, part, at))
             rooms[at] -= part
-            start, left = start + part, left - part
-            if rooms[at]:
-                heapq.heappush(open_ones, (cost + size * part + part * part, at))
-        while left:  # what is left over once every whole sequence is full
-            if len(rooms) == total // size or not rooms[-1]:
-                rooms.append(rest.pop(0))
-            part = min(left, rooms[-1])
-            placed.append((piece, start, part, len(rooms) - 1))
-            rooms[-1] -= part
+            costs[at] = costs[at] + size * part + part * part if rooms[at] else full
             start, left = start + part, left - part
     return placed
 
