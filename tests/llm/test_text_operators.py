@@ -173,6 +173,13 @@ def test_large_groups_of_near_copies_are_whole(spark, monkeypatch):
     assert len(got) == 91 and {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups_by_all_pairs(texts)
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat(spark):
+    text = lambda seed: " ".join(f"w{i}" for i in np.random.default_rng(seed).integers(0, 9999, 60))
+    rows = [(1, text(1)), (1, text(1)), (2, text(1)), (2, text(2)), (3, text(2)), (4, text(3)), (None, text(1))]
+    kept = keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, text(1)), (2, text(2)), (4, text(3)), (None, text(1))], key=str)
+
+
 def test_mix_meets_targets(docs, texts, empty):
     rows = mix_sources(docs, block_words=8, shard_rows=5).collect()
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, mix_sources(docs, block_words=8, shard_rows=5).collect()), key=str)

@@ -263,6 +263,19 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each group of near copies; rows stay whole."""
-    firsts = near_copies(docs, **options).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(firsts.hint("shuffle_hash"), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    """``docs`` with one row of each group of near copies, that of the smallest ``doc_id``.
+
+    Rows that share an id but not their text are judged one by one.  Of rows that share both, one
+    stays.  Rows without a ``doc_id`` all stay.
+    """
+    rows = docs.withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.xxhash64(F.col("doc_id").cast("long"), "text")))
+    groups = near_copies(rows.select(F.col("_row").alias("doc_id"), "text"), **options).where("doc_id IS NOT NULL")
+    groups = groups.groupBy(F.col("doc_id").alias("_row")).agg(F.min("component_id").alias("component"), F.count("*").alias("copies"))
+    groups = cut_lineage(groups.join(rows.select("_row", "doc_id").distinct(), "_row"), "near-copy-rows")
+    firsts = groups.groupBy("component").agg(F.min(F.struct("doc_id", "_row", "copies")).alias("first")).select("first.*")
+    again = cut_lineage(firsts.where("copies > 1").select("_row"), "repeated-rows")
+    others = groups.join(firsts, "_row", "left_anti").select("_row")
+    kept = rows.join(others.union(again).hint("shuffle_hash"), "_row", "left_anti")
+    if not again.isEmpty():
+        kept = kept.unionByName(rows.join(again, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(*[f"`{c}`" for c in docs.columns])
