@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tremor.llm.byte_repeats import remove_earlier_strings
 from tremor.llm.common import table, text_or_empty
+from tremor.llm.lexical import rank_documents
 from tremor.llm.line_dedup import drop_repeated_lines
+from tremor.llm.manifest import manifest
 from tremor.llm.mixing import mix_sources
 from tremor.llm.near_copies import near_copies
 from tremor.llm.packing import pack
 from tremor.llm.pseudonyms import pseudonymise
+from tremor.llm.quality import fit_and_score as rate_quality
 from tremor.llm.simhash import edit_sensitivity
 from tremor.llm.topk import search_embeddings
 from tremor.llm.toxicity import fit_and_score
@@ -70,3 +73,19 @@ def word_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the size of its set of 4-word shingles, and the group of near copies it is in."""
     return near_copies(table(spark, folder, "documents"), n=4, percent=85)
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Per benchmark item: the ten documents that match its words best."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its digest, its proof in the tree over all documents, and whether the proof holds."""
+    return manifest(table(spark, folder, "documents"))
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely its text is of good quality."""
+    rated = rate_quality(table(spark, folder, "documents").select("doc_id", "text", "n_chars"), table(spark, folder, "labels"))
+    return rated.select("doc_id", "held_out", F.col("quality").alias("score"), (F.col("quality") >= 0.7).cast("int").alias("predicted"))
