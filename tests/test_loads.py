@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tremor.plans import loads
 from tremor.sources.landing import BronzeZone
+from tremor.plans.workspace import Workspace
 from tremor.sources.store import TableStore
 from tremor.streaming import jobs as streaming
 
@@ -80,7 +81,10 @@ def test_daily_load_lands_merges_and_enriches(spark, data_dir, scratch):
     rows = appended.collect()
     assert len({r["id"] for r in rows}) == len(rows)
     store = TableStore(spark, store_root)
-    assert store.exists("silver_events") and store.exists("gold_events")
+    assert store.exists("silver_events_added") and store.exists("gold_events_added")
+    assert not store.exists("silver_events") and not store.exists("gold_events")  # stored rows are not copied
+    gold = Workspace(spark, folder, store_root).table("gold_events")
+    assert gold.count() == spark.read.parquet(f"{folder}/gold_events.parquet").count() + len(rows)
     assert loads.daily_load(spark, folder, store_root=store_root).count() == 0
 
 
@@ -125,7 +129,7 @@ def test_daily_load_without_a_good_reply_records_failure(spark, data_dir, scratc
     appended = loads.daily_load(spark, folder, as_of="2021-03-04", store_root=store_root)
     store = TableStore(spark, store_root)
     silver_before = spark.read.parquet(f"{folder}/silver_events.parquet").count()
-    assert store.read("silver_events").count() == silver_before
+    assert Workspace(spark, folder, store_root).table("silver_events").count() == silver_before
     failed = [(r["window_start"], r["window_end"]) for r in store.read(loads.FAILED_WINDOWS).collect()]
     assert failed == [("2021-03-03", "2021-03-04")]
     ids = [r["id"] for r in appended.collect()]
@@ -137,8 +141,8 @@ def test_backfill_load_merges_everything_once(spark, data_dir, scratch):
     store_root = f"{scratch}/lake"
     appended = loads.backfill_load(spark, folder, store_root=store_root)
     store = TableStore(spark, store_root)
-    gold_ids = {r["id"] for r in store.read("gold_events").select("id").distinct().collect()}
-    silver_ids = {r["id"] for r in store.read("silver_events").select("id").distinct().collect()} - {None}
+    gold_ids = {r["id"] for r in Workspace(spark, folder, store_root).table("gold_events").select("id").distinct().collect()}
+    silver_ids = {r["id"] for r in Workspace(spark, folder, store_root).table("silver_events").select("id").distinct().collect()} - {None}
     assert silver_ids <= gold_ids
     plan = store.read("backfill_plan").orderBy("window_start").collect()
     for a, b in zip(plan, plan[1:]):
@@ -266,7 +270,7 @@ def test_consecutive_live_days_all_land(spark, data_dir, scratch):
     for day in [*days[1:], days[3]]:
         loads.daily_load(spark, os.path.join(data_dir, "sf0.001"), as_of=day, store_root=scratch, transport=ReplayTransport(log)).count()
     store = TableStore(spark, scratch)
-    stored = [r[0] for r in store.read("silver_events").where("id LIKE 'live%'").select("id").collect()]
+    stored = [r[0] for r in Workspace(spark, os.path.join(data_dir, "sf0.001"), scratch).table("silver_events").where("id LIKE 'live%'").select("id").collect()]
     assert sorted(stored) == ["live1", "live2"]
     assert [r["window_start"] for r in store.read(loads.FAILED_WINDOWS).collect()] == [days[0]]
 

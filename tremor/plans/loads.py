@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.functions.columns import classify_significance
+from tremor.functions.columns import classify_significance, utc_date
 from tremor.operators import filters, replies, windows
 from tremor.operators.flatten import flatten_features, split_valid
 from tremor.operators.geocode import attach_country_code
@@ -31,7 +31,7 @@ from tremor.operators.manifest import canonical_names
 from tremor.operators.merge import merge_insert_only as _anti, upsert_latest
 from tremor.operators.versions import latest_version
 from tremor.plans.workspace import Workspace
-from tremor.schemas import GOLD_COLUMNS, SILVER_COLUMNS
+from tremor.schemas import GOLD, GOLD_COLUMNS, SILVER_COLUMNS
 from tremor.sources.feed import ReplayTransport, feed_day_counts, feed_fetch as _fetch
 from tremor.sources.landing import BronzeZone, read_landed_files, read_landed_window
 from tremor.sources.tables import (
@@ -69,9 +69,9 @@ def merge_new_into_silver(lake: Workspace, flat: DataFrame) -> DataFrame:
     set_aside(lake, SILVER_QUARANTINE, flat.filter(F.col("id").isNull()))
     # Written once: the merge reads it for its keys and again for its rows.
     latest = _materialize(lake, "_silver_latest", latest_version(flat, columns=SILVER_COLUMNS))
-    new = _anti(latest, lake.table(SILVER_EVENTS)) if lake.adopt(SILVER_EVENTS) else latest
+    new = _anti(latest, lake.table(SILVER_EVENTS)) if lake.has_table(SILVER_EVENTS) else latest
     batch = _materialize(lake, "_silver_batch", new.sortWithinPartitions("time"))
-    lake.store.append(SILVER_EVENTS, batch)
+    lake.append(SILVER_EVENTS, batch)
     return batch
 
 
@@ -82,12 +82,12 @@ def enrich_into_gold(lake: Workspace, silver_rows: DataFrame, places: DataFrame)
     looked up again.
     """
     src = silver_rows.filter(F.col("id").isNotNull()).select(*SILVER_COLUMNS)
-    if lake.adopt(GOLD_EVENTS):
+    if lake.has_table(GOLD_EVENTS):
         src = _anti(src, lake.table(GOLD_EVENTS))
     latest = latest_version(src, columns=SILVER_COLUMNS)
     enriched = attach_country_code(latest, places).withColumn("sig_class", classify_significance("sig"))
     batch = _materialize(lake, "_gold_batch", enriched.select(*GOLD_COLUMNS).sortWithinPartitions("time"))
-    lake.store.append(GOLD_EVENTS, batch)
+    lake.append(GOLD_EVENTS, batch)
     return batch
 
 
@@ -121,7 +121,7 @@ def silver_daily_merge(
         path = path or latest_landed_path(lake.source(LANDED_FILES))
         raw = lake.source(FEED_FEATURES).filter(F.col("source_file") == F.lit(path))
     merge_new_into_silver(lake, flatten_features(raw))
-    return lake.store.read(SILVER_EVENTS)
+    return lake.table(SILVER_EVENTS)
 
 
 def silver_backfill_merge(
@@ -135,7 +135,7 @@ def silver_backfill_merge(
     lake = Workspace(spark, root, store_root, "silver-backfill")
     raw = read_landed_files(spark, landing_folder) if landing_folder else lake.source(FEED_FEATURES)
     merge_new_into_silver(lake, flatten_features(raw))
-    return lake.store.read(SILVER_EVENTS)
+    return lake.table(SILVER_EVENTS)
 
 
 def merge_insert_only(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -146,9 +146,9 @@ def merge_insert_only(spark: SparkSession, root: str, store_root: str | None = N
     """
     lake = Workspace(spark, root, store_root, "merge")
     source = flatten_features(lake.source(FEED_FEATURES))
-    new = _anti(source, lake.table(SILVER_EVENTS)) if lake.adopt(SILVER_EVENTS) else source
+    new = _anti(source, lake.table(SILVER_EVENTS)) if lake.has_table(SILVER_EVENTS) else source
     batch = _materialize(lake, "_merge_batch", new)
-    lake.store.append(SILVER_EVENTS, batch)
+    lake.append(SILVER_EVENTS, batch)
     return batch
 
 
@@ -241,33 +241,72 @@ DEFAULT_REGEOCODE_RANGE = (
 def gold_regeocode(
     spark: SparkSession, root: str, start=None, end=None, store_root: str | None = None
 ) -> DataFrame:
-    """Recompute country codes of gold rows with ``start <= time < end``; rewrite gold."""
-    start = start or DEFAULT_REGEOCODE_RANGE[0]
-    end = end or DEFAULT_REGEOCODE_RANGE[1]
+    """Recompute country codes of gold rows with ``start <= time < end``; return the new gold.
+
+    Gold is kept by month, and only the months that the range touches are read and rewritten.
+    """
+    start, end = filters._utc(start or DEFAULT_REGEOCODE_RANGE[0]), filters._utc(end or DEFAULT_REGEOCODE_RANGE[1])
     lake = Workspace(spark, root, store_root, "gold-regeocode")
-    lake.adopt(GOLD_EVENTS)
-    gold = lake.table(GOLD_EVENTS).select(*GOLD_COLUMNS)
-    in_range = (F.col("time") >= F.lit(filters._utc(start))) & (F.col("time") < F.lit(filters._utc(end)))
-    inside = attach_country_code(gold.filter(in_range), lake.source(PLACES)).select(*GOLD_COLUMNS)
-    outside = gold.filter(~in_range | F.col("time").isNull())
-    lake.store.replace(GOLD_EVENTS, outside.unionByName(inside))
+    lake.adopt(GOLD_EVENTS, by_month=True)
+    months = lake.store.read_months(GOLD_EVENTS, start, end).select(*GOLD_COLUMNS)
+    in_range = (F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end))
+    inside = attach_country_code(months.filter(in_range), lake.source(PLACES)).select(*GOLD_COLUMNS)
+    lake.store.replace_months(GOLD_EVENTS, months.filter(~in_range).unionByName(inside))
     return lake.store.read(GOLD_EVENTS)
 
 
+def monthly_gold_store(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Keep gold by month, add the silver events that it lacks, and sum up each month.
+
+    The load writes only to the months of its new rows; running it again adds nothing.  Returns per
+    ``month`` (null for rows without a time) the rows, those just added, and the distinct ids and countries.
+    """
+    lake = Workspace(spark, root, store_root, "gold-by-month")
+    lake.adopt(GOLD_EVENTS, by_month=True)
+    added = enrich_into_gold(lake, lake.table(SILVER_EVENTS), lake.source(PLACES))
+    added = added.groupBy(F.trunc(utc_date("time"), "month").alias("added_to")).agg(F.count(F.lit(1)).alias("n_added"))
+    months = lake.store.read_months(GOLD_EVENTS).groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("id").alias("n_ids"), F.countDistinct("country_code").alias("n_countries"))
+    return months.join(added, F.col("month").eqNullSafe(F.col("added_to")), "left").select(
+        "month", "n_rows", F.coalesce("n_added", F.lit(0)).alias("n_added"), "n_ids", "n_countries")
+
+
+def publish_gold(lake: Workspace) -> None:
+    """Give gold its lasting name, and the report a live view of it with 13 typed columns."""
+    lake.adopt(GOLD_EVENTS)
+    lake.store.publish(GOLD_EVENTS)
+    lake.store.publish_view(GOLD_LIVE_VIEW, GOLD_EVENTS, GOLD)
+
+
 def serve_gold(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Publish gold as a fixed snapshot table and a live view with the 13 typed columns.
 
-    The snapshot keeps its rows until the next publish; the view ``gold_live`` always reads
-    the current gold table.  Returns the snapshot.
+    The snapshot keeps its rows until the next publish; the view ``gold_live`` shows the current gold
+    table to every session, whichever process appends to it or rewrites it.  Returns the snapshot.
     """
-    from tremor.schemas import GOLD
-
     lake = Workspace(spark, root, store_root, "serve")
-    lake.adopt(GOLD_EVENTS)
+    publish_gold(lake)
     typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in GOLD.fields]
-    snapshot = _materialize(lake, GOLD_SNAPSHOT, lake.table(GOLD_EVENTS).select(*typed))
-    lake.store.publish_view(GOLD_LIVE_VIEW, GOLD_EVENTS, GOLD)
-    return snapshot
+    return _materialize(lake, GOLD_SNAPSHOT, lake.table(GOLD_EVENTS).select(*typed))
+
+
+def publish_named_tables(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Publish silver, gold and the live view by name, then load what gold lacks.
+
+    Returns for each name what another session then finds under it: its kind, rows and distinct ids.
+    Publishing again from the same input gives the same result.
+    """
+    lake = Workspace(spark, root, store_root, "named-tables")
+    lake.adopt(SILVER_EVENTS)
+    lake.store.publish(SILVER_EVENTS)
+    publish_gold(lake)
+    enrich_into_gold(lake, lake.table(SILVER_EVENTS), lake.source(PLACES))
+    found = None
+    for name, kind in ((SILVER_EVENTS, "table"), (GOLD_EVENTS, "table"), (GOLD_LIVE_VIEW, "view")):
+        counts = spark.table(name).agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("id").alias("n_ids"))
+        counts = counts.select(F.lit(name).alias("name"), F.lit(kind).alias("kind"), "n_rows", "n_ids")
+        found = counts if found is None else found.union(counts)
+    return found
 
 
 # -- bronze -------------------------------------------------------------------------------
@@ -398,7 +437,7 @@ def daily_load(
     )
     landed = bronze.read_current().filter((F.col("window_start") == start) & (F.col("window_end") == end))
     merge_new_into_silver(lake, replies.flat_from_feature_text(landed))
-    recent = filters.filter_lookback(lake.store.read(SILVER_EVENTS), as_of)
+    recent = filters.filter_lookback(lake.table(SILVER_EVENTS), as_of)
     return enrich_into_gold(lake, recent, lake.source(PLACES))
 
 
@@ -445,9 +484,9 @@ def first_backfill(
     counts = live_day_counts(lake, transport, seed, as_of, cap)
     landed = land_planned_windows(lake, counts, seed, as_of, cap, transport)
     merge_new_into_silver(lake, replies.flat_from_feature_text(landed))
-    enrich_into_gold(lake, lake.store.read(SILVER_EVENTS), places)
+    enrich_into_gold(lake, lake.table(SILVER_EVENTS), places)
     window = landed.groupBy("id").agg(F.min(F.to_date("window_start")).alias("window_start"))
-    return lake.store.read(GOLD_EVENTS).join(window, "id").select(*GOLD_COLUMNS, "window_start")
+    return lake.table(GOLD_EVENTS).join(window, "id").select(*GOLD_COLUMNS, "window_start")
 
 
 def backfill_load(
@@ -473,7 +512,7 @@ def backfill_load(
     log = lake.source(FEED_REPLIES) if transport is None or lake.has_source(FEED_REPLIES) else None
     last_day = latest_query_day(log) if as_of is None and log is not None else None
     as_of = windows._date(as_of) if as_of else (last_day or dt.datetime.now(dt.timezone.utc).date())
-    silver = lake.table(SILVER_EVENTS) if lake.adopt(SILVER_EVENTS) else None
+    silver = lake.table(SILVER_EVENTS) if lake.has_table(SILVER_EVENTS) else None
     boundary = (
         backfill_boundary_of(silver, as_of).first()["boundary"] if silver is not None else as_of
     )
@@ -485,4 +524,4 @@ def backfill_load(
     landed_now = replies.flat_from_feature_text(land_planned_windows(lake, counts, seed, boundary, cap, transport))
     landed_before = flatten_features(lake.source(FEED_FEATURES))
     merge_new_into_silver(lake, landed_before.unionByName(landed_now))
-    return enrich_into_gold(lake, lake.store.read(SILVER_EVENTS), lake.source(PLACES))
+    return enrich_into_gold(lake, lake.table(SILVER_EVENTS), lake.source(PLACES))

@@ -1,10 +1,11 @@
 """Where a job reads its input tables and writes its results.
 
 A job reads the feed's tables from a folder of Parquet files (``root``) and writes to a
-:class:`~tremor.sources.store.TableStore`.  The first time a store lacks a table that the
-input folder holds (the stored silver or gold table), the job adopts it: it writes the
-stored rows as the table's first version, after which merges only append.  When no store
-folder is given, a fresh one is taken under the cluster's shared checkpoint folder.
+:class:`~tremor.sources.store.TableStore`.  Rows that a load adds to a table of the input folder
+(the stored silver or gold table) go to the store alone, and the table is read as both together, so
+a load writes only what is new.  A job that rewrites a table first adopts it: the store then holds
+the whole table.  When no store folder is given, a fresh one is taken under the cluster's shared
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -31,25 +32,33 @@ class Workspace:
     def has_source(self, name: str) -> bool:
         return self.root is not None and table_exists(self.spark, table_path(self.root, name))
 
+    def has_table(self, name: str) -> bool:
+        return self.store.exists(name) or self.has_source(name)
+
     def table(self, name: str) -> DataFrame:
-        """The stored table: the store's current version, else the input folder's copy."""
+        """The stored table: the store's own, else the input folder's with the rows added since."""
         if self.store.exists(name):
             return self.store.read(name)
-        return self.source(name)
+        stored, added = self.source(name), f"{name}_added"
+        return stored.unionByName(self.store.read(added)) if self.store.exists(added) else stored
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a stored table without copying what the input folder holds of it."""
+        whole = self.store.exists(name) or not self.has_source(name)
+        self.store.append(name if whole else f"{name}_added", rows)
 
-    def adopt(self, name: str) -> bool:
-        """Make the store hold ``name``, taking the input folder's rows the first time.
+    def adopt(self, name: str, by_month: bool = False) -> bool:
+        """Make the store hold all of ``name``, by month if asked to.
 
         Returns False when neither the store nor the input folder has the table.
         """
-        if self.store.exists(name):
-            return True
-        if not self.has_source(name):
+        if not self.has_table(name):
             return False
-        rows = self.source(name)
-        # Sorted by event time inside each file, so row-group statistics let time filters
-        # (the daily lookback, the report's slicer) skip most of the table.
-        if "time" in rows.columns:
-            rows = rows.sortWithinPartitions("time")
-        self.store.replace(name, rows)
+        if by_month:
+            self.store.keep_by_month(name, self.table(name))
+        elif not self.store.exists(name):
+            rows = self.table(name)
+            # Sorted by event time inside each file, so row-group statistics let time filters
+            # (the daily lookback, the report's slicer) skip most of the table.
+            self.store.replace(name, rows.sortWithinPartitions("time") if "time" in rows.columns else rows)
         return True

@@ -7,19 +7,36 @@ it reads from, readers never see a half-written table (a version counts only onc
 ``_SUCCESS`` marker exists), and older versions stay readable until someone prunes them.
 The store never deletes anything.
 
+The session catalog adds two things.  :meth:`TableStore.publish` gives a table a lasting name, which
+follows every append and rewrite.  :meth:`TableStore.keep_by_month` lays an event table out by the UTC
+month of ``time``: the catalog knows where each month lies, so a reader opens only the months it asks
+for, and a rewrite of some months leaves the files of all others alone.  Names outlive the application
+where the cluster has a metastore.
+
 Merges are not transactional: one writer per table at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tremor.functions.columns import utc_date
+
 _VERSION_PREFIX = "v"
+#: Partition column of tables kept by month: the month's first day, null for rows without a time.
+MONTH = "month"
+#: Table property that tells which stored table a name in the catalog stands for.
+STORED_AS = "tremor.table"
 
 
-# Live views of this process: the view's name, and the table folder and columns it shows.
-_LIVE_VIEWS: dict[str, tuple[str, str]] = {}
+def with_month(rows: DataFrame) -> DataFrame:
+    """Adds the event month, dealt so that large months are split and small ones share a file."""
+    return rows.withColumn(MONTH, F.trunc(utc_date("time"), "month")).hint("rebalance", MONTH)
 
 
 class TableStore:
@@ -61,6 +78,8 @@ class TableStore:
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Current version of a table; an absent table reads as empty when a schema is given."""
+        if self.kept_by_month(name):
+            return self.spark.table(self._month_table(name)).drop(MONTH)
         loc = self.location(name)
         if loc is None:
             if schema is None:
@@ -70,36 +89,124 @@ class TableStore:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert rows; create the table from this batch when it does not exist yet."""
+        if self.kept_by_month(name):
+            table = self._month_table(name)
+            with_month(rows).select(*self.spark.table(table).columns).write.mode("append").insertInto(table)
+            return
         loc = self.location(name)
         if loc is None:
             self.replace(name, rows)
             return
         current = self.spark.read.parquet(loc).columns
         rows.select(*current).write.mode("append").parquet(loc)
+        if self.published(name):
+            self.spark.catalog.refreshTable(name)
 
-    def replace(self, name: str, rows: DataFrame) -> str:
-        """Write ``rows`` as the next version of a table and return its folder."""
+    def _next_version(self, name: str) -> str:
         # Number past every folder, including one left by a failed write.
         versions = self._versions(name, complete_only=False)
-        target = self._version_path(name, versions[-1] + 1 if versions else 0)
+        return self._version_path(name, versions[-1] + 1 if versions else 0)
+
+    def replace(self, name: str, rows: DataFrame) -> str:
+        """Write ``rows`` as the next version of a table and return its folder."""
+        target = self._next_version(name)
+        if self.kept_by_month(name):
+            with_month(rows).write.mode("errorifexists").partitionBy(MONTH).parquet(target)
+            self._name_months(name, target, rows.schema)
+            return target
         rows.write.mode("errorifexists").parquet(target)
-        for view, (folder, columns) in _LIVE_VIEWS.items():
-            if folder == f"{self.root}/{name}":
-                self._point(view, target, columns)
+        if self.published(name):
+            self.publish(name)
         return target
 
-    def _point(self, view: str, path: str, columns: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT {columns} FROM parquet.`{path}`")
+    # -- names in the session catalog ------------------------------------------------------
+    def _create(self, table: str, schema: T.StructType, folder: str, stored_as: str, partition: str = "") -> None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partition} LOCATION '{folder}' TBLPROPERTIES ('{STORED_AS}' = '{stored_as}')")
 
-    def publish_view(self, view: str, name: str, schema: T.StructType) -> None:
-        """A temporary view that shows a table as it is now, after appends and rewrites alike.
+    def _stored_as(self, table: str) -> str | None:
+        if not self.spark.catalog.tableExists(table):
+            return None
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get(STORED_AS, "")
 
-        It lists the table's files at every query, and each rewrite by this process moves it to
-        the new version.  Publishing it from another store moves it there for good.
+    def published(self, name: str) -> bool:
+        """Whether the catalog's table of this name shows this store's table."""
+        return self._stored_as(name) == f"{self.root}/{name}"
+
+    def publish(self, name: str) -> None:
+        """Let any session query the table by its name, from now on also after appends and rewrites.
+
+        The name moves here from another store that had published it, but is never taken from a table
+        that no store has published.
         """
+        stored_as, before = f"{self.root}/{name}", self._stored_as(name)
+        if before == "":
+            raise ValueError(f"the catalog has a table {name!r} of its own")
+        schema, folder, months = self.read(name).schema, self.location(name), self.kept_by_month(name)
+        was_view = before is not None and self.spark.catalog.getTable(name).tableType == "VIEW"
+        if before is not None and not months and not was_view and self.spark.table(name).schema == schema:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{STORED_AS}' = '{stored_as}')")
+            return
+        # The table is external: dropping its name leaves the files where they are.
+        self.spark.sql(f"DROP {'VIEW' if was_view else 'TABLE'} IF EXISTS {name}")
+        if months:
+            columns = ", ".join(f"`{c}`" for c in schema.names)
+            self.spark.sql(f"CREATE VIEW {name} TBLPROPERTIES ('{STORED_AS}' = '{stored_as}') AS SELECT {columns} FROM {self._month_table(name)}")
+        else:
+            self._create(name, schema, folder, stored_as)
+
+    def publish_view(self, view: str, name: str, schema: T.StructType) -> None:
+        """A lasting view over a published table, with the given columns and types."""
         columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
-        _LIVE_VIEWS[view] = (f"{self.root}/{name}", columns)
-        self._point(view, self.location(name), columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {name}")
+
+    # -- tables kept by month --------------------------------------------------------------
+    def _month_table(self, name: str) -> str:
+        return f"{name}_by_month_{crc32(f'{self.root}/{name}'.encode()):08x}"
+
+    def kept_by_month(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._month_table(name))
+
+    def _name_months(self, name: str, folder: str, schema: T.StructType) -> None:
+        table = self._month_table(name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self._create(table, T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())]), folder, f"{self.root}/{name}", f"PARTITIONED BY ({MONTH})")
+        self.spark.catalog.recoverPartitions(table)
+
+    def keep_by_month(self, name: str, rows: DataFrame | None = None) -> None:
+        """Store a table by month from now on; ``rows`` become a table that does not exist yet."""
+        if self.kept_by_month(name):
+            return
+        rows = self.read(name) if rows is None else rows
+        target = self._next_version(name)
+        with_month(rows).write.mode("errorifexists").partitionBy(MONTH).parquet(target)
+        self._name_months(name, target, rows.schema)
+        if self.published(name):
+            self.publish(name)
+
+    def read_months(self, name: str, start=None, end=None) -> DataFrame:
+        """Rows of a table kept by month, with their ``month``, from that of ``start`` to that of ``end``.
+
+        Only these months are read.  Without bounds, all are, rows without a time included.
+        """
+        rows = self.spark.table(self._month_table(name))
+        if start is not None:
+            rows = rows.where(F.col(MONTH) >= F.trunc(utc_date(F.lit(start)), "month"))
+        if end is not None:
+            rows = rows.where(F.col(MONTH) <= F.trunc(utc_date(F.lit(end)), "month"))
+        return rows
+
+    def replace_months(self, name: str, rows: DataFrame) -> None:
+        """Replace the months that ``rows`` hold; the files of all other months stay as they are.
+
+        Each month is written to a folder of its own, to which the catalog then points.
+        """
+        table, target = self._month_table(name), f"{self.root}/{name}/months-{uuid.uuid4().hex[:12]}"
+        with_month(rows.drop(MONTH)).write.mode("errorifexists").partitionBy(MONTH).parquet(target)
+        written = self.spark.read.schema(f"{MONTH} date").parquet(target)
+        for row in written.where(f"{MONTH} IS NOT NULL").distinct().collect():
+            self.spark.sql(f"ALTER TABLE {table} PARTITION ({MONTH} = DATE'{row[0]}') SET LOCATION '{target}/{MONTH}={row[0]}'")
 
     # -- maintenance ---------------------------------------------------------------------
     def size_bytes(self, name: str) -> int:
