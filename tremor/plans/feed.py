@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tremor.functions.columns import FEED_BASE_URL, utc_date
 from tremor.functions.columns import epoch_ms_to_timestamp as ms_to_ts
 from tremor.operators import audit, replies, windows
+from tremor.operators.aftershocks import aftershocks
+from tremor.operators.exposure import exposed_population as _exposed
 from tremor.operators.flatten import flatten_features as _flatten
 from tremor.operators.geocode import attach_country_code, country_code_udf, nearest_place as _nearest
 from tremor.operators.versions import dedupe_by_key as _dedupe, revision_history as _revisions, version_history
@@ -239,6 +241,17 @@ def event_clusters(spark: SparkSession, root: str, max_hours: float = 24.0, radi
     return _clusters(latest, max_hours, radius)
 
 
+def exposed_population(spark: SparkSession, root: str, radius_km: float = 100.0) -> DataFrame:
+    """People who live within a radius of each stored event, to rank events by whom they reach."""
+    latest = _dedupe(read_table(spark, root, SILVER_EVENTS).select(*SILVER_COLUMNS))
+    return _exposed(latest, read_table(spark, root, PLACES), radius_km)
+
+
+def aftershock_declustering(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored event with the event that it is an aftershock of, if any, as rate studies need."""
+    return aftershocks(_dedupe(read_table(spark, root, SILVER_EVENTS).select(*SILVER_COLUMNS)))
+
+
 def swarm_summary(spark: SparkSession, root: str, min_size: int = 2) -> DataFrame:
     """Space-time clusters of two or more stored events, with their span and strongest event."""
     from tremor.operators.clusters import event_clusters as _clusters, swarm_summary as _summary
