@@ -172,17 +172,17 @@ def test_version_intervals(spark):
 PLACES = "place_id long, lat double, lon double, cc string"
 
 
-@pytest.mark.parametrize("part_places", [100, 2])
-def test_nearest_ties_nulls_and_antimeridian(spark, part_places):
+@pytest.mark.parametrize("block_places", [100, 2])
+def test_nearest_ties_nulls_and_antimeridian(spark, block_places):
     places = spark.createDataFrame(
         [(2, 0.0, 1.0, "BB"), (1, 0.0, -1.0, "AA"), (3, 0.0, -179.9, "WW"), (4, 0.0, 170.0, "EE"), (5, None, 3.0, "NN"), (6, float("nan"), 0.0, "XX")], PLACES
     )
     points = spark.createDataFrame(
         [(0.0, 0.0), (0.0, 179.9), (None, 1.0), (float("nan"), 1.0)], "latitude double, longitude double"
     )
-    planar = {(r["latitude"], r["longitude"]): r["country_code"] for r in nearest_place(points, places, part_places=part_places).collect()}
+    planar = {(r["latitude"], r["longitude"]): r["country_code"] for r in nearest_place(points, places, block_places=block_places).collect()}
     assert planar == {(0.0, 0.0): "AA", (0.0, 179.9): "EE"}
-    sphere = {(r["latitude"], r["longitude"]): r["country_code"] for r in nearest_place(points, places, "great_circle", part_places=part_places).collect()}
+    sphere = {(r["latitude"], r["longitude"]): r["country_code"] for r in nearest_place(points, places, "great_circle", block_places=block_places).collect()}
     assert sphere[(0.0, 179.9)] == "WW" and sphere[(0.0, 0.0)] == "AA"
 
 
@@ -226,9 +226,9 @@ def test_nearest_places_equal_brute_force(spark):
                 if best is None or d < best[0] - (1e-9 if metric != "planar" else 0):
                     best = (d, pid)
             expect[(la, lo)] = best[1]
-        for part_places in (1000, 150):
-            got = {(r["latitude"], r["longitude"]): r["place_id"] for r in nearest_place(points, places, metric, part_places=part_places).collect()}
-            assert got == expect, (metric, part_places)
+        for block_places in (1000, 20):
+            got = {(r["latitude"], r["longitude"]): r["place_id"] for r in nearest_place(points, places, metric, block_places=block_places).collect()}
+            assert got == expect, (metric, block_places)
 
 
 def test_large_gazetteer_equals_a_full_scan():

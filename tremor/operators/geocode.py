@@ -1,13 +1,10 @@
 """Nearest-place lookup: the country code of the closest gazetteer place for each point.
 
-Each distinct location is looked up once, in tasks that hold the gazetteer as sorted NumPy
-arrays.  The gazetteer is reference data: it does not grow with the feed.  It is broadcast in
-parts of bounded size, however many places it has, and the best place of all parts wins.
-
-Points are compared in small blocks of neighbours.  No point of a block is farther from its
-centre than ``reach``, so by the triangle inequality the nearest place of each lies within the
-centre's own nearest distance plus twice ``reach``; only the places in that circle are compared
-exactly.  This holds for any metric, near clusters and in the middle of an ocean alike.
+The gazetteer is cut into blocks of neighbouring places, each with a centre and a reach.  A block
+holds a place within its reach of its centre, so no point is farther from its nearest place than that,
+and only blocks that come as close can hold it.  Every distinct location meets just these blocks, in an
+ordinary join, and the nearest place of all its blocks wins.  This holds for any metric, near clusters,
+at the poles and in the middle of an ocean alike.
 """
 
 from __future__ import annotations
@@ -17,17 +14,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremor.session import ship_by_value
+from tremor.operators.sphere import EARTH_RADIUS_KM, cell
+from tremor.session import cut_lineage, ship_by_value
 
 ship_by_value(__name__)
 
-EARTH_RADIUS_KM = 6371.0
 # Distances within this many km count as equal on the sphere; the lower place_id wins.
 SPHERE_TIE_KM = 1e-9
-# Places in one broadcast part: about 50 MB of arrays.
+# Places in a block, and neighbouring points that meet it together.
+BLOCK_PLACES, BLOCK_POINTS = 4096, 4096
+# The most distances that a task holds at a time.
+TILE_DISTANCES = 1_000_000
+# Places in one broadcast part of the SQL function: about 50 MB of arrays.
 PART_PLACES = 1_000_000
-# Neighbouring points compared at once, and the most distances a task holds at a time.
-BLOCK_POINTS, BLOCK_DISTANCES = 128, 4_000_000
+# Cosines of angles this close may belong to equal distances.
+SAME_COSINE = 1e-12
 
 
 def _valid_point(lat: Column, lon: Column) -> Column:
@@ -56,27 +57,32 @@ def distances(lat, lon, plat, plon, metric: str) -> np.ndarray:
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(1.0, h)))
 
 
+def _vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    la, lo = np.radians(lat), np.radians(lon)
+    return np.stack([np.cos(la) * np.cos(lo), np.cos(la) * np.sin(lo), np.sin(la)], axis=1)
+
+
 def nearest_indices(lat: np.ndarray, lon: np.ndarray, g: dict, metric: str) -> tuple[np.ndarray, np.ndarray]:
-    """Index of each point's nearest place in one part of the gazetteer, and its distance."""
+    """Index of each point's nearest place among those given by ``place_id``, and its distance."""
     idx, dist = np.zeros(len(lat), np.int64), np.zeros(len(lat))
-    length = np.sqrt if metric == "planar" else np.asarray
-    order = np.lexsort((lon, np.floor(lat)))
-    blocks = [order[s : s + BLOCK_POINTS] for s in range(0, len(order), BLOCK_POINTS)]
-    while blocks:
-        own = blocks.pop()
-        la, lo = lat[own], lon[own]
-        centre = (la.min() + la.max()) / 2, (lo.min() + lo.max()) / 2
-        away = length(distances(*centre, g["lat"], g["lon"], metric))
-        reach = length(distances(*centre, la, lo, metric)).max()
-        # The slack covers rounding, so that no tie is lost.
-        near = np.flatnonzero(~(away > (away.min() + 2 * reach) * (1 + 1e-9) + 1e-6))
-        if len(own) > 1 and len(near) * len(own) > BLOCK_DISTANCES:
-            blocks += [own[: len(own) // 2], own[len(own) // 2 :]]
+    tile = max(1, TILE_DISTANCES // len(g["lat"]))
+    places = _vectors(g["lat"], g["lon"]).T if metric != "planar" else None
+    for s in range(0, len(lat), tile):
+        la, lo = lat[s : s + tile], lon[s : s + tile]
+        if metric == "planar":
+            d = distances(la[:, None], lo[:, None], g["lat"], g["lon"], metric)
+            idx[s : s + tile] = best = d.argmin(axis=1)
+            dist[s : s + tile] = d[np.arange(len(la)), best]
             continue
-        d = distances(la[:, None], lo[:, None], g["lat"][near], g["lon"][near], metric)
-        tie = 0.0 if metric == "planar" else SPHERE_TIE_KM
-        best = np.argmax(d <= d.min(axis=1, keepdims=True) + tie, axis=1)
-        idx[own], dist[own] = near[best], d[np.arange(len(own)), best]
+        # The largest cosine finds the nearest places fast; their exact distances decide.
+        cosines = _vectors(la, lo) @ places
+        row, near = np.nonzero(cosines >= cosines.max(axis=1, keepdims=True) - SAME_COSINE)
+        d = distances(la[row], lo[row], g["lat"][near], g["lon"][near], metric)
+        starts = np.searchsorted(row, np.arange(len(la)))
+        least = np.minimum.reduceat(d, starts)
+        near = np.where(d <= least[row] + SPHERE_TIE_KM, near, len(g["lat"]))
+        idx[s : s + tile] = best = np.minimum.reduceat(near, starts)
+        dist[s : s + tile] = distances(la, lo, g["lat"][best], g["lon"][best], metric)
     return idx, dist
 
 
@@ -102,31 +108,79 @@ def lookup(lat: np.ndarray, lon: np.ndarray, parts: list, metric: str) -> pd.Dat
     return out
 
 
-def nearest_place(points: DataFrame, places: DataFrame, metric: str = "planar", part_places: int = PART_PLACES) -> DataFrame:
+def place_blocks(places: DataFrame, metric: str, block_places: int = BLOCK_PLACES) -> DataFrame:
+    """The places that have a position, as written rows of at most ``block_places`` neighbours."""
+    lat, lon = F.col("lat").cast("double"), F.col("lon").cast("double")
+    valid = places.filter(_valid_point(lat, lon)).select(F.col("place_id").cast("long"), lat.alias("lat"), lon.alias("lon"), "cc")
+    dealt = valid.withColumn("cell", cell(F.col("lat"), F.col("lon"), 1000.0)).repartitionByRange("cell", "lat", "lon").sortWithinPartitions("cell", "lat", "lon")
+
+    def cut(batches):
+        for pdf in batches:
+            for s in range(0, len(pdf), block_places):
+                own = pdf.iloc[s : s + block_places].sort_values("place_id", kind="stable")
+                la, lo = own["lat"].to_numpy(), own["lon"].to_numpy()
+                centre = (la.min() + la.max()) / 2, (lo.min() + lo.max()) / 2
+                reach = _length(distances(*centre, la, lo, metric), metric).max()
+                yield pd.DataFrame([{"centre_lat": centre[0], "centre_lon": centre[1], "reach": reach, "place_id": own["place_id"].to_numpy(), "lat": la, "lon": lo, "cc": own["cc"].to_numpy()}])
+
+    kind = "centre_lat double, centre_lon double, reach double, place_id array<long>, lat array<double>, lon array<double>, cc array<string>"
+    return cut_lineage(dealt.mapInPandas(cut, kind).withColumn("block", F.monotonically_increasing_id()), "places")
+
+
+def _length(distance: np.ndarray, metric: str) -> np.ndarray:
+    return np.sqrt(distance) if metric == "planar" else distance
+
+
+def nearest_place(points: DataFrame, places: DataFrame, metric: str = "planar", block_places: int = BLOCK_PLACES) -> DataFrame:
     """Nearest place of every distinct valid (latitude, longitude) of ``points``.
 
     ``metric`` is ``"planar"`` (squared degrees, column ``dist2``, exact ties to the lowest
     place_id) or ``"great_circle"`` (column ``dist_km``; distances within 1e-9 km tie and
     go to the lowest place_id).  Points with a NULL or NaN coordinate are left out; with
-    an empty gazetteer every point gets NULLs.
+    an empty gazetteer every point gets NULLs.  The driver sees one row per block of places.
     """
     if metric not in ("planar", "great_circle"):
         raise ValueError(f"unknown metric {metric!r}")
-    parts = gazetteer_parts(places, part_places)
-    dist_col = "dist2" if metric == "planar" else "dist_km"
+    blocks = place_blocks(places, metric, block_places)
+    outline = blocks.select("block", "centre_lat", "centre_lon", "reach").toPandas()
 
-    def scan(batches):
+    def meet(batches):
+        """Groups of neighbouring points, once for each block that may hold their nearest places."""
+        block, lat, lon, reach = (outline[c].to_numpy() for c in outline.columns)
+        for pdf in batches:
+            for s in range(0, len(pdf), BLOCK_POINTS):
+                la, lo = pdf["latitude"].to_numpy()[s : s + BLOCK_POINTS], pdf["longitude"].to_numpy()[s : s + BLOCK_POINTS]
+                if not len(block):
+                    yield pd.DataFrame({"block": [None], "latitude": [la], "longitude": [lo]}).astype({"block": "Int64"})
+                    continue
+                away = _length(distances(la[:, None], lo[:, None], lat, lon, metric), metric)
+                # The slack covers rounding, so that no tie is lost.
+                near = away - reach <= ((away + reach).min(axis=1, keepdims=True)) * (1 + 1e-9) + 1e-6
+                some = np.flatnonzero(near.any(axis=0))
+                yield pd.DataFrame({"block": pd.array(block[some], "Int64"), "latitude": [la[near[:, b]] for b in some], "longitude": [lo[near[:, b]] for b in some]})
+
+    def search(batches):
         for pdf in batches:
-            found = lookup(pdf["latitude"].to_numpy(), pdf["longitude"].to_numpy(), parts, metric)
-            yield pd.concat([pdf, found.rename(columns={"distance": dist_col})], axis=1)
+            for row in pdf.itertuples(index=False):
+                out = pd.DataFrame({"latitude": row.latitude, "longitude": row.longitude})
+                if row.place_id is None:
+                    yield out.assign(distance=None, place_id=None, country_code=None)
+                    continue
+                idx, dist = nearest_indices(row.latitude, row.longitude, {"lat": row.lat, "lon": row.lon}, metric)
+                yield out.assign(distance=dist, place_id=row.place_id[idx], country_code=row.cc[idx])
 
     lat, lon = F.col("latitude").cast("double"), F.col("longitude").cast("double")
-    n = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Repeated locations collapse before the shuffle; the fixed count keeps the lookups spread.
     distinct = points.filter(_valid_point(lat, lon)).select(lat.alias("latitude"), lon.alias("longitude")).distinct()
-    return distinct.repartition(n, "latitude", "longitude").mapInPandas(
-        scan, f"latitude double, longitude double, place_id bigint, country_code string, {dist_col} double"
-    )
+    if len(outline) > 1:
+        distinct = distinct.sortWithinPartitions(cell(F.col("latitude"), F.col("longitude"), 1000.0), "latitude")
+    met = distinct.mapInPandas(meet, "block long, latitude array<double>, longitude array<double>").join(blocks.select("block", "place_id", "lat", "lon", "cc"), "block", "left")
+    found = met.drop("block").mapInPandas(search, "latitude double, longitude double, distance double, place_id long, country_code string")
+    name = "dist2" if metric == "planar" else "dist_km"
+    if len(outline) > 1:
+        tie = 0.0 if metric == "planar" else SPHERE_TIE_KM
+        all_found = found.groupBy("latitude", "longitude").agg(F.min("distance").alias("least"), F.collect_list(F.struct("place_id", "country_code", "distance")).alias("all"))
+        found = all_found.select("latitude", "longitude", F.array_min(F.filter("all", lambda p: p["distance"] <= F.col("least") + tie)).alias("best")).select("latitude", "longitude", "best.*")
+    return found.select("latitude", "longitude", "place_id", "country_code", F.col("distance").alias(name))
 
 
 def country_code_udf(places: DataFrame, metric: str = "planar", part_places: int = PART_PLACES):
