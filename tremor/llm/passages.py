@@ -35,6 +35,7 @@ BATCH_BYTES = 4 << 20
 #: Positions that are looked at together; they and a 40-bit hash share one number.
 CHUNK = 1 << 20
 POSITION_BITS = np.uint64(24)
+HASH_BYTES = 5
 LAST = np.iinfo(np.int64).max
 #: Passages in a piece, at most; only texts that repeat themselves come near.
 LONGEST = 64
@@ -87,6 +88,17 @@ def find_pieces(hashes: Callable[[int, int], np.ndarray], ends: np.ndarray, leng
     return Pieces(*(np.concatenate(x) for x in zip(*found)))
 
 
+def pack_hashes(hashes: np.ndarray) -> bytes:
+    """The bytes of 40-bit hashes that are not always 0."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def unpack_hashes(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // HASH_BYTES, 8), np.uint8)
+    out[:, :HASH_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
+    return out.view("<u8").ravel()
+
+
 def runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last of each run of consecutive numbers."""
     new = np.flatnonzero(np.diff(starts, prepend=-2) != 1)
@@ -174,13 +186,13 @@ def remove_repeats(docs: DataFrame, read: Reader, judge: Judge, cut: Callable[[l
     def send_anchors(table: pa.Table) -> pa.Table:
         batch = table.column("batch")[0].as_py()
         anchors, counts = np.unique(pieces_of(load(table)[2]).anchors, return_counts=True)
-        rows = [(bucket, batch, anchors[own].tobytes(), counts[own].astype(np.uint32).tobytes()) for bucket, own in split(anchors, groups)]
+        rows = [(bucket, batch, pack_hashes(anchors[own]), counts[own].astype(np.uint32).tobytes()) for bucket, own in split(anchors, groups)]
         schema = pa.schema([("bucket", pa.int32()), ("batch", pa.int32()), ("anchors", pa.binary()), ("counts", pa.binary())])
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema) if rows else schema.empty_table()
 
     def find_repeated(table: pa.Table) -> pa.Table:
         """For each anchor a bit that tells whether it is repeated, and then one for each that tells whether it has too many pieces."""
-        sent = [np.frombuffer(x, np.uint64) for x in table.column("anchors").to_pylist()]
+        sent = [unpack_hashes(x) for x in table.column("anchors").to_pylist()]
         counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()])
         _, number = np.unique(np.concatenate(sent), return_inverse=True)
         total = np.bincount(number, counts)[number]
