@@ -62,3 +62,12 @@ class Workspace:
             # (the daily lookback, the report's slicer) skip most of the table.
             self.store.replace(name, rows.sortWithinPartitions("time") if "time" in rows.columns else rows)
         return True
+
+    def folders(self, name: str) -> list[str]:
+        """Where the rows of a stored table lie.  Loads add files there; a rewrite moves to a new folder."""
+        if self.store.kept_by_month(name):
+            raise ValueError(f"{name} is kept by month, and its months move one by one")
+        if self.store.exists(name):
+            return [self.store.location(name)]
+        added = self.store.location(f"{name}_added")
+        return [table_path(self.root, name), *([added] if added else [])]

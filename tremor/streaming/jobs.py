@@ -14,10 +14,12 @@ appends nothing twice.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.functions.columns import classify_significance
+from tremor.functions.columns import classify_significance, utc_date
 from tremor.operators.filters import REPORT_START, _utc
 from tremor.operators.flatten import flat_columns
 from tremor.operators.geocode import attach_country_code
@@ -26,7 +28,7 @@ from tremor.operators.merge import merge_insert_only
 from tremor.operators.report import country_severity_summary
 from tremor.operators.versions import latest_version
 from tremor.plans.workspace import Workspace
-from tremor.plans.loads import SILVER_QUARANTINE, land_replies, set_aside
+from tremor.plans.loads import SILVER_QUARANTINE, enrich_into_gold, land_replies, set_aside
 from tremor.schemas import GOLD, GOLD_COLUMNS, SILVER, SILVER_COLUMNS
 from tremor.sources.landing import BronzeZone
 from tremor.sources.tables import (
@@ -38,11 +40,14 @@ from tremor.sources.tables import (
     SILVER_EVENTS,
     is_directory,
     read_table,
+    table_exists,
     table_path,
 )
 
 REPLY_HISTORY = "reply_history"
 REPORT_TABLE = "country_severity_live"
+#: Sketches of this size (a power of two) are off by about 0.8 %.
+SKETCH_SIZE = 14
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,6 +79,58 @@ def _run(stream: DataFrame, lake: Workspace, name: str, batch_fn, trigger: dict
     return query
 
 
+# -- report summaries ------------------------------------------------------------------------
+
+
+def summary_folder(lake: Workspace, gold_folder: str) -> str:
+    return f"gold_summary/{crc32(gold_folder.encode()):08x}"
+
+
+def refresh_summaries(lake: Workspace) -> None:
+    """Sum up the gold rows that no earlier refresh has seen, per day, country code and class.
+
+    A file stream finds them, however many loads added them, and its checkpoint remembers them.  What
+    it writes are partial results: counts, maxima and sketches of ids, which merge in any order.  A
+    rewrite of gold lies in a new folder, for which summaries begin anew.
+    """
+    for folder in lake.folders(GOLD_EVENTS):
+        name = summary_folder(lake, folder)
+
+        def add(batch: DataFrame, batch_id: int, name: str = name) -> None:
+            sums = batch.groupBy(utc_date("time").alias("day"), "country_code", "sig_class").agg(
+                F.count("id").alias("n"), F.max("mag").alias("strongest"), F.hll_sketch_agg("id", F.lit(SKETCH_SIZE)).alias("ids"))
+            # A batch that is run again writes the same folder.
+            sums.write.mode("overwrite").parquet(f"{lake.store.root}/{name}/batch={batch_id}")
+
+        reader = lake.spark.readStream.schema(lake.spark.read.parquet(folder).schema)
+        if is_directory(lake.spark, folder):
+            stream = reader.parquet(folder)
+        else:
+            parent, file = folder.rsplit("/", 1)
+            stream = reader.option("pathGlobFilter", file).parquet(parent)
+        _run(stream, lake, name, add, None)
+
+
+def report_from_summaries(lake: Workspace, start=REPORT_START) -> DataFrame:
+    """The report's map for all days from ``start`` on, without reading gold."""
+    folders = [f"{lake.store.root}/{summary_folder(lake, folder)}" for folder in lake.folders(GOLD_EVENTS)]
+    sums = lake.spark.read.parquet(*[f"{f}/batch=*" for f in folders if table_exists(lake.spark, f)])
+    return sums.where(F.col("day") >= F.lit(_utc(start).date())).groupBy("country_code", "sig_class").agg(
+        F.sum("n").alias("number_of_eq"), F.max("strongest").alias("strongest_eq"), F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("approx_ids"))
+
+
+def report_summary_refresh(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Load what gold lacks, bring its daily summaries up to date, and answer the report from them.
+
+    ``approx_ids`` estimates the distinct ids of each group, an id on several days counting once.
+    """
+    lake = Workspace(spark, root, store_root, "summaries")
+    refresh_summaries(lake)
+    enrich_into_gold(lake, lake.table(SILVER_EVENTS), lake.source(PLACES))
+    refresh_summaries(lake)
+    return report_from_summaries(lake)
+
+
 # -- incremental ingest --------------------------------------------------------------------
 
 
