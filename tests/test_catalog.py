@@ -47,6 +47,16 @@ def test_other_sessions_find_the_names(spark, data_dir, scratch):
     assert count("gold_events") == count("gold_live") == 2
 
 
+def test_temporary_views_do_not_hide_published_tables(spark, data_dir, scratch):
+    spark.range(1).createOrReplaceTempView("gold_events")
+    try:
+        loads.serve_gold(spark, os.path.join(data_dir, "sf0.001"), store_root=scratch)
+        gold = spark.read.parquet(os.path.join(data_dir, "sf0.001", "gold_events.parquet"))
+        assert spark.table("gold_live").count() == gold.count()
+    finally:
+        spark.catalog.dropTempView("gold_events")
+
+
 def test_names_of_others_are_never_taken(spark, scratch):
     spark.sql(f"CREATE TABLE made_up_name USING parquet LOCATION '{scratch}/foreign' AS SELECT 1 AS x")
     store = TableStore(spark, f"{scratch}/lake")
@@ -99,3 +109,18 @@ def test_one_month_is_read_by_its_partition(spark, data_dir, scratch):
     march = lake.store.read_months("gold_events", day, day)
     assert len(march.inputFiles()) < len(lake.store.read_months("gold_events").inputFiles())
     assert {r[0] for r in march.select("month").distinct().collect()} <= {dt.date(2024, 3, 1)}
+
+
+def test_months_are_found_again_without_a_catalog(spark, data_dir, scratch):
+    """As in another application: the catalog has forgotten the table, the folders are all there is."""
+    folder = os.path.join(data_dir, "odd")
+    codes = None
+    for start in (dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 10)):
+        codes = loads.gold_regeocode(spark, folder, start, dt.datetime(2024, 4, 1), store_root=scratch)
+    expected = sorted(map(str, codes.collect()))
+    store = TableStore(spark, scratch)
+    spark.sql(f"DROP TABLE {store._month_table('gold_events')}")
+    again = TableStore(spark, scratch)
+    assert sorted(map(str, again.read("gold_events").collect())) == expected
+    again.append("gold_events", again.read("gold_events").limit(2))
+    assert again.read("gold_events").count() == len(expected) + 2

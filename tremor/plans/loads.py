@@ -303,7 +303,7 @@ def publish_named_tables(spark: SparkSession, root: str, store_root: str | None
     enrich_into_gold(lake, lake.table(SILVER_EVENTS), lake.source(PLACES))
     found = None
     for name, kind in ((SILVER_EVENTS, "table"), (GOLD_EVENTS, "table"), (GOLD_LIVE_VIEW, "view")):
-        counts = spark.table(name).agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("id").alias("n_ids"))
+        counts = spark.table(lake.store.full_name(name)).agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("id").alias("n_ids"))
         counts = counts.select(F.lit(name).alias("name"), F.lit(kind).alias("kind"), "n_rows", "n_ids")
         found = counts if found is None else found.union(counts)
     return found

@@ -11,14 +11,13 @@ The session catalog adds two things.  :meth:`TableStore.publish` gives a table a
 follows every append and rewrite.  :meth:`TableStore.keep_by_month` lays an event table out by the UTC
 month of ``time``: the catalog knows where each month lies, so a reader opens only the months it asks
 for, and a rewrite of some months leaves the files of all others alone.  Names outlive the application
-where the cluster has a metastore.
+where the cluster has a metastore; without one, a table kept by month is found again by its folders.
 
 Merges are not transactional: one writer per table at a time.
 """
 
 from __future__ import annotations
 
-import uuid
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +42,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._flat: set[str] = set()  # versions known not to be laid out by month
 
     # -- file system helpers -------------------------------------------------------------
     def _fs_path(self, path: str):
@@ -100,7 +100,7 @@ class TableStore:
         current = self.spark.read.parquet(loc).columns
         rows.select(*current).write.mode("append").parquet(loc)
         if self.published(name):
-            self.spark.catalog.refreshTable(name)
+            self.spark.catalog.refreshTable(self.full_name(name))
 
     def _next_version(self, name: str) -> str:
         # Number past every folder, including one left by a failed write.
@@ -129,9 +129,13 @@ class TableStore:
             return None
         return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get(STORED_AS, "")
 
+    def full_name(self, name: str) -> str:
+        """A name with its database, which no temporary view of a session can hide."""
+        return f"{self.spark.catalog.currentDatabase()}.{name}"
+
     def published(self, name: str) -> bool:
         """Whether the catalog's table of this name shows this store's table."""
-        return self._stored_as(name) == f"{self.root}/{name}"
+        return self._stored_as(self.full_name(name)) == f"{self.root}/{name}"
 
     def publish(self, name: str) -> None:
         """Let any session query the table by its name, from now on also after appends and rewrites.
@@ -139,34 +143,63 @@ class TableStore:
         The name moves here from another store that had published it, but is never taken from a table
         that no store has published.
         """
-        stored_as, before = f"{self.root}/{name}", self._stored_as(name)
+        stored_as, table = f"{self.root}/{name}", self.full_name(name)
+        before = self._stored_as(table)
         if before == "":
             raise ValueError(f"the catalog has a table {name!r} of its own")
         schema, folder, months = self.read(name).schema, self.location(name), self.kept_by_month(name)
-        was_view = before is not None and self.spark.catalog.getTable(name).tableType == "VIEW"
-        if before is not None and not months and not was_view and self.spark.table(name).schema == schema:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
-            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{STORED_AS}' = '{stored_as}')")
+        was_view = before is not None and self.spark.catalog.getTable(table).tableType == "VIEW"
+        if before is not None and not months and not was_view and self.spark.table(table).schema == schema:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{STORED_AS}' = '{stored_as}')")
             return
         # The table is external: dropping its name leaves the files where they are.
-        self.spark.sql(f"DROP {'VIEW' if was_view else 'TABLE'} IF EXISTS {name}")
+        self.spark.sql(f"DROP {'VIEW' if was_view else 'TABLE'} IF EXISTS {table}")
         if months:
             columns = ", ".join(f"`{c}`" for c in schema.names)
-            self.spark.sql(f"CREATE VIEW {name} TBLPROPERTIES ('{STORED_AS}' = '{stored_as}') AS SELECT {columns} FROM {self._month_table(name)}")
+            self.spark.sql(f"CREATE VIEW {table} TBLPROPERTIES ('{STORED_AS}' = '{stored_as}') AS SELECT {columns} FROM {self._month_table(name)}")
         else:
-            self._create(name, schema, folder, stored_as)
+            self._create(table, schema, folder, stored_as)
 
     def publish_view(self, view: str, name: str, schema: T.StructType) -> None:
         """A lasting view over a published table, with the given columns and types."""
         columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {name}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(view)} AS SELECT {columns} FROM {self.full_name(name)}")
 
     # -- tables kept by month --------------------------------------------------------------
     def _month_table(self, name: str) -> str:
-        return f"{name}_by_month_{crc32(f'{self.root}/{name}'.encode()):08x}"
+        return self.full_name(f"{name}_by_month_{crc32(f'{self.root}/{name}'.encode()):08x}")
 
     def kept_by_month(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self._month_table(name))
+        if self.spark.catalog.tableExists(self._month_table(name)):
+            return True
+        loc = self.location(name)
+        if loc is None or loc in self._flat:
+            return False
+        if not any(f.startswith(f"{MONTH}=") for f in self._listed(loc)):
+            self._flat.add(loc)
+            return False
+        # Another application wrote it, and this one has no catalog that remembers.
+        self._name_months(name, loc, self.spark.read.parquet(loc).drop(MONTH).schema)
+        for folder in self._rewritten_months(name):
+            if "_SUCCESS" in self._listed(folder):
+                self._point_months(name, folder)
+        return True
+
+    def _listed(self, folder: str) -> list[str]:
+        p, fs = self._fs_path(folder)
+        return [status.getPath().getName() for status in fs.listStatus(p)]
+
+    def _rewritten_months(self, name: str) -> list[str]:
+        """Folders of months rewritten since the current version, oldest first."""
+        version = self.location(name).rsplit("/", 1)[1]
+        return [f"{self.root}/{name}/{f}" for f in sorted(self._listed(f"{self.root}/{name}")) if f.startswith(f"{version}-months-")]
+
+    def _point_months(self, name: str, folder: str) -> None:
+        """Let the catalog take the months that a folder holds from there."""
+        months = self.spark.read.schema(f"{MONTH} date").parquet(folder).where(f"{MONTH} IS NOT NULL").distinct()
+        for row in months.collect():
+            self.spark.sql(f"ALTER TABLE {self._month_table(name)} PARTITION ({MONTH} = DATE'{row[0]}') SET LOCATION '{folder}/{MONTH}={row[0]}'")
 
     def _name_months(self, name: str, folder: str, schema: T.StructType) -> None:
         table = self._month_table(name)
@@ -202,11 +235,9 @@ class TableStore:
 
         Each month is written to a folder of its own, to which the catalog then points.
         """
-        table, target = self._month_table(name), f"{self.root}/{name}/months-{uuid.uuid4().hex[:12]}"
+        target = f"{self.location(name)}-months-{len(self._rewritten_months(name)):05d}"
         with_month(rows.drop(MONTH)).write.mode("errorifexists").partitionBy(MONTH).parquet(target)
-        written = self.spark.read.schema(f"{MONTH} date").parquet(target)
-        for row in written.where(f"{MONTH} IS NOT NULL").distinct().collect():
-            self.spark.sql(f"ALTER TABLE {table} PARTITION ({MONTH} = DATE'{row[0]}') SET LOCATION '{target}/{MONTH}={row[0]}'")
+        self._point_months(name, target)
 
     # -- maintenance ---------------------------------------------------------------------
     def size_bytes(self, name: str) -> int:
