@@ -23,8 +23,8 @@ ship_by_value(__name__)
 SPHERE_TIE_KM = 1e-9
 # Places in a block, and neighbouring points that meet it together.
 BLOCK_PLACES, BLOCK_POINTS = 4096, 4096
-# The most distances that a task holds at a time.
-TILE_DISTANCES = 1_000_000
+# Distances that a task works out at a time; they fit a processor cache.
+TILE_DISTANCES = 1 << 18
 # Places in one broadcast part of the SQL function: about 50 MB of arrays.
 PART_PLACES = 1_000_000
 # Cosines of angles this close may belong to equal distances.
@@ -51,7 +51,8 @@ def gazetteer_parts(places: DataFrame, part_places: int = PART_PLACES) -> list:
 def distances(lat, lon, plat, plon, metric: str) -> np.ndarray:
     """Squared degrees without a wrap at the antimeridian, or km on the sphere."""
     if metric == "planar":
-        return (lat - plat) * (lat - plat) + (lon - plon) * (lon - plon)
+        dlat, dlon = lat - plat, lon - plon
+        return dlat * dlat + dlon * dlon
     dlat, dlon = np.radians(plat - lat) / 2, np.radians(plon - lon) / 2
     h = np.sin(dlat) ** 2 + np.cos(np.radians(lat)) * np.cos(np.radians(plat)) * np.sin(dlon) ** 2
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(1.0, h)))
@@ -170,7 +171,9 @@ def nearest_place(points: DataFrame, places: DataFrame, metric: str = "planar",
                 yield out.assign(distance=dist, place_id=row.place_id[idx], country_code=row.cc[idx])
 
     lat, lon = F.col("latitude").cast("double"), F.col("longitude").cast("double")
-    distinct = points.filter(_valid_point(lat, lon)).select(lat.alias("latitude"), lon.alias("longitude")).distinct()
+    n = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Repeated locations collapse before the shuffle; the fixed count keeps the search spread.
+    distinct = points.filter(_valid_point(lat, lon)).select(lat.alias("latitude"), lon.alias("longitude")).distinct().repartition(n, "latitude", "longitude")
     if len(outline) > 1:
         distinct = distinct.sortWithinPartitions(cell(F.col("latitude"), F.col("longitude"), 1000.0), "latitude")
     met = distinct.mapInPandas(meet, "block long, latitude array<double>, longitude array<double>").join(blocks.select("block", "place_id", "lat", "lon", "cc"), "block", "left")
