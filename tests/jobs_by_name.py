@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from tremor.plans import feed, loads, report
+from tremor.plans import corrections, feed, loads, report
 from tremor.streaming import jobs as streaming
+from tremor.streaming import swarms
 
-MODULES = (report, feed, loads, streaming)
+MODULES = (report, feed, loads, corrections, streaming, swarms)
 
 
 def job(name: str):

@@ -15,9 +15,12 @@ from tremor.functions.columns import FEED_BASE_URL, utc_date
 from tremor.functions.columns import epoch_ms_to_timestamp as ms_to_ts
 from tremor.operators import audit, replies, windows
 from tremor.operators.aftershocks import aftershocks
+from tremor.operators.drift import schema_drift
 from tremor.operators.exposure import exposed_population as _exposed
 from tremor.operators.flatten import flatten_features as _flatten
 from tremor.operators.geocode import attach_country_code, country_code_udf, nearest_place as _nearest
+from tremor.operators.identities import event_identities as _identities
+from tremor.operators.seismicity import smoothed_seismicity as _smoothed
 from tremor.operators.versions import dedupe_by_key as _dedupe, revision_history as _revisions, version_history
 from tremor.functions.columns import classify_significance as significance_band
 from tremor.schemas import SILVER_COLUMNS
@@ -70,6 +73,11 @@ def feed_unwrap(spark: SparkSession, root: str) -> DataFrame:
     return replies.feed_unwrap(_replies(spark, root))
 
 
+def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The fields and types that the feed's events really have, and since when."""
+    return schema_drift(_replies(spark, root))
+
+
 def count_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Feed day counts against the distinct events landed for each probed day."""
     probes = replies.count_probes(_replies(spark, root))
@@ -252,6 +260,16 @@ def aftershock_declustering(spark: SparkSession, root: str) -> DataFrame:
     return aftershocks(_dedupe(read_table(spark, root, SILVER_EVENTS).select(*SILVER_COLUMNS)))
 
 
+def smoothed_seismicity(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly rate of earthquakes of magnitude 4 or more per half-degree cell, smoothed as hazard maps need."""
+    return _smoothed(_dedupe(read_table(spark, root, SILVER_EVENTS).select(*SILVER_COLUMNS)))
+
+
+def event_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Which landed ids name the same earthquake, and how many of them gold counts."""
+    return _identities(_features(spark, root), read_table(spark, root, GOLD_EVENTS))
+
+
 def swarm_summary(spark: SparkSession, root: str, min_size: int = 2) -> DataFrame:
     """Space-time clusters of two or more stored events, with their span and strongest event."""
     from tremor.operators.clusters import event_clusters as _clusters, swarm_summary as _summary

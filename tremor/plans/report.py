@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tremor.functions.columns import classify_significance as significance_band
 from tremor.functions.columns import utc_date
 from tremor.operators import borders, calendar, filters, report
+from tremor.operators.tiles import tile_pyramid
 from tremor.operators.versions import latest_version
 from tremor.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 from tremor.sources.tables import COUNTRY_BORDERS, GOLD_EVENTS, SILVER_EVENTS, read_table
@@ -182,3 +183,8 @@ def magnitude_frequency_by_country(spark: SparkSession, root: str) -> DataFrame:
 def border_country_codes(spark: SparkSession, root: str) -> DataFrame:
     """Every gold event's stored country code beside that of the borders that contain it."""
     return borders.border_country_codes(_gold(spark, root), read_table(spark, root, COUNTRY_BORDERS))
+
+
+def map_tile_pyramid(spark: SparkSession, root: str) -> DataFrame:
+    """Events and strongest magnitude per map tile and class, for every zoom level of the report's map."""
+    return tile_pyramid(_gold(spark, root))
