@@ -9,6 +9,8 @@ third resolves the entries that remain exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,8 +20,11 @@ from pyspark.sql.window import Window
 from tremor.llm.common import settle
 
 NODES = 2
-#: Vectors and queries that one task compares at once, at most about this many.
+#: Vectors and queries that meet in one task, about.  Each vector is sent once per group of queries, and each
+#: query once per shard of vectors, so large groups keep the shuffle small.
 SHARD_VECTORS, SHARD_QUERIES = 16_384, 4_096
+#: Queries whose scores a task holds at once.
+BLOCK_QUERIES = 512
 ENTRIES = "query_id long, vec_id long, node int, local long"
 
 
@@ -35,13 +40,15 @@ def _matrix(columns: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def local_scores(vectors: pd.DataFrame, queries: pd.DataFrame) -> np.ndarray:
-    """Integer inner products of all queries with all vectors of a shard."""
+def local_scores(vectors: pd.DataFrame, queries: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    """Integer inner products of all queries with all vectors of a shard, by blocks of queries from a position on."""
     width = max(map(len, [*vectors["part"], *queries["part"]]), default=0)
     a, b = _matrix(queries["part"], width), _matrix(vectors["part"], width)
+    # Doubles multiply faster, and are exact below 2^53.
     if float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * width < 2**53:
-        return (a.astype(np.float64) @ b.astype(np.float64).T).astype(np.int64)
-    return a @ b.T
+        a, b = a.astype(np.float64), b.astype(np.float64)
+    for start in range(0, len(a), BLOCK_QUERIES):
+        yield start, (a[start : start + BLOCK_QUERIES] @ b.T).astype(np.int64)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -50,8 +57,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Both frames have ``vec_id`` and ``ints``, an array of whole numbers; missing components of a
     shorter vector count as 0.  A vector is no result of the query with its own id.  Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; fewer than ``k`` rows if there are
-    fewer vectors.
+    fewer vectors, and none for empty tables.  An id counts once: where rows share it, the greatest
+    vector is taken, component by component.
     """
+    vectors, queries = (frame.groupBy("vec_id").agg(F.max("ints").alias("ints")) for frame in (vectors, queries))
     # Of equal vectors only the k + 1 smallest ids can be results.
     copies = Window.partitionBy("ints").orderBy("vec_id")
     vectors = settle(vectors.select("vec_id", "ints").withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy"))
@@ -72,15 +81,19 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         if vecs.empty or asks.empty:
             return pd.DataFrame({n: pd.Series(dtype="int64") for n in names})
         vecs = vecs.sort_values("vec_id")
-        scores, cutoffs = local_scores(vecs, asks), asks["cutoff"].to_numpy(float)
-        if np.isnan(cutoffs).all():
-            n = min(k + 1, scores.shape[1])
-            at = np.argpartition(-scores, n - 1, axis=1)[:, :n]
-            rows, at = np.repeat(np.arange(len(asks)), n), at.ravel()
-        else:
-            rows, at = np.nonzero(scores * float(NODES) >= np.nan_to_num(cutoffs, nan=-np.inf)[:, None])
-        made = pd.DataFrame(dict(zip(names, (asks["query_id"].to_numpy()[rows], vecs["vec_id"].to_numpy()[at], vecs["node"].iloc[0], scores[rows, at]))))
-        return made[made["query_id"] != made["vec_id"]]
+        cutoffs, made = asks["cutoff"].to_numpy(float), []
+        for start, scores in local_scores(vecs, asks):
+            if np.isnan(cutoffs).all():
+                n = min(k + 1, scores.shape[1])
+                at = np.argpartition(-scores, n - 1, axis=1)[:, :n]
+                rows, at = np.repeat(np.arange(len(scores)), n), at.ravel()
+            else:
+                least = np.nan_to_num(cutoffs[start : start + len(scores)], nan=-np.inf)
+                rows, at = np.nonzero(scores * float(NODES) >= least[:, None])
+            made.append(pd.DataFrame(dict(zip(names, (
+                asks["query_id"].to_numpy()[start + rows], vecs["vec_id"].to_numpy()[at], vecs["node"].iloc[0], scores[rows, at])))))
+        found = pd.concat(made)
+        return found[found["query_id"] != found["vec_id"]]
 
     keys = ["shard", "batch", "node"]
     search = lambda frame: stored.groupBy(*keys).cogroup(asked(frame).groupBy(*keys)).applyInPandas(entries, ENTRIES)
