@@ -64,11 +64,11 @@ class Model:
         return score
 
 
-def train(texts: list[str], labels: np.ndarray, keep: int = 20_000, rounds: int = 300, rate: float = 0.3, shrink: float = 2e-4) -> Model:
+def train(texts: list[str], labels: np.ndarray, rounds: int = 300, rate: float = 0.3, shrink: float = 2e-4) -> Model:
     """Fits the weights to document labels by gradient descent on the noisy-or likelihood.
 
-    Features compete by how much more common they are in toxic documents than in clean ones; the
-    best ``keep`` of those found in 2 toxic documents (4, if there are many) get weights of 0 or more.
+    Features get weights of 0 or more if they occur in 2 toxic documents, and clearly more often in toxic
+    documents than in clean ones.  ``shrink`` pulls the weights of rare features to 0.
     """
     def sentences(text: str) -> Iterator[set[str]]:
         for found in SENTENCE.findall(text.lower()):
@@ -78,14 +78,13 @@ def train(texts: list[str], labels: np.ndarray, keep: int = 20_000, rounds: int
     toxic: Counter[str] = Counter()
     for i in np.flatnonzero(labels == 1):
         toxic.update(set().union(*sentences(texts[i])))
-    enough = 2 if labels.sum() < 100 else 4
-    toxic = Counter({f: n for f, n in toxic.items() if n >= enough})
+    toxic = Counter({f: n for f, n in toxic.items() if n >= 2})
     clean: Counter[str] = Counter()
     for i in np.flatnonzero(labels == 0):
         clean.update(toxic.keys() & set().union(*sentences(texts[i])))
     n_toxic, n_clean = max(int(labels.sum()), 1), max(int((1 - labels).sum()), 1)
     lift = {f: np.log((n + 0.5) / n_toxic) - np.log((clean[f] + 0.5) / n_clean) for f, n in toxic.items()}
-    chosen = sorted((f for f in lift if lift[f] > 1), key=lambda f: (-lift[f] * toxic[f], f))[:keep]
+    chosen = sorted((f for f in lift if lift[f] > 1), key=lambda f: (-lift[f] * toxic[f], f))
     if not chosen:
         return Model({}, float(np.log(max(n_toxic - 1, 0.5) / n_clean)))
     number = {f: i for i, f in enumerate(chosen)}
@@ -121,11 +120,13 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 6000, fit_chars: int
     """A model trained on at most ``fit_rows`` labelled documents, the first by a hash of their id.
 
     Documents with null labels or texts take no part, nor do texts over ``fit_chars`` code points,
-    which bounds what training holds in memory.  Scoring has no such bound.
+    which bounds what training holds in memory.  Scoring has no such bound.  Of rows that share an id, one
+    text and the highest label count.
     """
-    known = docs.join(labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").alias("toxic_label")), "doc_id").where(F.length("text") <= fit_chars)
-    ids = known.select("doc_id", "toxic_label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
-    sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "toxic_label").toPandas()
+    short = docs.select("doc_id", "text").where(F.length("text") <= fit_chars)
+    marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic_label"))
+    ids = short.select("doc_id").join(marks, "doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+    sample = short.join(F.broadcast(ids), "doc_id").groupBy("doc_id", "toxic_label").agg(F.max("text").alias("text")).toPandas().sort_values("doc_id")
     return train(sample["text"].fillna("").tolist(), sample["toxic_label"].to_numpy(float))
 
 
@@ -152,7 +153,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 def fit_and_score(docs: DataFrame, labels: DataFrame, folds: int = 5, **options) -> DataFrame:
     """Scores all documents with a model that never saw fold 0.
 
-    The fold is crc32 of the id as text, modulo ``folds``.  Adds ``held_out`` to what ``score`` adds.
+    The fold is crc32 of the id as text, modulo ``folds``.  Adds ``held_out`` to what ``score`` adds, in
+    place of a column of that name.  Rows without an id are scored; an empty table gives an empty table.
     """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     model = fit(docs.where(fold != 0).select("doc_id", "text"), labels, **options)
