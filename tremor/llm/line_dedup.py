@@ -68,10 +68,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     document.  An empty table gives an empty table.
     """
     drops = repeated_lines(docs, min_chars)
-    joined = docs.drop("n_lines", "n_dropped").join(
-        drops.hint("shuffle_hash"), (F.col("doc_id") == F.col("line_doc")) & (F.xxhash64("text") == F.col("line_text")), "left")
-    keep = F.expr("array_join(filter(split(text, '\n'), (x, i) -> (shiftright(coalesce(line_bits[i div 64], 0L), i % 64) & 1L) = 0L), '\n')")
-    n_lines = F.size(F.split(text_or_empty("text"), "\n")).cast("long")
+    rows = docs.drop("n_lines", "n_dropped")
+    joined = rows.select(F.struct("*").alias("row")).join(
+        drops.hint("shuffle_hash"), (F.col("row.doc_id") == F.col("line_doc")) & (F.xxhash64("row.text") == F.col("line_text")), "left")
+    keep = F.expr("array_join(filter(split(row.text, '\n'), (x, i) -> (shiftright(coalesce(line_bits[i div 64], 0L), i % 64) & 1L) = 0L), '\n')")
+    n_lines = F.size(F.split(text_or_empty("row.text"), "\n")).cast("long")
     return joined.select(
-        *[F.when(F.col("line_bits").isNull(), F.col("text")).otherwise(keep).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")],
+        *[F.when(F.col("line_bits").isNull(), F.col("row.text")).otherwise(keep).alias("text") if c == "text" else F.col(f"row.`{c}`") for c in rows.columns],
         n_lines.alias("n_lines"), F.coalesce("line_drops", F.lit(0)).cast("long").alias("n_dropped"))

@@ -90,10 +90,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), total_share
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix holds them: each document as often as it is taken, to the nearest whole.
 
-    Columns stay as they are, and texts stay whole.  Documents without words are never taken.
+    Columns stay as they are, whatever their names, and texts stay whole.  Documents without words are
+    never taken.  Rows that share an id and a source are taken equally often: as often as the one taken most.
     """
     taken = mix_sources(docs, **options).where("size > 0").select(
         F.col("doc_id").alias("mix_doc"), F.col("source").alias("mix_source"), F.col("size").alias("mix_size"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
     taken = taken.where("copies > 0").groupBy("mix_doc", "mix_source").agg(F.max("copies").alias("copies"))
-    kept = docs.join(taken.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("mix_doc")) & F.col("source").eqNullSafe(F.col("mix_source")))
-    return kept.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[f"`{c}`" for c in docs.columns])
+    rows = docs.select(F.struct("*").alias("row"))
+    kept = rows.join(taken.hint("shuffle_hash"), F.col("row.doc_id").eqNullSafe(F.col("mix_doc")) & F.col("row.source").eqNullSafe(F.col("mix_source")))
+    return kept.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
