@@ -272,6 +272,31 @@ def test_top_k_is_exact(spark):
     assert len(got) == 5 * len(rows[::50])
 
 
+def test_top_k_takes_each_id_once(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.integers(-5, 5, 6).astype(float).tolist()) for i in range(120)]
+    lesser = [(i, [-9.0] * 6) for i in range(0, 120, 7)]
+    search = lambda some: sorted(map(tuple, search_embeddings(spark.createDataFrame(some, "vec_id long, embedding array<double>"), factor=1).collect()))
+    found = search(rows)
+    assert len(found) == 15 and found == search(rows * 3 + lesser)
+    whole = np.array([v for _, v in rows]).astype(int)
+    for q in (0, 50, 100):
+        best = sorted((i for i in range(120) if i != q), key=lambda i: (-(whole[i] @ whole[q]), i))[:5]
+        assert [r[2:] for r in found if r[0] == q] == [(i, whole[i] @ whole[q]) for i in best]
+    assert len(search(rows[:3])) == 2 and search(rows[:1]) == [] and search(rows[1:9]) == []
+
+
+def test_extra_columns_stay_whatever_their_names(spark):
+    line = "a line that both documents hold"
+    names = "line_text long, line_doc long, line_bits long, row long, copy long, copies long, mix_doc long, doc long, size long, col long"
+    made_up = [(i, f"{line}\nline {i} of this document", "s", *range(70 + i, 80 + i)) for i in range(2)]
+    docs = spark.createDataFrame(made_up, f"doc_id long, text string, source string, {names}")
+    kept = drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in kept] == [(*made_up[0], 2, 0), (1, "line 1 of this document", *made_up[1][2:], 2, 1)]
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns and set(map(tuple, mixed.collect())) <= set(made_up)
+
+
 def test_pseudonyms_keep_their_format(spark):
     # All values are made up for this test.
     text = "+1 (389) 555-5010, 10.0.0.1 and a.b@x.com; 4111 1111 1111 1111, 4111111111111112, 2024-02-29, 2023-02-29"
@@ -312,5 +337,20 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     rated = fit_and_score(docs, labels).join(labels, "doc_id").where("held_out").select("toxicity", "toxic", "offending").collect()
     bad, good = ([r.toxicity for r in rated if r.toxic == v] for v in (1, 0))
     assert np.mean([[b > g for g in good] for b in bad]) > 0.8
-    assert all((r.toxicity < 0.5) or r.offending or r.toxicity for r in rated)
     assert fit_and_score(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_toxicity_names_the_offending_sentences(spark):
+    # All texts are made up for this test; "vile" and "grub" stand for insults.
+    rng = np.random.default_rng(8)
+    calm = lambda: " ".join(rng.choice(["we", "met", "near", "old", "trees", "today", "and", "sang", "for", "rain"], 7)).capitalize() + "."
+    rows = [(i, " ".join([calm(), "You vile grub!" if i % 3 == 0 else calm(), calm()]), i % 3 == 0) for i in range(300)]
+    odd = [(900, None), (901, ""), (902, calm() * 5000 + " you VILE grub."), (0, rows[0][1]), (0, rows[0][1]), (None, "Vile grub.")]
+    docs = spark.createDataFrame([(i, t, "mine", 7) for i, t in [r[:2] for r in rows] + odd], "doc_id long, text string, toxicity string, toxic long")
+    labels = spark.createDataFrame([(i, int(bad)) for i, _, bad in rows] + [(901, None), (0, 1)], "doc_id long, toxic int")
+    rated = fit_and_score(docs, labels).collect()
+    assert len(rated) == len(rows) + len(odd) and all(r.toxic == 7 and 0 <= r.toxicity <= 1 for r in rated)
+    for r in rated:
+        said = [r.text.lower()[s.start : s.start + s.length].strip() for s in r.offending]
+        bad = "vile" in (r.text or "").lower()
+        assert (r.toxicity >= 0.5) == bad and said == (["vile grub" if r.doc_id is None else "you vile grub"] if bad else [])

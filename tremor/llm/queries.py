@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,13 @@ from tremor.llm.toxicity import fit_and_score
 from tremor.llm.word_repeats import remove_repeated_passages
 
 
-def pseudonyms(spark: SparkSession, folder: str, key: str = "change-me") -> DataFrame:
-    """Per document: its text with personal values replaced, and how many were."""
-    return pseudonymise(table(spark, folder, "documents").select("doc_id", "text"), key)
+def pseudonyms(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Per document: its text with personal values replaced, and how many were.
+
+    Whoever knows the key can undo the pseudonyms.  Without one, a secret key is drawn for this run alone,
+    so equal values are linked within the result but not with other results.
+    """
+    return pseudonymise(table(spark, folder, "documents").select("doc_id", "text"), key or secrets.token_hex(32))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
