@@ -22,7 +22,7 @@ from tremor.llm.common import settle
 NODES = 2
 #: Vectors and queries that meet in one task, about.  Each vector is sent once per group of queries, and each
 #: query once per shard of vectors, so large groups keep the shuffle small.
-SHARD_VECTORS, SHARD_QUERIES = 16_384, 4_096
+SHARD_VECTORS, SHARD_QUERIES = 16_384, 65_536
 #: Queries whose scores a task holds at once.
 BLOCK_QUERIES = 512
 ENTRIES = "query_id long, vec_id long, node int, local long"
