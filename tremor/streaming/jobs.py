@@ -99,8 +99,8 @@ def refresh_summaries(lake: Workspace) -> None:
         def add(batch: DataFrame, batch_id: int, name: str = name) -> None:
             sums = batch.groupBy(utc_date("time").alias("day"), "country_code", "sig_class").agg(
                 F.count("id").alias("n"), F.max("mag").alias("strongest"), F.hll_sketch_agg("id", F.lit(SKETCH_SIZE)).alias("ids"))
-            # A batch that is run again writes the same folder.
-            sums.write.mode("overwrite").parquet(f"{lake.store.root}/{name}/batch={batch_id}")
+            # A batch that is run again adds the same rows once more, which the report counts once.
+            sums.write.mode("append").parquet(f"{lake.store.root}/{name}/batch={batch_id}")
 
         reader = lake.spark.readStream.schema(lake.spark.read.parquet(folder).schema)
         if is_directory(lake.spark, folder):
@@ -114,7 +114,10 @@ def refresh_summaries(lake: Workspace) -> None:
 def report_from_summaries(lake: Workspace, start=REPORT_START) -> DataFrame:
     """The report's map for all days from ``start`` on, without reading gold."""
     folders = [f"{lake.store.root}/{summary_folder(lake, folder)}" for folder in lake.folders(GOLD_EVENTS)]
+    group = ["day", "country_code", "sig_class"]
     sums = lake.spark.read.parquet(*[f"{f}/batch=*" for f in folders if table_exists(lake.spark, f)])
+    sums = sums.groupBy(F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1).alias("batch"), *group).agg(
+        *[F.any_value(c).alias(c) for c in ("n", "strongest", "ids")])
     return sums.where(F.col("day") >= F.lit(_utc(start).date())).groupBy("country_code", "sig_class").agg(
         F.sum("n").alias("number_of_eq"), F.max("strongest").alias("strongest_eq"), F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("approx_ids"))
 

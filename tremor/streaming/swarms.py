@@ -62,10 +62,10 @@ def stream_swarm_alarms(
         current = slot_of("version", gap_hours)
         entries = batch.withColumn("current", current).select("id", F.explode("slots").alias("slot"), "current", "version.time", "version.mag")
         entries = entries.select("id", "slot.*", F.when(F.col("slot") == F.col("current"), F.struct("time", "mag")).alias("event"))
-        # Slots of one month share a folder, so that a batch reads only the months it touches.  A batch that
-        # is run again writes the same folders.
+        # Slots of one month share a folder, so that a batch reads only the months it touches.  A batch that is
+        # run again after a failure adds the same rows once more, which changes nothing below.
         month = F.date_format(F.timestamp_micros((F.col("span") * int(gap_hours * 3_600_000_000)).cast("long")), "yyyy-MM")
-        entries.withColumn("month", month).write.mode("overwrite").partitionBy("month").parquet(f"{members}/batch={batch_id}")
+        entries.withColumn("month", month).write.mode("append").partitionBy("month").parquet(f"{members}/batch={batch_id}")
 
         stored = spark.read.schema("id string, area_lat int, area_lon int, span long, event struct<time: timestamp, mag: double>, batch long, month string").parquet(members)
         stored = stored.where(F.col("batch") <= batch_id)
@@ -73,7 +73,7 @@ def stream_swarm_alarms(
         latest = stored.join(touched, ["month", *SLOT], "left_semi").groupBy(*SLOT, "id").agg(F.max_by("event", "batch").alias("event"))
         mag = F.when(~F.isnan("event.mag"), F.col("event.mag"))
         latest.groupBy(*SLOT).agg(F.count("event").alias("n"), F.min("event.time").alias("first"), F.max("event.time").alias("last"),
-                                  F.max(mag).alias("strongest")).write.mode("overwrite").parquet(f"{slots}/batch={batch_id}")
+                                  F.max(mag).alias("strongest")).write.mode("append").parquet(f"{slots}/batch={batch_id}")
 
         counted = spark.read.schema("area_lat int, area_lon int, span long, n long, first timestamp, last timestamp, strongest double, batch long").parquet(slots)
         newest = counted.where(F.col("batch") <= batch_id).groupBy(*SLOT).agg(F.max_by(F.struct("n", "first", "last", "strongest"), "batch").alias("counted"))
