@@ -273,16 +273,23 @@ def test_top_k_is_exact(spark):
 
 
 def test_top_k_takes_each_id_once(spark):
+    """A row is left out just for the query that it is itself; rows that repeat its id or all of it are results."""
     rng = np.random.default_rng(4)
     rows = [(i, rng.integers(-5, 5, 6).astype(float).tolist()) for i in range(120)]
-    lesser = [(i, [-9.0] * 6) for i in range(0, 120, 7)]
+    others = [(i, [-9.0] * 6) for i in range(0, 120, 7)]
     search = lambda some: sorted(map(tuple, search_embeddings(spark.createDataFrame(some, "vec_id long, embedding array<double>"), factor=1).collect()))
-    found = search(rows)
-    assert len(found) == 15 and found == search(rows * 3 + lesser)
-    whole = np.array([v for _, v in rows]).astype(int)
-    for q in (0, 50, 100):
-        best = sorted((i for i in range(120) if i != q), key=lambda i: (-(whole[i] @ whole[q]), i))[:5]
-        assert [r[2:] for r in found if r[0] == q] == [(i, whole[i] @ whole[q]) for i in best]
+
+    def expected(some):
+        whole, found = np.array([v for _, v in some]).astype(int), []
+        for at in (at for at, (i, _) in enumerate(some) if i % 50 == 0):
+            scores = whole @ whole[at]
+            best = sorted((-int(scores[n]), some[n][0]) for n in range(len(some)) if n != at)[:5]
+            found += [(some[at][0], rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+        return sorted(found)
+
+    for some in (rows, rows * 3 + others, rows + rows[:60] + others, rows[:1] * 9):
+        assert search(some) == expected(some)
+    assert len(search(rows)) == 15
     assert len(search(rows[:3])) == 2 and search(rows[:1]) == [] and search(rows[1:9]) == []
 
 
