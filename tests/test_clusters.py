@@ -79,3 +79,29 @@ def test_long_chain_is_one_cluster(spark):
     events = spark.createDataFrame(rows, "id string, time timestamp, latitude double, longitude double")
     found = event_clusters(events).select("cluster_id", "cluster_size").distinct().collect()
     assert [tuple(r) for r in found] == [("e0000", 300)]
+
+
+def test_cells_meet_all_their_neighbours_once(spark):
+    """Neighbouring cells equal brute force."""
+    from tremor.operators.clusters import _boxes, _neighbours
+
+    rnd = random.Random(5)
+    cells = sorted({(rnd.randint(-9, 9), rnd.randint(-18, 18), rnd.randint(-18, 18)) for _ in range(900)})
+    points = spark.createDataFrame([(c, float(c[0]), float(c[1]), float(c[2])) for c in cells],
+                                   "node struct<ct: long, ci: long, cj: long>, t double, lat double, lon double")
+    pairs = _neighbours(_boxes(points, 0, (1.0, 1.0, 1.0)))
+    near = lambda x, y: abs(x[0] - y[0]) <= 1 and abs(x[1] - y[1]) <= 2 and abs(x[2] - y[2]) <= 2
+    found = [(tuple(r.a), tuple(r.b)) for r in pairs.select("a", "b").collect()]
+    assert sorted(found) == [(x, y) for i, x in enumerate(cells) for y in cells[i + 1 :] if near(x, y)]
+
+
+def test_aftershocks_sort_no_pairs(spark):
+    """The best trigger is kept as a number while pairs are compared, so dense swarms need no disk for pairs."""
+    from tremor.operators.aftershocks import aftershocks
+
+    start = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    # Made-up events: a main shock and its aftershocks.
+    rows = [(f"e{i}", start + dt.timedelta(hours=i), 10.0, 20.0, 6.0 - i) for i in range(4)]
+    found = aftershocks(spark.createDataFrame(rows, "id string, time timestamp, latitude double, longitude double, mag double"))
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.id: r.trigger_id for r in found.collect()} == {"e0": None, "e1": "e0", "e2": "e0", "e3": "e0"}

@@ -38,15 +38,29 @@ EXACT_BOX_EVENTS = 8
 MAX_LEVELS = 30
 
 
-def _offsets(reach: int) -> list[tuple[int, int, int]]:
-    """Cell offsets (dt, dlat, dlon) to neighbours, each unordered pair listed once."""
-    out = []
-    for a in (-1, 0, 1):
-        for b in range(-reach, reach + 1):
-            for c in range(-reach, reach + 1):
-                if (a, b, c) > (0, 0, 0):
-                    out.append((a, b, c))
-    return out
+# Cells per side, in time, latitude and longitude, of the blocks in which neighbouring cells meet.
+BLOCK = {"bt": 8, "bi": 16, "bj": 16}
+# How many cells apart, at most, two cells with linked events are.
+REACH = {"bt": 1, "bi": 2, "bj": 2}
+
+
+def _neighbours(boxes: DataFrame) -> DataFrame:
+    """Pairs of occupied cells within reach of each other, each unordered pair once.
+
+    A cell is listed in the few blocks that its reach touches, and meets there only their cells.
+    """
+    x, y = _side(boxes.drop("node"), "x"), _side(boxes.drop("node"), "y")
+    for c, cells in BLOCK.items():
+        # Of a pair the later cell is always on the y side.
+        first = F.col(f"x_{c}") - (0 if c == "bt" else REACH[c])
+        blocks = F.sequence(F.floor(first / cells), F.floor((F.col(f"x_{c}") + REACH[c]) / cells))
+        x, y = x.withColumn(f"block_{c}", F.explode(blocks)), y.withColumn(f"block_{c}", F.floor(F.col(f"y_{c}") / cells))
+    keys = [f"block_{c}" for c in BLOCK]
+    pairs = x.join(y, keys).where(F.struct(*[f"y_{c}" for c in BLOCK]) > F.struct(*[f"x_{c}" for c in BLOCK]))
+    for c, reach in REACH.items():
+        pairs = pairs.where(F.abs(F.col(f"y_{c}") - F.col(f"x_{c}")) <= reach)
+    a, b = (F.struct(*[F.col(f"{side}_{c}").alias(name) for c, name in zip(BLOCK, ("ct", "ci", "cj"))]) for side in "xy")
+    return pairs.drop(*keys).select(a.alias("a"), b.alias("b"), "*")
 
 
 def _linked(t1, la1, lo1, t2, la2, lo2, max_ms: int, r2: float):
@@ -110,25 +124,18 @@ def cell_links(points: DataFrame, max_ms: int, radius: float) -> DataFrame:
     """Pairs of cell nodes ``(a, b)`` holding at least one linked pair of events."""
     r2 = radius * radius
     sizes = (float(max_ms), radius / 2.0, radius / 2.0)
-    offs = F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in _offsets(2)])).alias("off")
-    # Level-0 boxes are the cells themselves; neighbouring cell pairs come straight from
-    # shifting each cell's key by the offsets and joining the occupied cells.
-    boxes = _boxes(points, 0, sizes)
-    x = _side(boxes, "x").select("*", offs).select(
-        "*",
-        (F.col("x_bt") + F.col("off")[0]).alias("k0"),
-        (F.col("x_bi") + F.col("off")[1]).alias("k1"),
-        (F.col("x_bj") + F.col("off")[2]).alias("k2"),
-    ).drop("off")
-    y = _side(boxes, "y")
-    pairs = x.join(
-        y, (F.col("k0") == F.col("y_bt")) & (F.col("k1") == F.col("y_bi")) & (F.col("k2") == F.col("y_bj"))
-    ).drop("k0", "k1", "k2").select(F.col("x_node").alias("a"), F.col("y_node").alias("b"), "*")
+    # Level-0 boxes are the cells themselves.
+    pairs = _neighbours(_boxes(points, 0, sizes))
     found = []
     for level in range(MAX_LEVELS + 1):
         tagged = cut_lineage(_classify(pairs, max_ms, r2), "clusters")
         found.append(tagged.filter(F.col("state") == "full").select("a", "b"))
         partial = tagged.filter(F.col("state") == "partial")
+        if partial.isEmpty():
+            break
+        # From here on only events of cells with an undecided pair are read.
+        undecided = partial.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        points = cut_lineage(points.select("node", "t", "lat", "lon").join(undecided, "node", "left_semi"), "clusters")
         small = (F.col("x_n") <= EXACT_BOX_EVENTS) & (F.col("y_n") <= EXACT_BOX_EVENTS)
         exact = partial.filter(small | F.lit(level == MAX_LEVELS))
         found.append(_exact_links(exact, points, level, sizes, max_ms, r2))
@@ -189,7 +196,7 @@ def _refine(pairs: DataFrame, points: DataFrame, level: int, sizes) -> DataFrame
         (F.col("b") == F.col("y_node")) & (F.col("yp_t") == F.col("y_pt")) & (F.col("yp_i") == F.col("y_pi"))
         & (F.col("yp_j") == F.col("y_pj")),
     )
-    return joined.drop("xp_t", "xp_i", "xp_j", "yp_t", "yp_i", "yp_j", "x_pt", "x_pi", "x_pj", "y_pt", "y_pi", "y_pj")
+    return joined.drop("x_node", "y_node", "xp_t", "xp_i", "xp_j", "yp_t", "yp_i", "yp_j", "x_pt", "x_pi", "x_pj", "y_pt", "y_pi", "y_pj")
 
 
 def event_clusters(events: DataFrame, max_hours: float = 24.0, radius: float = 0.5) -> DataFrame:
