@@ -24,6 +24,7 @@ from tremor.operators.seismicity import smoothed_seismicity as _smoothed
 from tremor.operators.versions import dedupe_by_key as _dedupe, revision_history as _revisions, version_history
 from tremor.functions.columns import classify_significance as significance_band
 from tremor.schemas import SILVER_COLUMNS
+from tremor.session import cut_lineage
 from tremor.sources.tables import (
     FEED_FEATURES,
     FEED_REPLIES,
@@ -275,6 +276,8 @@ def swarm_summary(spark: SparkSession, root: str, min_size: int = 2) -> DataFram
     from tremor.operators.clusters import event_clusters as _clusters, swarm_summary as _summary
 
     latest = _dedupe(read_table(spark, root, SILVER_EVENTS).select(*SILVER_COLUMNS))
+    # Written once: both steps read it.
+    latest = cut_lineage(latest.select("id", "time", "latitude", "longitude", "mag"), "clusters")
     return _summary(latest, _clusters(latest), min_size)
 
 
