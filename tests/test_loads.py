@@ -353,3 +353,23 @@ def test_country_code_function_is_callable_from_sql(spark, data_dir):
         if (r["latitude"], r["longitude"]) in codes:
             assert r["country_code"] == codes[r["latitude"], r["longitude"]]
     assert spark.sql("SELECT country_code(CAST(NULL AS DOUBLE), 1.0D)").first()[0] is None
+
+
+def test_few_fetched_replies_share_a_file(spark, scratch):
+    """Replies can run to megabytes each, and a file's rows are read by batches."""
+    from pyspark.sql import functions as F
+
+    from tremor.plans.loads import FETCH_LOG, fetch_into_log
+    from tremor.plans.workspace import Workspace
+
+    class Feed:
+        """Answers all requests with the same made-up, empty reply."""
+
+        def fetch(self, requests):
+            return requests.select("*", F.lit(200).alias("status"), F.lit('{"features":[]}').alias("body"))
+
+    lake = Workspace(spark, None, f"{scratch}/store")
+    asked = spark.range(20).coalesce(1).select(F.lit("query").alias("kind"), F.lit("a").alias("starttime"), F.lit("b").alias("endtime"), F.col("id").cast("string").alias("url"))
+    for rows in (fetch_into_log(lake, asked, Feed(), 0), lake.store.read(FETCH_LOG)):
+        sizes = [r[1] for r in rows.groupBy(F.input_file_name()).count().collect()]
+        assert sum(sizes) == 20 and max(sizes) <= 8
